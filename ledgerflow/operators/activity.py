@@ -245,7 +245,7 @@ SELECT user_id, MIN(report_date) AS first_date, MAX(report_date) AS last_date,
        CAST(COUNT(DISTINCT report_date) AS BIGINT) AS active_days,
        CAST(SUM(total_purchase_amt) AS BIGINT) AS total_purchase,
        CAST(SUM(total_redeem_amt) AS BIGINT) AS total_redeem,
-       arg_max(tbalance, (report_date, load_ts, COALESCE(tbalance, -9223372036854775808)))
+       arg_max_null(tbalance, (report_date, load_ts, COALESCE(tbalance, -9223372036854775808)))
            AS last_balance
 FROM valid GROUP BY user_id
 """
@@ -268,7 +268,7 @@ BALANCE_AS_OF_SQL = (
     VALID_LEDGER
     + """
 SELECT user_id, MAX(report_date) AS as_of_date,
-       arg_max(tbalance, (report_date, load_ts, COALESCE(tbalance, -9223372036854775808)))
+       arg_max_null(tbalance, (report_date, load_ts, COALESCE(tbalance, -9223372036854775808)))
            AS balance
 FROM valid WHERE report_date <= DATE '2014-06-30' GROUP BY user_id
 """
