@@ -73,12 +73,18 @@ def _models(spark, root, cutoff=CUTOFF):
 # Ingest, storage and CSV -----------------------------------------------------------------
 
 
+def _write_ingest(spark, root) -> str:
+    folder = run_folder(spark, "ledger_ingest")
+    ledger_io.write_ingest(read_raw_ledger(spark, root), f"{folder}/ledger", f"{folder}/quarantine")
+    return folder
+
+
 def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger(spark, root)
+    return ledger_io.read_typed(spark, f"{_write_ingest(spark, root)}/ledger")
 
 
 def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_io.quarantine(read_raw_ledger(spark, root))
+    return spark.read.parquet(f"{_write_ingest(spark, root)}/quarantine")
 
 
 def ledger_csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_day
-from ledgerflow.sources.tables import AMOUNT_COLUMNS, LEDGER_COLUMNS
+from ledgerflow.operators.oracle import VALID_LEDGER
+from ledgerflow.sources.tables import AMOUNT_COLUMNS, LEDGER_COLUMNS, TYPED_LEDGER_SCHEMA
 
 
 def ingest(raw: DataFrame) -> DataFrame:
@@ -31,3 +32,36 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return raw.where(parse_day("report_date").isNull()).select(
         *LEDGER_COLUMNS, reason.alias("reason")
     )
+
+
+def write_ingest(raw: DataFrame, ledger_path: str, quarantine_path: str) -> None:
+    """Write the typed ledger and the quarantine as Parquet tables, replacing old ones.
+
+    Each table is one scan of the raw ledger with a filter and a projection, written by
+    as many tasks as the scan has splits; nothing is shuffled or cached.
+    """
+    ingest(raw).write.mode("overwrite").parquet(ledger_path)
+    quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
+def read_typed(spark, ledger_path: str) -> DataFrame:
+    """The typed ledger table written by :func:`write_ingest`."""
+    return spark.read.schema(TYPED_LEDGER_SCHEMA).parquet(ledger_path)
+
+
+# DuckDB statement of the typed ledger: valid-date rows with the date parsed.
+LEDGER_INGEST_SQL = (
+    VALID_LEDGER
+    + "SELECT user_id, report_date, "
+    + ", ".join(AMOUNT_COLUMNS)
+    + ", load_ts FROM valid"
+)
+
+# DuckDB statement of the quarantine: every other row, with why it was rejected.
+LEDGER_QUARANTINE_SQL = """
+SELECT *, CASE WHEN report_date IS NULL THEN 'missing_date' ELSE 'bad_date' END AS reason
+FROM user_balance
+WHERE report_date IS NULL
+   OR NOT regexp_full_match(report_date, '[0-9]{8}')
+   OR try_strptime(report_date, '%Y%m%d') IS NULL
+"""
