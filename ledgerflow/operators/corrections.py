@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.flows import daily_flow
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.sources import store
 from ledgerflow.sources.tables import AMOUNT_COLUMNS, TYPED_LEDGER_SCHEMA
 
@@ -51,7 +52,7 @@ def merge_into_store(spark: SparkSession, store_path: str, parsed: DataFrame) ->
     if touched.isEmpty():
         return touched
     current = store.read_partitioned(spark, store_path).join(
-        F.broadcast(touched), "report_date", "left_semi"
+        broadcast_if_small(touched), "report_date", "left_semi"
     )
     replaced = apply_corrections(current, winners_as_parsed(winners)).checkpoint()
     store.overwrite_days(replaced, store_path)
@@ -74,7 +75,7 @@ def refresh_daily_totals(totals: DataFrame, ledger: DataFrame, touched: DataFram
 
     ``totals`` is day-grained; untouched days keep their stored rows.
     """
-    days = touched.select("report_date").distinct()
-    fresh = daily_flow(ledger.join(F.broadcast(days), "report_date", "left_semi"))
-    kept = totals.join(F.broadcast(days), "report_date", "left_anti")
+    days = broadcast_if_small(touched.select("report_date").distinct())
+    fresh = daily_flow(ledger.join(days, "report_date", "left_semi"))
+    kept = totals.join(days, "report_date", "left_anti")
     return kept.unionByName(fresh).orderBy("report_date")

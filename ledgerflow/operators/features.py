@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.market import RATE_FEATURES, YIELD_FEATURES, trailing_rates
 
 LAGS = 7
@@ -83,7 +84,7 @@ def features_from_summary(
     """Lags and market data added to a day-grained summary, every null set to 0.
 
     A day without a market row gets 0, not the previous day's value.  Market tables hold
-    one row per date; they are broadcast on that bound.
+    one row per date; they are broadcast after a check of their size.
     """
     keys = groups or []
     lagged = summary.select(
@@ -95,8 +96,8 @@ def features_from_summary(
         "day_of_week",
         *_lag_columns(keys),
     )
-    joined = lagged.join(F.broadcast(yields), "report_date", "left").join(
-        F.broadcast(rates), "report_date", "left"
+    joined = lagged.join(broadcast_if_small(yields), "report_date", "left").join(
+        broadcast_if_small(rates), "report_date", "left"
     )
     numeric = ["total_purchase", "total_redeem", "avg_balance"] + FEATURES[2:]
     return joined.select(

@@ -34,7 +34,7 @@ from ledgerflow.operators.features import (
     horizon_features,
     training_set,
 )
-from ledgerflow.operators.joins import join_null_safe
+from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
 from ledgerflow.operators.market import RATE_FEATURES, YIELD_FEATURES
 from ledgerflow.sources.tables import profiles_by_city
 
@@ -335,7 +335,7 @@ def grouped_horizon(
     if cutoff is not None:
         consts = consts.withColumn("cutoff", F.lit(cutoff))
     market = trailing_by_cutoff(yields, rates, cutoffs, rate_days)
-    with_market = consts.join(F.broadcast(market), "cutoff")
+    with_market = consts.join(broadcast_if_small(market), "cutoff")
     keys = [g for g in groups if g != "cutoff"] + ["cutoff"]
     return with_market.select(
         *keys,

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.oracle import VALID_LEDGER
 
 YIELD_FEATURES = ["yield_1d", "yield_7d"]
@@ -30,8 +31,8 @@ def market_calendar(yields: DataFrame, rates: DataFrame) -> DataFrame:
     )
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
     joined = calendar.join(
-        F.broadcast(yields.withColumn("has_yield", F.lit(True))), "report_date", "left"
-    ).join(F.broadcast(rates.withColumn("has_rate", F.lit(True))), "report_date", "left")
+        broadcast_if_small(yields.withColumn("has_yield", F.lit(True))), "report_date", "left"
+    ).join(broadcast_if_small(rates.withColumn("has_rate", F.lit(True))), "report_date", "left")
     return joined.select(
         "report_date",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in YIELD_FEATURES + RATE_FEATURES],
@@ -70,8 +71,8 @@ def market_gaps(ledger: DataFrame, yields: DataFrame, rates: DataFrame) -> DataF
     days = ledger.select("report_date").distinct()
     yield_days = yields.select("report_date", F.lit(True).alias("y"))
     rate_days = rates.select("report_date", F.lit(True).alias("r"))
-    joined = days.join(F.broadcast(yield_days), "report_date", "left").join(
-        F.broadcast(rate_days), "report_date", "left"
+    joined = days.join(broadcast_if_small(yield_days), "report_date", "left").join(
+        broadcast_if_small(rate_days), "report_date", "left"
     )
     return joined.where(F.col("y").isNull() | F.col("r").isNull()).select(
         "report_date",
@@ -150,7 +151,7 @@ def flow_yield_correlation(daily: DataFrame, yields: DataFrame, rates: DataFrame
     measures = {"purchase": "total_purchase_amt", "redeem": "total_redeem_amt"}
     parts = []
     for table, series in ((yields, YIELD_FEATURES), (rates, RATE_FEATURES)):
-        joined = daily.join(F.broadcast(table), "report_date")
+        joined = daily.join(broadcast_if_small(table), "report_date")
         cols = []
         for s in series:
             for m, c in measures.items():
