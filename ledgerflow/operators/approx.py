@@ -54,9 +54,16 @@ def approx_city_balance_quantiles(
     )
 
 
+# A null account is a group of its own; it travels as ``no_account`` with id 0, since
+# Arrow would turn a nullable id column into floats in pandas.
 SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("weight", T.DoubleType())]
+    [
+        T.StructField("no_account", T.BooleanType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("weight", T.DoubleType()),
+    ]
 )
+SUMMARY_KEY = ["no_account", "user_id"]
 
 
 def _misra_gries(capacity: int):
@@ -68,17 +75,24 @@ def _misra_gries(capacity: int):
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype=float)
+        empty = pd.MultiIndex.from_arrays([[], []], names=SUMMARY_KEY)
+        summary = pd.Series(index=empty, dtype=float)
         for batch in batches:
             batch = batch.dropna(subset=["weight"])
             if batch.empty:
                 continue
-            exact = batch.groupby("user_id")["weight"].sum()
+            exact = batch.groupby(SUMMARY_KEY)["weight"].sum()
             summary = summary.add(exact, fill_value=0.0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"user_id": summary.index.astype("int64"), "weight": summary.values})
+        yield pd.DataFrame(
+            {
+                "no_account": summary.index.get_level_values(0).astype(bool),
+                "user_id": summary.index.get_level_values(1).astype("int64"),
+                "weight": summary.values,
+            }
+        )
 
     return summarise
 
@@ -95,9 +109,13 @@ def approx_top_flow_users(
     summary merged, and every account above that bound is present.  Returns
     ``user_id, estimated_flow, max_error, rank``, the top ``k`` estimates.
     """
-    weights = ledger.select("user_id", flow().cast("double").alias("weight"))
+    weights = ledger.select(
+        F.col("user_id").isNull().alias("no_account"),
+        F.coalesce("user_id", F.lit(0).cast("long")).alias("user_id"),
+        flow().cast("double").alias("weight"),
+    )
     partials = weights.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    merged = partials.groupBy("user_id").agg(F.sum("weight").alias("weight"))
+    merged = partials.groupBy(*SUMMARY_KEY).agg(F.sum("weight").alias("weight"))
     cut_row = (
         merged.orderBy(F.desc("weight"))
         .limit(capacity + 1)
@@ -107,9 +125,10 @@ def approx_top_flow_users(
     )
     cut = cut_row.select("cut").scalar()
     total = weights.agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("t")).select("t").scalar()
-    kept = merged.select("user_id", (F.col("weight") - cut).alias("estimated_flow")).where(
-        F.col("estimated_flow") > 0
-    )
+    kept = merged.select(
+        F.when(~F.col("no_account"), F.col("user_id")).alias("user_id"),
+        (F.col("weight") - cut).alias("estimated_flow"),
+    ).where(F.col("estimated_flow") > 0)
     ranked = kept.orderBy(F.desc("estimated_flow"), "user_id").limit(k)
     return ranked.select(
         "user_id",
