@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import broadcast_if_small
-from ledgerflow.operators.market import RATE_FEATURES, YIELD_FEATURES, trailing_rates
+from ledgerflow.operators.market import (
+    RATE_FEATURES,
+    YIELD_FEATURES,
+    trailing_market_rows,
+    trailing_means,
+)
 
 LAGS = 7
 PURCHASE_LAGS = [f"purchase_lag_{i}" for i in range(1, LAGS + 1)]
@@ -153,13 +158,6 @@ def latest_lags(features: DataFrame, groups: list[str] | None = None) -> DataFra
     return ranked.agg(*cols)
 
 
-def horizon_calendar(spark, cutoff: _dt.date, days: int = 30) -> DataFrame:
-    """The ``days`` calendar days after ``cutoff``."""
-    return spark.range(1, days + 1).select(
-        F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("report_date")
-    )
-
-
 def horizon_features(
     features: DataFrame,
     yields: DataFrame,
@@ -172,18 +170,20 @@ def horizon_features(
 
     Only the weekday varies.  ``avg_balance`` is the mean of the daily means up to the
     cutoff, yields and rates are the trailing means, and the lags are the latest seven
-    days' totals on every row: the forecast is not recursive.  The one-row constants are
-    attached as scalar subqueries, so no join is needed.
+    days' totals on every row: the forecast is not recursive.  The horizon days are
+    exploded from the single row of constants, so the whole table is one lazy plan.
     """
+    if days < 1:
+        raise ValueError("the horizon needs at least one day")
     history = features.where(F.col("report_date") <= F.lit(cutoff))
     consts = horizon_constants(history, yields, rates, cutoff, rate_days)
+    first, last = cutoff + _dt.timedelta(days=1), cutoff + _dt.timedelta(days=days)
     names = ["avg_balance"] + YIELD_FEATURES + RATE_FEATURES + PURCHASE_LAGS + REDEEM_LAGS
-    row = consts.select(F.struct(*names)).scalar()
-    calendar = horizon_calendar(features.sparkSession, cutoff, days)
+    calendar = consts.select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"), *names
+    )
     return calendar.select(
-        "report_date",
-        F.dayofweek("report_date").alias("day_of_week"),
-        *[row[c].alias(c) for c in names],
+        "report_date", F.dayofweek("report_date").alias("day_of_week"), *names
     )
 
 
@@ -194,18 +194,32 @@ def horizon_constants(
     cutoff: _dt.date,
     rate_days: int = 7,
 ) -> DataFrame:
-    """One row of the horizon's constant features, from history up to the cutoff."""
-    balance = history.agg(F.coalesce(F.avg("avg_balance"), F.lit(0.0)).alias("avg_balance"))
-    lags = latest_lags(history)
-    market = trailing_rates(yields, rates, cutoff, rate_days)
-    b = balance.select(F.struct("avg_balance")).scalar()
-    lag_names = PURCHASE_LAGS + REDEEM_LAGS
-    lag_row = lags.select(F.struct(*lag_names)).scalar()
-    return market.select(
-        b["avg_balance"].alias("avg_balance"),
-        *YIELD_FEATURES,
-        *RATE_FEATURES,
-        *[lag_row[c].alias(c) for c in lag_names],
+    """One row of the horizon's constant features, from history up to the cutoff.
+
+    The day rows (ranked newest first) and the trailing market rows are stacked in one
+    table and reduced by a single global aggregation: no join and no job of its own.
+    The rank is a window without a partition key over day-grained rows, whose number is
+    bounded by the calendar.
+    """
+    newest_first = Window.orderBy(F.desc("report_date"))
+    day_rows = history.select(
+        F.col("avg_balance").cast("double").alias("day_balance"),
+        F.row_number().over(newest_first).alias("recency"),
+        F.col("total_purchase").cast("double").alias("purchase"),
+        F.col("total_redeem").cast("double").alias("redeem"),
+    )
+    rows = day_rows.unionByName(
+        trailing_market_rows(yields, rates, cutoff, rate_days), allowMissingColumns=True
+    )
+
+    def lag(total: str, i: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("recency") == i, F.col(total))), F.lit(0.0))
+
+    return rows.agg(
+        F.coalesce(F.avg("day_balance"), F.lit(0.0)).alias("avg_balance"),
+        *trailing_means(),
+        *[lag("purchase", i).alias(f"purchase_lag_{i}") for i in range(1, LAGS + 1)],
+        *[lag("redeem", i).alias(f"redeem_lag_{i}") for i in range(1, LAGS + 1)],
     )
 
 

@@ -104,19 +104,28 @@ def trailing_rates(
     """One row: mean yields and rates over the ``rate_days`` days ending on ``cutoff``.
 
     Days without a row are ignored rather than counted as 0; a mean over nothing is 0.
-    The two one-row means are combined as scalar subqueries, without a join.
+    """
+    return trailing_market_rows(yields, rates, cutoff, rate_days).agg(*trailing_means())
+
+
+def trailing_market_rows(
+    yields: DataFrame, rates: DataFrame, cutoff: _dt.date, rate_days: int = 7
+) -> DataFrame:
+    """Yield and rate rows of the ``rate_days`` days ending on ``cutoff``, in one table.
+
+    Yield rows have null rate columns and rate rows null yield columns, so one global
+    aggregation of :func:`trailing_means` averages each over its own rows, without a join.
     """
     lo = cutoff - _dt.timedelta(days=rate_days - 1)
     window = F.col("report_date").between(F.lit(lo), F.lit(cutoff))
-    y = yields.where(window).agg(*[F.avg(c).alias(c) for c in YIELD_FEATURES])
-    r = rates.where(window).agg(*[F.avg(c).alias(c) for c in RATE_FEATURES])
-    y_row = y.select(F.struct(*YIELD_FEATURES)).scalar()
-    r_row = r.select(F.struct(*RATE_FEATURES)).scalar()
-    one = yields.sparkSession.range(1)
-    return one.select(
-        *[F.coalesce(y_row[c], F.lit(0.0)).alias(c) for c in YIELD_FEATURES],
-        *[F.coalesce(r_row[c], F.lit(0.0)).alias(c) for c in RATE_FEATURES],
-    )
+    y = yields.where(window).select(*YIELD_FEATURES)
+    r = rates.where(window).select(*RATE_FEATURES)
+    return y.unionByName(r, allowMissingColumns=True)
+
+
+def trailing_means() -> list[F.Column]:
+    """Aggregates of the trailing market features: each mean, 0 over nothing."""
+    return [F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in YIELD_FEATURES + RATE_FEATURES]
 
 
 TRAILING_RATES_SQL = (

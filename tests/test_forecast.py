@@ -138,3 +138,26 @@ def test_recursive_forecast_feeds_predictions_back(daily):
         assert row["total_redeem_amt"] == pytest.approx(r, rel=1e-9, abs=1e-6)
         p_lags = [p] + p_lags[:-1]
         r_lags = [r] + r_lags[:-1]
+
+
+def test_horizon_features_match_pandas(daily):
+    features, summary, yields, rates = daily
+    got = feat.horizon_features(features, yields, rates, CUTOFF, 30, 7).toPandas()
+    days = [CUTOFF + dt.timedelta(days=i) for i in range(1, 31)]
+    assert list(got["report_date"]) == days
+    assert list(got["day_of_week"]) == [(d.weekday() + 1) % 7 + 1 for d in days]
+    local = features.toPandas().sort_values("report_date", ascending=False)
+    lo = CUTOFF - dt.timedelta(days=6)
+    want = {"avg_balance": local["avg_balance"].astype(float).mean() if len(local) else 0.0}
+    for table, cols in [(yields, feat.YIELD_FEATURES), (rates, feat.RATE_FEATURES)]:
+        window = table.toPandas()
+        window = window[(window["report_date"] >= lo) & (window["report_date"] <= CUTOFF)]
+        for c in cols:
+            mean = window[c].astype(float).mean()
+            want[c] = 0.0 if pd.isna(mean) else mean
+    for i in range(1, feat.LAGS + 1):
+        have = len(local) >= i
+        want[f"purchase_lag_{i}"] = float(local["total_purchase"].iloc[i - 1]) if have else 0.0
+        want[f"redeem_lag_{i}"] = float(local["total_redeem"].iloc[i - 1]) if have else 0.0
+    for column, value in want.items():
+        assert np.allclose(got[column].astype(float), value), column
