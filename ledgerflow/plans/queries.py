@@ -24,7 +24,7 @@ from ledgerflow.operators import (
     quality,
     ranking,
 )
-from ledgerflow.plans import jobs
+from ledgerflow.plans import jobs, sql_reports
 from ledgerflow.session import checkpoint_root, run_folder
 from ledgerflow.sources import csv_io, ledger as ledger_io, store, uploads
 from ledgerflow.sources.tables import read_raw_ledger, read_table, typed_rates, typed_yields
@@ -223,6 +223,11 @@ def city_top_users(spark: SparkSession, root: str) -> DataFrame:
     return cities.city_top_users(_ledger(spark, root, *AUGUST), _profiles(spark, root), *AUGUST)
 
 
+def city_top_users_sql(spark: SparkSession, root: str) -> DataFrame:
+    sql_reports.register_views(spark, root, *AUGUST)
+    return sql_reports.city_top_users_sql(spark, *AUGUST)
+
+
 def city_balance_series(spark: SparkSession, root: str) -> DataFrame:
     return cities.city_balance_series(_ledger(spark, root), _profiles(spark, root))
 

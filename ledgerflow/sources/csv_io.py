@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
     "nullValue": "",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

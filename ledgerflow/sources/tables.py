@@ -1,7 +1,7 @@
 """Raw input tables, read by column name with fixed types.
 
-Tables are addressed by a root folder holding ``<name>.parquet`` (or CSV, see
-:mod:`ledgerflow.sources.csv_io`).  An explicit schema means no inference pass over the
+Tables are addressed by a root folder holding ``<name>.parquet``, or ``<name>.csv`` when
+the session sets ``ledgerflow.tableFormat`` to ``csv``.  An explicit schema means no inference pass over the
 data, and selecting by name keeps any extra columns of the files out of the scan.
 """
 
@@ -91,15 +91,44 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+# Session setting naming the format of the input tables: ``parquet`` (the default) or
+# ``csv`` (files with a header line, as the tables are often delivered).
+TABLE_FORMAT_CONF = "ledgerflow.tableFormat"
+
+
+def table_format(spark: SparkSession) -> str:
+    """The input-table format set for the session, ``parquet`` unless set otherwise."""
+    fmt = (spark.conf.get(TABLE_FORMAT_CONF, None) or "parquet").lower()
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"{TABLE_FORMAT_CONF} must be parquet or csv, not {fmt!r}")
+    return fmt
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table by column name with its fixed schema."""
+    """Read one raw table by column name with its fixed schema.
+
+    Parquet is read with the schema, so only the named columns are scanned.  CSV is read
+    as text by header name, with no inference pass, and each column is converted with
+    ``try_cast``: a value that does not fit its type becomes null instead of failing the
+    job, column order does not matter and extra columns are ignored.
+    """
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    fmt = table_format(spark)
+    path = table_path(root, name, fmt)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    text = spark.read.options(
+        header="true",
+        inferSchema="false",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    ).csv(path)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw_ledger(
