@@ -12,24 +12,27 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.tables import TYPED_LEDGER_SCHEMA
 
 
-def write_partitioned(ledger: DataFrame, path: str, files_per_day: int = 4) -> None:
-    """Replace the store at ``path`` with ``ledger``, one partition per report date.
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows grouped by report date into tasks of a reasonable size, ready to write.
 
-    Rows are spread over ``files_per_day`` files of each day by a hash of the account and
-    arrival time, so a hot account or a big day is split across tasks, and each task
-    writes few files.
+    The ``rebalance`` hint shuffles by report date and lets adaptive execution split a day
+    larger than the advisory partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
+    into several tasks and merge small days into one, so a big day never lands in one
+    task and a small one never becomes many tiny files.  Each task then writes one file
+    per day it holds.
     """
-    spread = F.pmod(F.hash("user_id", "load_ts"), F.lit(files_per_day))
-    (
-        ledger.select(*TYPED_LEDGER_SCHEMA.fieldNames())
-        .repartition("report_date", spread)
+    return (
+        rows.select(*TYPED_LEDGER_SCHEMA.fieldNames())
+        .hint("rebalance", "report_date")
         .sortWithinPartitions("report_date")
-        .write.mode("overwrite")
-        .partitionBy("report_date")
-        .parquet(path)
     )
 
 
+def write_partitioned(ledger: DataFrame, path: str) -> None:
+    """Replace the store at ``path`` with ``ledger``, one partition per report date."""
+    _by_day(ledger).write.mode("overwrite").partitionBy("report_date").parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read the store back with the typed ledger's schema and column order."""
     return (
@@ -40,16 +43,14 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def overwrite_days(rows: DataFrame, path: str, files_per_day: int = 4) -> None:
+def overwrite_days(rows: DataFrame, path: str) -> None:
     """Replace only the report-date partitions present in ``rows``.
 
     Other days are left as they are (dynamic partition overwrite).  ``rows`` must not be
     computed lazily from the same store; materialise it first.
     """
-    spread = F.pmod(F.hash("user_id", "load_ts"), F.lit(files_per_day))
     (
-        rows.select(*TYPED_LEDGER_SCHEMA.fieldNames())
-        .repartition("report_date", spread)
+        _by_day(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
