@@ -22,12 +22,54 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "ledgerflow", **conf: str) -> SparkSession:
-    """Create or reuse a session with adaptive execution and UTC as the session time zone."""
+# Target bytes of one scan split and of one shuffle partition after adaptive coalescing:
+# large enough that task overhead stays small, small enough that a task's sort and
+# aggregation buffers fit in an executor core's share of memory without heavy spilling.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on the initial shuffle partitions: every map task writes one block per
+# reducer, so the block count grows with maps times reducers.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def scale_conf(
+    shuffle_bytes: int,
+    partition_bytes: int = PARTITION_BYTES,
+    min_partitions: int = 200,
+) -> dict[str, str]:
+    """Partition settings for a job whose largest shuffle moves about ``shuffle_bytes``.
+
+    The ledger-grained shuffles here (deduplication, restatements, the date-partitioned
+    store) move about the ledger's size; every report aggregates partially before its
+    shuffle and moves far less.  The initial shuffle partition count is sized so each
+    partition holds about ``partition_bytes``; adaptive execution then merges small
+    partitions and splits skewed ones to the same advisory size.
+    """
+    partitions = -(-shuffle_bytes // partition_bytes)
+    partitions = max(min_partitions, min(MAX_SHUFFLE_PARTITIONS, partitions))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "ledgerflow",
+    shuffle_bytes: int | None = None,
+    **conf: str,
+) -> SparkSession:
+    """Create or reuse a session with adaptive execution and UTC as the session time zone.
+
+    With ``shuffle_bytes`` the partition settings of :func:`scale_conf` are added; keyword
+    settings given by the caller win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    sized = scale_conf(shuffle_bytes) if shuffle_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
