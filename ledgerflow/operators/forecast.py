@@ -397,40 +397,81 @@ def rolling_backtest(
     Lags only look back, so a day's features are the same whatever the cutoff; each
     cutoff's history is the full feature table up to it.  Rows are tagged with their
     cutoffs by an array filter, all fits run as one grouped job, and all horizons are
-    scored together.
+    scored together.  Returns ``cutoff, target, day_count, mape``.
     """
-    spark = features.sparkSession
-    cutoff_array = F.array(*[F.lit(c) for c in sorted(cutoffs)])
-    history = features.select(
-        F.explode(F.filter(cutoff_array, lambda c: F.col("report_date") <= c)).alias("cutoff"),
-        "*",
-    )
-    fits = fit_by_group(training_set(history, ["cutoff"]), ["cutoff"])
-    horizon = grouped_horizon(
-        history, yields, rates, ["cutoff"], cutoffs, days=days, rate_days=rate_days
-    )
-    predicted = score_by_group(horizon, fits, ["cutoff"])
     actual = daily.select(
         "report_date",
         F.col("total_purchase_amt").alias("actual_purchase"),
         F.col("total_redeem_amt").alias("actual_redeem"),
     )
-    scored = predicted.join(actual, "report_date", "left")
+    return _backtest(features, actual, yields, rates, cutoffs, [], days, rate_days)
+
+
+def city_backtest(
+    ledger: DataFrame,
+    profiles: DataFrame,
+    yields: DataFrame,
+    rates: DataFrame,
+    cutoffs: list[_dt.date],
+    days: int = 30,
+    rate_days: int = 7,
+) -> DataFrame:
+    """The per-city forecast repeated at each cutoff, scored against each city's totals.
+
+    Each city is modelled on its own daily series, as in :func:`city_forecast`; all
+    (city, cutoff) fits are one grouped job.  Returns ``city_id, cutoff, target,
+    day_count, mape``, so the per-city errors can be set against the company-wide
+    backtest's.
+    """
+    summary = city_daily_summary(ledger, profiles)
+    features = features_from_summary(summary, yields, rates, groups=["city_id"])
+    actual = summary.select(
+        "city_id",
+        "report_date",
+        F.col("total_purchase").alias("actual_purchase"),
+        F.col("total_redeem").alias("actual_redeem"),
+    )
+    return _backtest(features, actual, yields, rates, cutoffs, ["city_id"], days, rate_days)
+
+
+def _backtest(
+    features: DataFrame,
+    actual: DataFrame,
+    yields: DataFrame,
+    rates: DataFrame,
+    cutoffs: list[_dt.date],
+    series: list[str],
+    days: int,
+    rate_days: int,
+) -> DataFrame:
+    """MAPE per series, cutoff and target of forecasts fitted on history up to each cutoff.
+
+    ``actual`` holds ``series, report_date, actual_purchase, actual_redeem``.  A day whose
+    actual total is null or 0 has no percentage error and is not counted.
+    """
+    groups = series + ["cutoff"]
+    cutoff_array = F.array(*[F.lit(c) for c in sorted(set(cutoffs))])
+    history = features.select(
+        F.explode(F.filter(cutoff_array, lambda c: F.col("report_date") <= c)).alias("cutoff"),
+        "*",
+    )
+    fits = fit_by_group(training_set(history, groups), groups)
+    horizon = grouped_horizon(history, yields, rates, groups, cutoffs, days=days, rate_days=rate_days)
+    predicted = score_by_group(horizon, fits, groups)
+    scored = join_null_safe(predicted, actual, series + ["report_date"], "left")
     parts = []
     for target in TARGETS:
         a = F.col(f"actual_{target}")
         ok = a.isNotNull() & (a != 0)
         ape = F.when(ok, F.abs(F.col(f"predicted_{target}") - a) / F.abs(a))
         parts.append(
-            scored.groupBy("cutoff").agg(
+            scored.groupBy(*groups).agg(
                 F.lit(target).alias("target"),
                 F.count(F.when(ok, 1)).alias("day_count"),
                 F.avg(ape).alias("mape"),
             )
         )
-    everything = spark.createDataFrame([(c,) for c in cutoffs], "cutoff date")
-    result = parts[0].unionByName(parts[1])
-    return everything.join(result, "cutoff").select("cutoff", "target", "day_count", "mape")
+    return parts[0].unionByName(parts[1]).select(*groups, "target", "day_count", "mape")
 
 
 def forecast_backtest(predictions: DataFrame, daily: DataFrame) -> DataFrame:

@@ -99,6 +99,14 @@ def ledger_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
     return store.partition_stats(store.read_partitioned(spark, path))
 
 
+def store_correction_days(spark: SparkSession, root: str) -> DataFrame:
+    path = run_folder(spark, "corrected_store")
+    store.write_partitioned(_ledger(spark, root), path)
+    parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
+    corrections.merge_into_store(spark, path, parsed)
+    return store.partition_stats(store.read_partitioned(spark, path))
+
+
 def parse_balance_uploads(spark: SparkSession, root: str) -> DataFrame:
     return uploads.parse_uploads(read_table(spark, root, "balance_upload"))
 
@@ -402,6 +410,14 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def city_backtest(spark: SparkSession, root: str) -> DataFrame:
+    yields, rates = _market(spark, root)
+    return fc.city_backtest(
+        _ledger(spark, root), _profiles(spark, root), yields, rates, BACKTEST_CUTOFFS,
+        HORIZON_DAYS, RATE_DAYS,
+    )
+
+
 def city_forecast(spark: SparkSession, root: str) -> DataFrame:
     yields, rates = _market(spark, root)
     return fc.city_forecast(

@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from ledgerflow.operators import corrections, flows
+from ledgerflow.plans import queries as q
 from ledgerflow.sources import store, uploads
 from ledgerflow.sources.tables import AMOUNT_COLUMNS, TYPED_LEDGER_SCHEMA, UPLOAD_SCHEMA
 
@@ -155,3 +156,11 @@ def test_merge_into_store_rewrites_touched_days(spark, upload_df, tmp_path):
     want = Counter(map(tuple, corrections.apply_corrections(ledger, parsed).collect()))
     assert got == want
     assert sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir()) == before
+
+
+def test_store_correction_days_matches_corrected_ledger(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = Counter(map(tuple, q.store_correction_days(spark, root).collect()))
+    corrected = q.apply_balance_corrections(spark, root)
+    want = Counter(map(tuple, store.partition_stats(corrected).collect()))
+    assert got == want

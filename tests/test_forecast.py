@@ -11,6 +11,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import forecast as fc
@@ -161,3 +162,36 @@ def test_horizon_features_match_pandas(daily):
         want[f"redeem_lag_{i}"] = float(local["total_redeem"].iloc[i - 1]) if have else 0.0
     for column, value in want.items():
         assert np.allclose(got[column].astype(float), value), column
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_city_backtest_equals_single_series_backtest_per_city(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    yields, rates = q._market(spark, root)
+    ledger, profiles = q._ledger(spark, root), q._profiles(spark, root)
+    cutoffs = q.BACKTEST_CUTOFFS[-3:]
+    got = {}
+    for r in fc.city_backtest(ledger, profiles, yields, rates, cutoffs, 30, 7).collect():
+        got[(r.city_id, r.cutoff, r.target)] = (r.day_count, r.mape)
+    summary = fc.city_daily_summary(ledger, profiles).cache()
+    cities = [r.city_id for r in summary.select("city_id").distinct().collect()]
+    want = {}
+    for city in cities:
+        one = summary.where(
+            F.col("city_id").isNull() if city is None else F.col("city_id") == city
+        ).drop("city_id")
+        features = feat.features_from_summary(one, yields, rates)
+        daily = one.select(
+            "report_date",
+            F.col("total_purchase").alias("total_purchase_amt"),
+            F.col("total_redeem").alias("total_redeem_amt"),
+        )
+        for r in fc.rolling_backtest(features, daily, yields, rates, cutoffs, 30, 7).collect():
+            want[(city, r.cutoff, r.target)] = (r.day_count, r.mape)
+    summary.unpersist()
+    assert got.keys() == want.keys()
+    for key, (count, mape) in want.items():
+        assert got[key][0] == count, key
+        assert (got[key][1] is None) == (mape is None), key
+        if mape is not None:
+            assert got[key][1] == pytest.approx(mape, rel=1e-9, abs=1e-12), key
