@@ -419,11 +419,13 @@ def city_backtest(
     """The per-city forecast repeated at each cutoff, scored against each city's totals.
 
     Each city is modelled on its own daily series, as in :func:`city_forecast`; all
-    (city, cutoff) fits are one grouped job.  Returns ``city_id, cutoff, target,
+    (city, cutoff) fits are one grouped job.  The city-day summary, read by the fits, the
+    horizons and the actual totals, is checkpointed once into the session's checkpoint
+    folder, so the ledger is scanned once.  Returns ``city_id, cutoff, target,
     day_count, mape``, so the per-city errors can be set against the company-wide
     backtest's.
     """
-    summary = city_daily_summary(ledger, profiles)
+    summary = city_daily_summary(ledger, profiles).checkpoint()
     features = features_from_summary(summary, yields, rates, groups=["city_id"])
     actual = summary.select(
         "city_id",
@@ -535,12 +537,13 @@ def city_forecast(
 
     Every city gets the same feature set as the company-wide model, built from the city's
     own series; all cities are fitted in one grouped job.  A city with fewer days than
-    features gets the minimum-norm least-squares fit.
+    features gets the minimum-norm least-squares fit.  The city-day summary is
+    checkpointed once into the session's checkpoint folder, since the fits and the
+    horizon both read it.
     """
     history = ledger.where(F.col("report_date") <= F.lit(cutoff))
-    features = features_from_summary(
-        city_daily_summary(history, profiles), yields, rates, groups=["city_id"]
-    )
+    summary = city_daily_summary(history, profiles).checkpoint()
+    features = features_from_summary(summary, yields, rates, groups=["city_id"])
     fits = fit_by_group(training_set(features, ["city_id"]), ["city_id"])
     horizon = grouped_horizon(
         features, yields, rates, ["city_id"], [cutoff], cutoff=cutoff, days=days,
