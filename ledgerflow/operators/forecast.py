@@ -316,10 +316,20 @@ def grouped_horizon(
     """Horizon feature rows for many series at once.
 
     ``features`` holds each series' history rows.  The series' cutoff is ``cutoff`` when
-    given, else its ``cutoff`` group column; ``cutoffs`` lists every cutoff in use.  The
-    constant features are computed per series with aggregations and one window over
-    day-grained rows, and the horizon days are generated from each series' cutoff.
+    given (rows after it are dropped), else its ``cutoff`` group column; ``cutoffs`` lists
+    every cutoff in use.  The constant features are computed per series with aggregations
+    and one window over day-grained rows, and the horizon days are generated from each
+    series' cutoff.  A given cutoff is attached to the rows through the same array filter
+    a backtest uses, so the market join stays an equi-join on a column of the data rather
+    than on a constant, which the optimizer would turn into a nested-loop join.
     """
+    if cutoff is not None:
+        tags = F.array(F.lit(cutoff))
+        features = features.select(
+            F.explode(F.filter(tags, lambda c: F.col("report_date") <= c)).alias("cutoff"),
+            *[c for c in features.columns if c != "cutoff"],
+        )
+        groups = [g for g in groups if g != "cutoff"] + ["cutoff"]
     recent = Window.partitionBy(*groups).orderBy(F.desc("report_date"))
     ranked = features.withColumn("recency", F.row_number().over(recent))
 
@@ -332,8 +342,6 @@ def grouped_horizon(
         *[pick("total_purchase", i).alias(f"purchase_lag_{i}") for i in range(1, len(PURCHASE_LAGS) + 1)],
         *[pick("total_redeem", i).alias(f"redeem_lag_{i}") for i in range(1, len(REDEEM_LAGS) + 1)],
     )
-    if cutoff is not None:
-        consts = consts.withColumn("cutoff", F.lit(cutoff))
     market = trailing_by_cutoff(yields, rates, cutoffs, rate_days)
     with_market = consts.join(broadcast_if_small(market), "cutoff")
     keys = [g for g in groups if g != "cutoff"] + ["cutoff"]
