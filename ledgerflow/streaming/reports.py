@@ -4,7 +4,8 @@
   mode: the state holds one row per day (or per account of the period), and each
   micro-batch upserts the keys it changed into the report table.
 * On-time totals need a per-day deadline timer, so they run a small pandas state
-  function under an event-time watermark on the arrival time.
+  function under an event-time watermark on the arrival time, keyed by day and a hash
+  spread so that no day is summed in one task.
 * City totals need exact distinct account counts, which would make aggregation state
   grow with the ledger; instead each batch appends account-grained partial sums and
   the report is aggregated when read.
@@ -41,7 +42,8 @@ DAILY_FLOW_SCHEMA = T.StructType(
 )
 
 ON_TIME_SCHEMA = T.StructType(
-    list(DAILY_FLOW_SCHEMA.fields)
+    [DAILY_FLOW_SCHEMA.fields[0], T.StructField("spread", T.IntegerType())]
+    + list(DAILY_FLOW_SCHEMA.fields[1:])
     + [T.StructField("late_rows", T.LongType()), T.StructField("version", T.LongType())]
 )
 
@@ -72,6 +74,8 @@ CITY_PARTIAL_SCHEMA = T.StructType(
 )
 
 MAX_MASK_DAYS = 63
+# Most parts an on-time day's state is split into; each part is one state row per day.
+MAX_SPREAD = 1024
 
 
 # Daily totals ------------------------------------------------------------------------------
@@ -118,7 +122,7 @@ def _on_time_tracker(deadline_days: int):
     def track(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        (day,) = key
+        day, spread = key
         if state.exists:
             p, p_n, r, r_n, late, emitted, version = state.get
         else:
@@ -149,6 +153,7 @@ def _on_time_tracker(deadline_days: int):
             yield pd.DataFrame(
                 {
                     "report_date": [day],
+                    "spread": pd.array([spread], dtype="Int32"),
                     "total_purchase_amt": pd.array([p if p_n else None], dtype="Int64"),
                     "total_redeem_amt": pd.array([r if r_n else None], dtype="Int64"),
                     "late_rows": pd.array([late], dtype="Int64"),
@@ -167,19 +172,29 @@ def start_on_time_daily_flow(
     watermark: str = "1 hour",
     available_now: bool = True,
     interval: str = "1 minute",
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Daily totals of the rows that arrive before 00:00 UTC ``deadline_days`` after the day.
 
     Lateness is decided per row from its arrival time, whatever order rows come in.
-    Late rows add nothing to the totals and are only counted.  A day's row is emitted
-    once the arrival-time watermark passes its deadline, when its totals are final;
-    late rows arriving afterwards re-emit the day with the higher count.  The
-    ``watermark`` delay is how far out of arrival order the files may land.
+    Late rows add nothing to the totals and are only counted.  A day's totals are emitted
+    once the arrival-time watermark passes its deadline, when they are final; late rows
+    arriving afterwards re-emit the day with the higher count.  The ``watermark`` delay
+    is how far out of arrival order the files may land.
+
+    The state is kept per day and ``spread`` part (a hash of account and arrival time),
+    so a day holding a large share of the rows is summed by ``spread`` tasks rather than
+    one; each part is emitted on its own, and :func:`read_on_time_daily_flow` adds the
+    latest version of every part.  A micro-batch of a live feed holds mostly the last
+    few days, so ``spread`` defaults to the session's default parallelism (capped at
+    ``MAX_SPREAD`` to bound the state rows): every core gets a share of each day.
 
     The totals are computed as exact 64-bit sums: amounts reach the state function with
     nulls as zero plus a count of non-null values, so nothing passes through floating
     point.
     """
+    if spread is None:
+        spread = min(MAX_SPREAD, raw_stream.sparkSession.sparkContext.defaultParallelism)
     typed = ingest(raw_stream)
     due = utc_midnight_micros("report_date") + F.lit(deadline_days * MICROS_PER_DAY)
     on_time = F.unix_micros("load_ts") < due
@@ -195,6 +210,7 @@ def start_on_time_daily_flow(
     r, r_n = amount("total_redeem_amt")
     rows = typed.select(
         "report_date",
+        F.pmod(F.hash("user_id", "load_ts"), F.lit(spread)).alias("spread"),
         "load_ts",
         on_time.alias("on_time"),
         p.alias("p"),
@@ -204,7 +220,7 @@ def start_on_time_daily_flow(
     )
     days = (
         rows.withWatermark("load_ts", watermark)
-        .groupBy("report_date")
+        .groupBy("report_date", "spread")
         .applyInPandasWithState(
             _on_time_tracker(deadline_days),
             outputStructType=ON_TIME_SCHEMA,
@@ -220,9 +236,23 @@ def start_on_time_daily_flow(
 
 
 def read_on_time_daily_flow(spark: SparkSession, table: str) -> DataFrame:
-    """The emitted days: on-time totals and the count of late rows, in date order."""
-    latest = read_latest(spark, table, ON_TIME_SCHEMA, ["report_date"], order=["version"])
-    return latest.drop("version").orderBy("report_date")
+    """The emitted days: on-time totals and the count of late rows, in date order.
+
+    Each day's parts are added from their latest versions; a total is null when every
+    part's is (no on-time row had the amount).
+    """
+    latest = read_latest(
+        spark, table, ON_TIME_SCHEMA, ["report_date", "spread"], order=["version"]
+    )
+    return (
+        latest.groupBy("report_date")
+        .agg(
+            F.sum("total_purchase_amt").alias("total_purchase_amt"),
+            F.sum("total_redeem_amt").alias("total_redeem_amt"),
+            F.sum("late_rows").alias("late_rows"),
+        )
+        .orderBy("report_date")
+    )
 
 
 # Active accounts ---------------------------------------------------------------------------
