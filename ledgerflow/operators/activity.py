@@ -193,9 +193,13 @@ FROM m ORDER BY month
 def monthly_cohorts(ledger: DataFrame) -> DataFrame:
     """Retention by first-month cohort: active accounts of each cohort in each later month."""
     months = ledger.select("user_id", F.trunc("report_date", "month").alias("month_start"))
-    active = months.distinct()
-    cohorts = active.groupBy("user_id").agg(F.min("month_start").alias("cohort_start"))
-    joined = active.join(cohorts, "user_id")
+    # Rows without an account belong to no cohort.  The cohort month is a window minimum
+    # over each account's active months (at most one row per calendar month), which
+    # reuses the shuffle by account instead of aggregating and joining back.
+    active = months.where(F.col("user_id").isNotNull()).distinct()
+    joined = active.withColumn(
+        "cohort_start", F.min("month_start").over(Window.partitionBy("user_id"))
+    )
     since = (
         (F.year("month_start") - F.year("cohort_start")) * 12
         + F.month("month_start")

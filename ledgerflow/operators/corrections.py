@@ -32,10 +32,13 @@ def apply_corrections(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
 
     Account-days without a correction keep all their rows unchanged; corrections of
     account-days the ledger lacks are inserted.  Applying the same uploads twice gives the
-    same result, since the winner replaces all rows of its account-day.
+    same result, since the winner replaces all rows of its account-day.  The corrected
+    keys are broadcast when their count is within the size check, so the ledger is
+    filtered where it is read instead of being shuffled; more corrections than that
+    fall back to a shuffle join.
     """
     winners = winning_corrections(parsed)
-    kept = ledger.join(winners.select(*KEY), KEY, "left_anti")
+    kept = ledger.join(broadcast_if_small(winners.select(*KEY)), KEY, "left_anti")
     return kept.unionByName(winners.select(*TYPED_LEDGER_SCHEMA.fieldNames()))
 
 

@@ -4,8 +4,10 @@ Each file's first line is its header; columns are matched by name, ignoring case
 leading byte-order mark and surrounding spaces, so files may order their columns freely
 and carry extra ones.  A data line is valid when it has as many fields as the header, a
 real ``yyyyMMdd`` report date and integer amounts; other non-blank lines go to the
-quarantine with a reason.  Headers are joined to their lines by file name: both sides are
-keyed by file, and a file holds one date range, so no key is hot.
+quarantine with a reason.  Headers (one row per file) are joined to their lines by file
+name through a size-checked broadcast, so the lines are never shuffled and a file holding
+most of the lines is still split across the scan's tasks; more files than the bound fall
+back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_day
+from ledgerflow.operators.joins import broadcast_if_small
 
 # The ten ledger columns in the files' own spelling, with the typed ledger's names.
 SOURCE_COLUMNS = {
@@ -54,7 +57,7 @@ def split_lines(uploads: DataFrame) -> DataFrame:
     )
     lines = uploads.where(F.col("line_no") > 1).withColumn("text", _strip_cr(F.col("line")))
     lines = lines.where(F.col("text") != "")
-    joined = lines.join(headers, "file_name")
+    joined = lines.join(broadcast_if_small(headers), "file_name")
     return joined.withColumn(
         "fields", F.transform(F.split("text", ",", -1), lambda v: _unquote(v))
     )
