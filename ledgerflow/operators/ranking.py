@@ -6,29 +6,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import flow
+from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
 from ledgerflow.operators.oracle import VALID_LEDGER
 
 
+def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_flow") -> DataFrame:
+    """Rows of ``frame`` whose rank by ``value`` within their group is at most ``k``.
+
+    ``rank`` is SQL's ``RANK()`` by ``value`` descending with nulls last: ties share a
+    rank and leave gaps, so a group may return more than ``k`` rows.  No group is sorted
+    whole in one task, however many rows tie:
+
+    1. rows are counted per ``(group, value)``, which collapses ties and combines on
+       every task before the shuffle;
+    2. each group keeps its ``k`` largest distinct values (a ``dense_rank`` filter that
+       Spark also applies on every task before the shuffle);
+    3. a value's rank is 1 plus the number of rows with a larger value in its group;
+    4. the ranked values (at most ``k`` per group) are joined back to the rows through a
+       size-checked broadcast, so the rows are not shuffled for it.
+    """
+    order = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
+    per_value = frame.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
+    top_values = per_value.withColumn("_dense", F.dense_rank().over(order)).where(
+        F.col("_dense") <= k
+    )
+    above = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    ranks = top_values.select(
+        *groups, value, (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("rank")
+    ).where(F.col("rank") <= k)
+    return join_null_safe(frame, broadcast_if_small(ranks), groups + [value])
+
+
 def top_users_overall(ledger: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` accounts with the largest total flow over all history, ties kept.
 
-    A global rank would put every account into one task.  Instead the ``k``-th largest
-    total is found with a distributed top-k (each task keeps only its best ``k``), every
-    account at or above it is kept, and only those few are ranked.  An account whose
-    total equals the ``k``-th largest has at most ``k - 1`` larger ones, so its rank is
-    within ``k``; one below it has at least ``k`` larger ones.
+    Accounts whose rows never carry both amounts have no total and are left out.  The
+    ranking counts ties instead of sorting them (see :func:`ranked_top`), so even when
+    most accounts share the ``k``-th total no task sorts them all.
     """
     per_user = (
         ledger.groupBy("user_id")
         .agg(F.sum(flow()).alias("total_flow"))
         .where(F.col("total_flow").isNotNull())
     )
-    kth = per_user.orderBy(F.desc("total_flow")).limit(k).agg(F.min("total_flow").alias("kth"))
-    threshold = kth.select("kth").scalar()
-    leaders = per_user.where(F.col("total_flow") >= threshold)
-    order = Window.orderBy(F.desc("total_flow"))
     return (
-        leaders.withColumn("rank", F.rank().over(order).cast("int"))
+        ranked_top(per_user, [], k)
         .orderBy("rank", "user_id")
         .select("user_id", "total_flow", "rank")
     )

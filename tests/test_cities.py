@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from ledgerflow.operators import cities
+from ledgerflow.operators.ranking import ranked_top
 from ledgerflow.sources.tables import PROFILE_SCHEMA, TYPED_LEDGER_SCHEMA
 
 DAY = dt.date(2014, 3, 1)
@@ -65,3 +66,30 @@ def test_exact_percentiles_with_ties(spark, accuracy, quantiles):
     for q, name in zip(quantiles, names):
         want = _nearest_rank(ledger_rows, profile_rows, q)
         assert {r.city_id: (r.row_count, r[name]) for r in got} == want
+
+
+@pytest.mark.parametrize("k", [1, 3, 5, 7])
+def test_ranked_top_with_heavy_ties_matches_pandas(spark, k):
+    # Per-account totals made up for the test: most accounts of city 1 tie at 0, city 2
+    # has fewer accounts than k with a total, and the null city has null totals.
+    rows = [(1, u, 0) for u in range(300)] + [(1, 1000 + u, 50 - u // 2) for u in range(6)]
+    rows += [(2, 2000, 7), (2, 2001, None), (2, 2002, None)]
+    rows += [(None, 3000, None), (None, 3001, 4), (None, 3002, 4), (None, 3003, 9)]
+    frame = spark.createDataFrame(rows, "city_id int, user_id long, total_flow long").repartition(4)
+    got = sorted(
+        (tuple(r) for r in ranked_top(frame, ["city_id"], k).select("city_id", "user_id", "rank").collect()),
+        key=lambda t: (t[0] is None, t[0] or 0, t[1]),
+    )
+    local = pd.DataFrame(rows, columns=["city_id", "user_id", "total_flow"])
+    local["rank"] = local.groupby(local["city_id"].fillna(-1))["total_flow"].rank(
+        method="min", ascending=False, na_option="bottom"
+    )
+    want = sorted(
+        (
+            (None if pd.isna(r.city_id) else int(r.city_id), int(r.user_id), int(r.rank))
+            for r in local.itertuples()
+            if r.rank <= k
+        ),
+        key=lambda t: (t[0] is None, t[0] or 0, t[1]),
+    )
+    assert got == want
