@@ -20,7 +20,10 @@ PROFILE_VIEW = "user_profile"
 
 # Top accounts per city by purchase-plus-redemption flow over a period, ties kept.  The
 # ledger is reduced to one row per account before the join, so the shuffle into the join
-# carries accounts, not ledger rows, and a hot account is combined on every task first.
+# carries accounts, not ledger rows.  Ranks are counted, not sorted: accounts are counted
+# per (city, total), each city keeps its k largest distinct totals (a DENSE_RANK filter
+# that Spark applies on every task before the shuffle), a total's rank is one plus the
+# number of accounts above it, and the few ranked totals are joined back null-safely.
 CITY_TOP_USERS_SPARK_SQL = f"""
 WITH per_user AS (
     SELECT user_id, SUM(total_purchase_amt + total_redeem_amt) AS total_flow
@@ -31,15 +34,27 @@ WITH per_user AS (
     SELECT p.city AS city_id, u.user_id, SUM(u.total_flow) AS total_flow
     FROM per_user u JOIN {PROFILE_VIEW} p ON u.user_id = p.user_id
     GROUP BY p.city, u.user_id
-), ranked AS (
-    SELECT city_id, user_id, total_flow,
-           RANK() OVER (PARTITION BY city_id ORDER BY total_flow DESC NULLS LAST) AS rank
+), per_total AS (
+    SELECT city_id, total_flow, COUNT(*) AS accounts
     FROM per_city_user
+    GROUP BY city_id, total_flow
+), top_totals AS (
+    SELECT city_id, total_flow, accounts,
+           DENSE_RANK() OVER (PARTITION BY city_id ORDER BY total_flow DESC NULLS LAST) AS dense
+    FROM per_total
+), ranks AS (
+    SELECT city_id, total_flow,
+           1 + COALESCE(SUM(accounts) OVER (
+               PARTITION BY city_id ORDER BY total_flow DESC NULLS LAST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank
+    FROM top_totals
+    WHERE dense <= :k
 )
-SELECT city_id, user_id, total_flow
-FROM ranked
-WHERE rank <= :k
-ORDER BY city_id, rank, user_id
+SELECT u.city_id, u.user_id, u.total_flow
+FROM per_city_user u
+JOIN ranks r ON u.city_id <=> r.city_id AND u.total_flow <=> r.total_flow
+WHERE r.rank <= :k
+ORDER BY u.city_id, r.rank, u.user_id
 """
 
 
