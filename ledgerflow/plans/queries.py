@@ -80,26 +80,31 @@ def _write_ingest(spark, root) -> str:
 
 
 def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ledger (valid report dates only), written as a table and read back."""
     return ledger_io.read_typed(spark, f"{_write_ingest(spark, root)}/ledger")
 
 
 def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ledger rows with a missing or invalid report date, with the reason."""
     return spark.read.parquet(f"{_write_ingest(spark, root)}/quarantine")
 
 
 def ledger_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The typed ledger exported as CSV with yyyyMMdd dates and read back."""
     path = run_folder(spark, "ledger_csv")
     csv_io.export_ledger(_ledger(spark, root), path)
     return csv_io.read_ledger_csv(spark, path)
 
 
 def ledger_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and accounts per day of the ledger stored as Parquet partitioned by day."""
     path = run_folder(spark, "ledger_store")
     store.write_partitioned(_ledger(spark, root), path)
     return store.partition_stats(store.read_partitioned(spark, path))
 
 
 def store_correction_days(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and accounts per stored day after merging uploaded corrections into the store."""
     path = run_folder(spark, "corrected_store")
     store.write_partitioned(_ledger(spark, root), path)
     parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
@@ -108,23 +113,28 @@ def store_correction_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_balance_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines of the uploaded correction files as typed ledger values."""
     return uploads.parse_uploads(read_table(spark, root, "balance_upload"))
 
 
 def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Upload lines that cannot be parsed, with the reason."""
     return uploads.upload_quarantine(read_table(spark, root, "balance_upload"))
 
 
 def apply_balance_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with each corrected account-day replaced by its latest correction."""
     parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
     return corrections.apply_corrections(_ledger(spark, root), parsed)
 
 
 def corrected_daily_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchase and redemption totals of the corrected ledger."""
     return flows.daily_flow(apply_balance_corrections(spark, root))
 
 
 def market_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Yields and rates on every calendar day of their span, 0 where a day is missing."""
     return market.market_calendar(*_market(spark, root))
 
 
@@ -132,26 +142,32 @@ def market_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Total purchases and redemptions per report day."""
     return flows.daily_flow(_ledger(spark, root))
 
 
 def daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net flow (purchases minus redemptions) with its running total."""
     return flows.daily_net_flow(daily_flow(spark, root))
 
 
 def rolling_weekly_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Totals over the seven calendar days ending on each report day."""
     return flows.rolling_weekly_flow(daily_flow(spark, root))
 
 
 def daily_flow_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Daily inflow and outflow by channel, with rows whose parts do not add up."""
     return flows.daily_flow_breakdown(_ledger(spark, root))
 
 
 def monthly_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals with row and distinct-account counts."""
     return flows.monthly_flow(_ledger(spark, root))
 
 
 def weekday_flow_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily totals by weekday."""
     return flows.weekday_flow_profile(daily_flow(spark, root))
 
 
@@ -159,59 +175,73 @@ def weekday_flow_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (account, day) pairs of August 2014."""
     return activity.month_activity(_ledger(spark, root, *AUGUST), *AUGUST)
 
 
 def active_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active days per account in August 2014."""
     return activity.active_days(_ledger(spark, root, *AUGUST), *AUGUST)
 
 
 def active_user_count(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts active on at least five days of August 2014."""
     return activity.active_user_count(_ledger(spark, root, *AUGUST), *AUGUST, MIN_DAYS)
 
 
 def city_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts active on at least five days of August 2014, per city."""
     profiles = read_table(spark, root, "user_profile")
     return activity.city_active_users(_ledger(spark, root, *AUGUST), profiles, *AUGUST, MIN_DAYS)
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, accounts active on at least five days and all accounts seen."""
     return activity.monthly_active_users(_ledger(spark, root), MIN_DAYS)
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts and rows per report day."""
     return activity.daily_active_users(_ledger(spark, root))
 
 
 def new_users_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts by the month of their first day, with the running total."""
     return activity.new_users_by_month(_ledger(spark, root))
 
 
 def monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Active accounts of each first-month cohort in each later month."""
     return activity.monthly_cohorts(_ledger(spark, root))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: first and last day, active days, total flows and latest balance."""
     return activity.user_activity_summary(_ledger(spark, root))
 
 
 def balance_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's latest balance on or before 2014-06-30."""
     return activity.balance_as_of(_ledger(spark, root, end=AS_OF_DAY), AS_OF_DAY)
 
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per month (HyperLogLog++)."""
     return approx.approx_monthly_active_users(_ledger(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per report day (HyperLogLog++)."""
     return approx.approx_daily_active_users(_ledger(spark, root))
 
 
 def approx_top_flow_users(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts likely among the 100 largest by total flow, from mergeable summaries."""
     return approx.approx_top_flow_users(_ledger(spark, root))
 
 
 def top_users_overall(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 accounts with the largest total flow over all history, ties kept."""
     return ranking.top_users_overall(_ledger(spark, root))
 
 
@@ -223,51 +253,62 @@ def _profiles(spark, root):
 
 
 def city_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean end-of-day balance per city on 2014-03-01, highest first."""
     day = _ledger(spark, root, BALANCE_DAY, BALANCE_DAY)
     return cities.city_balance(day, _profiles(spark, root), BALANCE_DAY)
 
 
 def city_top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The top three accounts per city by August 2014 flow, ties kept."""
     return cities.city_top_users(_ledger(spark, root, *AUGUST), _profiles(spark, root), *AUGUST)
 
 
 def city_top_users_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The top three accounts per city by August 2014 flow, as Spark SQL over named views."""
     sql_reports.register_views(spark, root, *AUGUST)
     return sql_reports.city_top_users_sql(spark, *AUGUST)
 
 
 def city_balance_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mean end-of-day balance per city and report day."""
     return cities.city_balance_series(_ledger(spark, root), _profiles(spark, root))
 
 
 def top_users_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The top three accounts per city in every month, ties kept."""
     return cities.top_users_by_month(_ledger(spark, root), _profiles(spark, root))
 
 
 def city_flow_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's August 2014 flow and its share of all cities' flow."""
     return cities.city_flow_share(_ledger(spark, root, *AUGUST), _profiles(spark, root), *AUGUST)
 
 
 def flow_by_constellation(spark: SparkSession, root: str) -> DataFrame:
+    """August 2014 purchase and redemption totals and accounts per star sign of the profiles."""
     return cities.flow_by_constellation(
         _ledger(spark, root, *AUGUST), _profiles(spark, root), *AUGUST
     )
 
 
 def daily_flow_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals and distinct accounts per city."""
     return cities.daily_flow_by_city(_ledger(spark, root), _profiles(spark, root))
 
 
 def monthly_flow_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals and distinct accounts per city."""
     return cities.monthly_flow_by_city(_ledger(spark, root), _profiles(spark, root))
 
 
 def city_balance_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of balances per city on 2014-03-01."""
     day = _ledger(spark, root, BALANCE_DAY, BALANCE_DAY)
     return cities.city_balance_percentiles(day, _profiles(spark, root), BALANCE_DAY)
 
 
 def approx_city_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of balances per city on 2014-03-01."""
     day = _ledger(spark, root, BALANCE_DAY, BALANCE_DAY)
     return approx.approx_city_balance_quantiles(day, _profiles(spark, root), BALANCE_DAY)
 
@@ -276,46 +317,57 @@ def approx_city_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ledger rows delivered more than once, with their number of copies."""
     return quality.ledger_duplicate_rows(read_raw_ledger(spark, root))
 
 
 def ledger_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The typed ledger with exact repeats removed."""
     return quality.ledger_deduplicated(_ledger(spark, root))
 
 
 def ledger_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Account-days delivered in two or more distinct versions."""
     return quality.ledger_restatements(_ledger(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per report day: rows, rows delivered after the next day, and the largest delay."""
     return quality.late_arrivals(_ledger(spark, root))
 
 
 def ledger_identity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose closing balance differs from opening plus purchases minus redemptions."""
     return quality.ledger_identity_check(read_raw_ledger(spark, root))
 
 
 def balance_chain_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Account-days whose opening balance differs from the previous closing balance."""
     return quality.balance_chain_breaks(_ledger(spark, root))
 
 
 def unprofiled_users(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger accounts without a profile, with their rows and date span."""
     return quality.unprofiled_users(read_raw_ledger(spark, root), _profiles(spark, root))
 
 
 def profile_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with two or more distinct profile rows, and the cities they name."""
     return quality.profile_conflicts(_profiles(spark, root))
 
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts and rows per city and sex of the profiles."""
     return quality.profile_summary(_profiles(spark, root))
 
 
 def market_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Report days without a yield row or a rate row."""
     return market.market_gaps(_ledger(spark, root), *_market(spark, root))
 
 
 def flow_yield_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily purchases and redemptions with the yields and rates."""
     return market.flow_yield_correlation(daily_flow(spark, root), *_market(spark, root))
 
 
@@ -323,31 +375,38 @@ def flow_yield_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per report day: totals, mean balance and weekday."""
     return feat.daily_summary(_ledger(spark, root))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of the seven preceding report days, before filling."""
     return feat.lag_features(feat.daily_summary(_ledger(spark, root)))
 
 
 def daily_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 21-feature daily table up to the forecast cutoff, zero-filled."""
     yields, rates = _market(spark, root)
     return feat.daily_features(_ledger(spark, root, end=CUTOFF), yields, rates, CUTOFF)
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Feature arrays with both labels, one row per training day."""
     return feat.training_set(daily_features(spark, root))
 
 
 def trailing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Mean yields and rates over the week ending on the forecast cutoff."""
     return market.trailing_rates(*_market(spark, root), CUTOFF, RATE_DAYS)
 
 
 def latest_lags(spark: SparkSession, root: str) -> DataFrame:
+    """The last seven days' totals that every horizon day uses as lags."""
     return feat.latest_lags(daily_features(spark, root))
 
 
 def horizon_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of the 30 days after the cutoff."""
     yields, rates = _market(spark, root)
     return feat.horizon_features(
         daily_features(spark, root), yields, rates, CUTOFF, HORIZON_DAYS, RATE_DAYS
@@ -355,35 +414,44 @@ def horizon_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every feature with both targets over the training days."""
     return feat.feature_correlations(training_set(spark, root))
 
 
 def model_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Intercept and coefficients of the purchase and redemption models."""
     _, _, models = _models(spark, root)
     return fc.model_coefficients(spark, models)
 
 
 def training_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted values and residuals of both models on the training days."""
     _, training, models = _models(spark, root)
     return fc.training_predictions(training, models)
 
 
 def model_fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """R squared, RMSE and MAE of both models on their training days."""
     _, training, models = _models(spark, root)
     return fc.model_fit_summary(training, fc.training_predictions(training, models))
 
 
 def forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.forecast_job(spark, root, run_folder(spark, "forecast_job"), CUTOFF, HORIZON_DAYS, RATE_DAYS)
+    """Fits both models, forecasts the 30 days after the cutoff and writes them as CSV."""
+    return jobs.forecast_job(
+        spark, root, run_folder(spark, "forecast_job"), CUTOFF, HORIZON_DAYS, RATE_DAYS
+    )
 
 
 def balance_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the daily flow, city balance and city top-user reports and counts active accounts."""
     return jobs.balance_report_job(
         spark, root, run_folder(spark, "balance_report_job"), AUGUST, BALANCE_DAY, MIN_DAYS, 3
     )
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-day forecast next to the actual totals, with percentage errors."""
     yields, rates = _market(spark, root)
     features = _features(spark, root)
     predictions = fc.forecast(features, yields, rates, CUTOFF, HORIZON_DAYS, RATE_DAYS)
@@ -391,6 +459,7 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast MAPE at every month-end cutoff from February to August 2014."""
     yields, rates = _market(spark, root)
     checkpoint_root(spark)
     features = feat.daily_features(_ledger(spark, root), yields, rates).checkpoint()
@@ -400,6 +469,7 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """30-day forecast in which each predicted day becomes the next day's lag."""
     yields, rates = _market(spark, root)
     features, _, models = _models(spark, root)
     steps = fc.recursive_forecast(features, yields, rates, CUTOFF, models, HORIZON_DAYS, RATE_DAYS)
@@ -411,6 +481,7 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per-city forecast MAPE at every month-end cutoff from February to August 2014."""
     yields, rates = _market(spark, root)
     checkpoint_root(spark)
     return fc.city_backtest(
@@ -420,6 +491,7 @@ def city_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """30-day forecast for every city, each modelled on its own daily totals."""
     yields, rates = _market(spark, root)
     checkpoint_root(spark)
     return fc.city_forecast(
