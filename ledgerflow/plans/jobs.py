@@ -7,6 +7,7 @@ Each job reads its inputs by column name with fixed types, writes its CSV folder
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +71,18 @@ def balance_report_job(
         "city_balance": f"{out_dir}/city_balance",
         "city_top_users": f"{out_dir}/city_top_users",
     }
-    write_csv(flows.daily_flow(everything), paths["daily_flow"])
-    write_csv(cities.city_balance(on_day, profiles, balance_day), paths["city_balance"])
-    write_csv(cities.city_top_users(in_period, profiles, start, end, k), paths["city_top_users"])
+    reports = {
+        "daily_flow": flows.daily_flow(everything),
+        "city_balance": cities.city_balance(on_day, profiles, balance_day),
+        "city_top_users": cities.city_top_users(in_period, profiles, start, end, k),
+    }
+    # The three reports are independent jobs; submitted from threads they run at the
+    # same time, so a report that cannot fill the cluster on its own does not leave the
+    # rest of it idle.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        written = [pool.submit(write_csv, df, paths[name]) for name, df in reports.items()]
+        for job in written:
+            job.result()
 
     schemas = {
         "daily_flow": DAILY_FLOW_SCHEMA,
