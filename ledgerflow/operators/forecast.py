@@ -13,6 +13,7 @@ one per calendar day, solved with NumPy; Spark distributes the groups.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -42,10 +43,14 @@ TERMS = ["intercept"] + FEATURES
 
 
 def fit_models(training: DataFrame, max_iter: int = 100) -> dict[str, LinearRegressionModel]:
-    """Fit one ordinary least-squares model per target on the stored training rows."""
+    """Fit one ordinary least-squares model per target on the stored training rows.
+
+    The two fits are independent Spark jobs over the same table; they are submitted
+    from two threads so they run at the same time.
+    """
     vectors = training.withColumn("feature_vector", array_to_vector("features"))
-    models = {}
-    for target in TARGETS:
+
+    def fit(target: str) -> LinearRegressionModel:
         estimator = LinearRegression(
             featuresCol="feature_vector",
             labelCol=f"{target}_label",
@@ -55,8 +60,11 @@ def fit_models(training: DataFrame, max_iter: int = 100) -> dict[str, LinearRegr
             elasticNetParam=0.0,
             fitIntercept=True,
         )
-        models[target] = estimator.fit(vectors)
-    return models
+        return estimator.fit(vectors)
+
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        fitted = {target: pool.submit(fit, target) for target in TARGETS}
+        return {target: job.result() for target, job in fitted.items()}
 
 
 def model_coefficients(spark, models: dict[str, LinearRegressionModel]) -> DataFrame:
