@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numeric import flow
 from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
 from ledgerflow.operators.oracle import VALID_LEDGER
+from ledgerflow.session import checkpoint_root
 
 
 def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_flow") -> DataFrame:
@@ -24,7 +25,13 @@ def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_
     3. a value's rank is 1 plus the number of rows with a larger value in its group;
     4. the ranked values (at most ``k`` per group) are joined back to the rows through a
        size-checked broadcast, so the rows are not shuffled for it.
+
+    ``frame`` is read twice, by the size check and by the join, so it is checkpointed
+    first into the session's checkpoint folder: the work behind it (the ledger scan and
+    aggregation) runs once.
     """
+    checkpoint_root(frame.sparkSession)
+    frame = frame.checkpoint()
     order = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
     per_value = frame.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
     top_values = per_value.withColumn("_dense", F.dense_rank().over(order)).where(

@@ -33,7 +33,8 @@ def test_no_cross_join_or_row_udf(spark, sf001, name):
         ("active_days", {"user_id", "report_date"}),
         ("active_user_count", {"user_id", "report_date"}),
         ("month_activity", {"user_id", "report_date"}),
-        ("city_top_users", {"user_id", "report_date", "total_purchase_amt", "total_redeem_amt"}),
+        # city_top_users reads a checkpoint of the same per-account flows; its scan is this one.
+        ("city_flow_share", {"user_id", "report_date", "total_purchase_amt", "total_redeem_amt"}),
         ("city_top_users_sql", {"user_id", "report_date", "total_purchase_amt", "total_redeem_amt"}),
         ("city_balance", {"user_id", "report_date", "tbalance"}),
     ],
