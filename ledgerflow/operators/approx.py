@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.dates import month_text
 from ledgerflow.functions.numeric import flow
 from ledgerflow.operators.cities import day_balances_by_city
+from ledgerflow.session import checkpoint_root
 
 
 def approx_monthly_active_users(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -55,9 +56,12 @@ def approx_city_balance_quantiles(
 
 
 # A null account is a group of its own; it travels as ``no_account`` with id 0, since
-# Arrow would turn a nullable id column into floats in pandas.
+# Arrow would turn a nullable id column into floats in pandas.  Each partition also sends
+# its total weight as one row marked ``is_total``, so the error bound needs no second
+# pass over the ledger.
 SUMMARY_SCHEMA = T.StructType(
     [
+        T.StructField("is_total", T.BooleanType()),
         T.StructField("no_account", T.BooleanType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("weight", T.DoubleType()),
@@ -77,10 +81,12 @@ def _misra_gries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         empty = pd.MultiIndex.from_arrays([[], []], names=SUMMARY_KEY)
         summary = pd.Series(index=empty, dtype=float)
+        total = 0.0
         for batch in batches:
             batch = batch.dropna(subset=["weight"])
             if batch.empty:
                 continue
+            total += float(batch["weight"].sum())
             exact = batch.groupby(SUMMARY_KEY)["weight"].sum()
             summary = summary.add(exact, fill_value=0.0)
             if len(summary) > capacity:
@@ -88,9 +94,10 @@ def _misra_gries(capacity: int):
                 summary = summary[summary > cut] - cut
         yield pd.DataFrame(
             {
-                "no_account": summary.index.get_level_values(0).astype(bool),
-                "user_id": summary.index.get_level_values(1).astype("int64"),
-                "weight": summary.values,
+                "is_total": [False] * len(summary) + [True],
+                "no_account": list(summary.index.get_level_values(0).astype(bool)) + [False],
+                "user_id": list(summary.index.get_level_values(1).astype("int64")) + [0],
+                "weight": list(summary.values) + [total],
             }
         )
 
@@ -106,8 +113,10 @@ def approx_top_flow_users(
     of ``capacity`` counters; the summaries are merged by summing counters per account
     and subtracting the merged ``capacity + 1``-th largest (mergeable summaries).  A
     counter underestimates an account's flow by at most ``total / (capacity + 1)`` per
-    summary merged, and every account above that bound is present.  Returns
-    ``user_id, estimated_flow, max_error, rank``, the top ``k`` estimates.
+    summary merged, and every account above that bound is present.  The merged summary
+    (with the total weight) is checkpointed once, so the cut, the bound and the top ``k``
+    read it instead of rescanning the ledger.  Returns ``user_id, estimated_flow,
+    max_error, rank``, the top ``k`` estimates.
     """
     weights = ledger.select(
         F.col("user_id").isNull().alias("no_account"),
@@ -115,7 +124,10 @@ def approx_top_flow_users(
         flow().cast("double").alias("weight"),
     )
     partials = weights.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    merged = partials.groupBy(*SUMMARY_KEY).agg(F.sum("weight").alias("weight"))
+    checkpoint_root(ledger.sparkSession)
+    summary = partials.groupBy("is_total", *SUMMARY_KEY).agg(F.sum("weight").alias("weight"))
+    summary = summary.checkpoint()
+    merged = summary.where(~F.col("is_total"))
     cut_row = (
         merged.orderBy(F.desc("weight"))
         .limit(capacity + 1)
@@ -124,7 +136,12 @@ def approx_top_flow_users(
         )
     )
     cut = cut_row.select("cut").scalar()
-    total = weights.agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("t")).select("t").scalar()
+    total = (
+        summary.where(F.col("is_total"))
+        .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("t"))
+        .select("t")
+        .scalar()
+    )
     kept = merged.select(
         F.when(~F.col("no_account"), F.col("user_id")).alias("user_id"),
         (F.col("weight") - cut).alias("estimated_flow"),
