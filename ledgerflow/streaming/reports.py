@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.sources.tables import profiles_by_city
 from ledgerflow.streaming.ingest import start_query
@@ -321,8 +322,12 @@ def start_city_daily_flow(
     Each batch first sums its rows per account-day, then joins the profile table (read
     afresh every batch, so profile changes apply to later arrivals) and writes one row per
     (report_date, city_id, user_id).  Accounts without a profile drop out; an account with
-    k profile rows counts k times.  The join strategy is left to Spark: the profile side
-    is broadcast only when its measured size is under the session's threshold.
+    k profile rows counts k times.
+
+    A micro-batch's account-days are usually far fewer than the profiles, so the batch's
+    sums are cached and, once their count is checked, broadcast: the profile table is then
+    only scanned, never shuffled, on every batch.  A batch too large to broadcast (a first
+    batch catching up on a backlog) joins by shuffling both sides.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -330,13 +335,18 @@ def start_city_daily_flow(
             ingest(batch)
             .groupBy("report_date", "user_id")
             .agg(F.sum("total_purchase_amt").alias("p"), F.sum("total_redeem_amt").alias("r"))
+            .persist()
         )
-        partials = (
-            per_user.join(profiles_by_city(profiles), "user_id")
-            .groupBy("report_date", "city_id", "user_id")
-            .agg(F.sum("p").alias("p"), F.sum("r").alias("r"))
-        )
-        write_batch(partials.select(*CITY_PARTIAL_SCHEMA.fieldNames()), table, batch_id)
+        try:
+            partials = (
+                profiles_by_city(profiles)
+                .join(broadcast_if_small(per_user), "user_id")
+                .groupBy("report_date", "city_id", "user_id")
+                .agg(F.sum("p").alias("p"), F.sum("r").alias("r"))
+            )
+            write_batch(partials.select(*CITY_PARTIAL_SCHEMA.fieldNames()), table, batch_id)
+        finally:
+            per_user.unpersist()
 
     writer = raw_stream.writeStream.foreachBatch(write)
     return start_query(writer, checkpoint, available_now, interval)
