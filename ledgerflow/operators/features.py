@@ -21,6 +21,7 @@ from ledgerflow.operators.market import (
     trailing_market_rows,
     trailing_means,
 )
+from ledgerflow.sources.ledger import aggregate_by_day
 
 LAGS = 7
 PURCHASE_LAGS = [f"purchase_lag_{i}" for i in range(1, LAGS + 1)]
@@ -39,11 +40,25 @@ TARGETS = {"purchase": "total_purchase", "redeem": "total_redeem"}
 def daily_summary(ledger: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Per report day: exact totals, mean end-of-day balance and weekday (1 = Sunday)."""
     keys = (groups or []) + ["report_date"]
-    return ledger.groupBy(*keys).agg(
+    return ledger.groupBy(*keys).agg(*_summary_aggs()).withColumn(
+        "day_of_week", F.dayofweek("report_date")
+    )
+
+
+def daily_summary_from_raw(raw: DataFrame, cutoff: _dt.date | None = None) -> DataFrame:
+    """:func:`daily_summary` of raw ledger rows up to ``cutoff``, each date text parsed once."""
+    summary = aggregate_by_day(raw, _summary_aggs())
+    if cutoff is not None:
+        summary = summary.where(F.col("report_date") <= F.lit(cutoff))
+    return summary.withColumn("day_of_week", F.dayofweek("report_date"))
+
+
+def _summary_aggs() -> list[Column]:
+    return [
         F.sum("total_purchase_amt").alias("total_purchase"),
         F.sum("total_redeem_amt").alias("total_redeem"),
         F.avg("tbalance").alias("avg_balance"),
-    ).withColumn("day_of_week", F.dayofweek("report_date"))
+    ]
 
 
 def _lag_columns(keys: list[str], lags: int = LAGS) -> list[Column]:
@@ -80,6 +95,16 @@ def daily_features(
     return features_from_summary(daily_summary(ledger), yields, rates)
 
 
+def daily_features_from_raw(
+    raw: DataFrame,
+    yields: DataFrame,
+    rates: DataFrame,
+    cutoff: _dt.date | None = None,
+) -> DataFrame:
+    """:func:`daily_features` of raw ledger rows, each date text parsed once."""
+    return features_from_summary(daily_summary_from_raw(raw, cutoff), yields, rates)
+
+
 def features_from_summary(
     summary: DataFrame,
     yields: DataFrame,

@@ -1,4 +1,4 @@
-"""Daily and monthly cash-flow reports over the typed ledger.
+"""Daily and monthly cash-flow reports over the typed ledger (or raw rows, for the daily flow).
 
 All of them are one aggregation keyed by day or month.  Spark combines each task's rows
 before the shuffle, so a hot account (the settlement account holds a tenth of the rows)
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_text
 from ledgerflow.operators.oracle import VALID_LEDGER
+from ledgerflow.sources.ledger import aggregate_by_day
 
 
 def daily_flow(ledger: DataFrame) -> DataFrame:
@@ -21,14 +22,19 @@ def daily_flow(ledger: DataFrame) -> DataFrame:
     Sums are exact 64-bit integers skipping nulls; a day whose amounts are all null gets
     a null total.
     """
-    return (
-        ledger.groupBy("report_date")
-        .agg(
-            F.sum("total_purchase_amt").alias("total_purchase_amt"),
-            F.sum("total_redeem_amt").alias("total_redeem_amt"),
-        )
-        .orderBy("report_date")
-    )
+    return ledger.groupBy("report_date").agg(*_day_totals()).orderBy("report_date")
+
+
+def daily_flow_from_raw(raw: DataFrame) -> DataFrame:
+    """:func:`daily_flow` of raw ledger rows, each distinct date text parsed once."""
+    return aggregate_by_day(raw, _day_totals()).orderBy("report_date")
+
+
+def _day_totals() -> list:
+    return [
+        F.sum("total_purchase_amt").alias("total_purchase_amt"),
+        F.sum("total_redeem_amt").alias("total_redeem_amt"),
+    ]
 
 
 DAILY_FLOW_SQL = (

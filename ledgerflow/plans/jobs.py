@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import activity, cities, flows, forecast as fc
-from ledgerflow.operators.features import daily_features
+from ledgerflow.operators.features import daily_features_from_raw
 from ledgerflow.sources.csv_io import read_csv, write_csv
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.sources.tables import read_raw_ledger, read_table, typed_rates, typed_yields
@@ -62,7 +62,6 @@ def balance_report_job(
     """
     start, end = period
     profiles = read_table(spark, tables, "user_profile")
-    everything = ingest(read_raw_ledger(spark, tables))
     on_day = ingest(read_raw_ledger(spark, tables, balance_day, balance_day))
     in_period = ingest(read_raw_ledger(spark, tables, start, end))
 
@@ -72,7 +71,7 @@ def balance_report_job(
         "city_top_users": f"{out_dir}/city_top_users",
     }
     reports = {
-        "daily_flow": flows.daily_flow(everything),
+        "daily_flow": flows.daily_flow_from_raw(read_raw_ledger(spark, tables)),
         "city_balance": cities.city_balance(on_day, profiles, balance_day),
         "city_top_users": cities.city_top_users(in_period, profiles, start, end, k),
     }
@@ -121,10 +120,10 @@ def forecast_job(
     The daily feature table is checkpointed once; both fits and the horizon read it.
     Returns the forecast as written: ``yyyyMMdd`` text and amounts rounded half to even.
     """
-    ledger = ingest(read_raw_ledger(spark, tables, end=cutoff))
+    raw = read_raw_ledger(spark, tables, end=cutoff)
     yields = typed_yields(read_table(spark, tables, "fund_yield"))
     rates = typed_rates(read_table(spark, tables, "bank_rate"))
-    features = daily_features(ledger, yields, rates, cutoff).checkpoint()
+    features = daily_features_from_raw(raw, yields, rates, cutoff).checkpoint()
     predictions = fc.forecast(features, yields, rates, cutoff, days, rate_days)
     result = fc.rounded_forecast(predictions).checkpoint()
     write_csv(result.coalesce(1), f"{out_dir}/forecast")

@@ -61,7 +61,8 @@ def _market(spark, root):
 def _features(spark, root, cutoff=CUTOFF) -> DataFrame:
     yields, rates = _market(spark, root)
     checkpoint_root(spark)
-    return feat.daily_features(_ledger(spark, root, end=cutoff), yields, rates, cutoff).checkpoint()
+    raw = read_raw_ledger(spark, root, end=cutoff)
+    return feat.daily_features_from_raw(raw, yields, rates, cutoff).checkpoint()
 
 
 def _models(spark, root, cutoff=CUTOFF):
@@ -143,7 +144,7 @@ def market_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_flow(spark: SparkSession, root: str) -> DataFrame:
     """Total purchases and redemptions per report day."""
-    return flows.daily_flow(_ledger(spark, root))
+    return flows.daily_flow_from_raw(read_raw_ledger(spark, root))
 
 
 def daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -376,18 +377,19 @@ def flow_yield_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per report day: totals, mean balance and weekday."""
-    return feat.daily_summary(_ledger(spark, root))
+    return feat.daily_summary_from_raw(read_raw_ledger(spark, root))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """The totals of the seven preceding report days, before filling."""
-    return feat.lag_features(feat.daily_summary(_ledger(spark, root)))
+    return feat.lag_features(feat.daily_summary_from_raw(read_raw_ledger(spark, root)))
 
 
 def daily_features(spark: SparkSession, root: str) -> DataFrame:
     """The 21-feature daily table up to the forecast cutoff, zero-filled."""
     yields, rates = _market(spark, root)
-    return feat.daily_features(_ledger(spark, root, end=CUTOFF), yields, rates, CUTOFF)
+    raw = read_raw_ledger(spark, root, end=CUTOFF)
+    return feat.daily_features_from_raw(raw, yields, rates, CUTOFF)
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +464,7 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast MAPE at every month-end cutoff from February to August 2014."""
     yields, rates = _market(spark, root)
     checkpoint_root(spark)
-    features = feat.daily_features(_ledger(spark, root), yields, rates).checkpoint()
+    features = feat.daily_features_from_raw(read_raw_ledger(spark, root), yields, rates).checkpoint()
     return fc.rolling_backtest(
         features, daily_flow(spark, root), yields, rates, BACKTEST_CUTOFFS, HORIZON_DAYS, RATE_DAYS
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_day
@@ -24,6 +26,20 @@ def ingest(raw: DataFrame) -> DataFrame:
     return typed.where(F.col("report_date").isNotNull())
 
 
+def aggregate_by_day(raw: DataFrame, aggs: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """``aggs`` over raw ledger rows per ``keys`` and valid report date, the date parsed.
+
+    The same groups as aggregating the :func:`ingest` ledger: the strict parse maps each
+    valid date text to one date and no two texts to the same date, and rejects every
+    other text.  Grouping on the text first means the parse (a pattern test, a parse and
+    a format) runs once per distinct text after the aggregation instead of on every row.
+    """
+    grouped = raw.groupBy(*keys, "report_date").agg(*aggs)
+    return grouped.withColumn("report_date", parse_day("report_date")).where(
+        F.col("report_date").isNotNull()
+    )
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows whose report date is missing (``missing_date``) or invalid (``bad_date``)."""
     reason = F.when(F.col("report_date").isNull(), F.lit("missing_date")).otherwise(
