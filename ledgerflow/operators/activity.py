@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_text
 from ledgerflow.operators.oracle import VALID_LEDGER
+from ledgerflow.sources.ledger import aggregate_by_day
 from ledgerflow.sources.tables import profiles_by_city
 
 
@@ -144,10 +145,16 @@ FROM u GROUP BY month
 
 def daily_active_users(ledger: DataFrame) -> DataFrame:
     """Distinct accounts and rows per report day."""
-    return ledger.groupBy("report_date").agg(
-        F.count_distinct("user_id").alias("user_count"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
+    return ledger.groupBy("report_date").agg(*_daily_activity_aggs())
+
+
+def daily_active_users_from_raw(raw: DataFrame) -> DataFrame:
+    """:func:`daily_active_users` of raw ledger rows, each date text parsed once."""
+    return aggregate_by_day(raw, _daily_activity_aggs())
+
+
+def _daily_activity_aggs() -> list:
+    return [F.count_distinct("user_id").alias("user_count"), F.count(F.lit(1)).alias("row_count")]
 
 
 DAILY_ACTIVE_USERS_SQL = (

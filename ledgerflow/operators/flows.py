@@ -124,6 +124,15 @@ def daily_flow_breakdown(ledger: DataFrame) -> DataFrame:
     ``mismatch_rows`` counts rows whose six amounts are all present but whose totals do not
     equal the sum of their parts.
     """
+    return ledger.groupBy("report_date").agg(*_breakdown_aggs())
+
+
+def daily_flow_breakdown_from_raw(raw: DataFrame) -> DataFrame:
+    """:func:`daily_flow_breakdown` of raw ledger rows, each date text parsed once."""
+    return aggregate_by_day(raw, _breakdown_aggs())
+
+
+def _breakdown_aggs() -> list:
     parts = [
         "total_purchase_amt",
         "direct_purchase_amt",
@@ -139,13 +148,13 @@ def daily_flow_breakdown(ledger: DataFrame) -> DataFrame:
         (F.col("total_purchase_amt") != F.col("direct_purchase_amt") + F.col("share_amt"))
         | (F.col("total_redeem_amt") != F.col("consume_amt") + F.col("transfer_amt"))
     )
-    return ledger.groupBy("report_date").agg(
+    return [
         F.sum("direct_purchase_amt").alias("direct_purchase"),
         F.sum("share_amt").alias("share"),
         F.sum("consume_amt").alias("consume"),
         F.sum("transfer_amt").alias("transfer"),
         F.count(F.when(mismatch, 1)).alias("mismatch_rows"),
-    )
+    ]
 
 
 DAILY_FLOW_BREAKDOWN_SQL = (

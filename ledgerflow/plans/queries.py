@@ -159,7 +159,7 @@ def rolling_weekly_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_flow_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Daily inflow and outflow by channel, with rows whose parts do not add up."""
-    return flows.daily_flow_breakdown(_ledger(spark, root))
+    return flows.daily_flow_breakdown_from_raw(read_raw_ledger(spark, root))
 
 
 def monthly_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct accounts and rows per report day."""
-    return activity.daily_active_users(_ledger(spark, root))
+    return activity.daily_active_users_from_raw(read_raw_ledger(spark, root))
 
 
 def new_users_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from ledgerflow.operators import features, flows
+from ledgerflow.operators import activity, features, flows
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.sources.tables import AMOUNT_COLUMNS, RAW_LEDGER_SCHEMA, read_raw_ledger
 
@@ -54,3 +54,17 @@ def test_daily_summary_from_raw(spark, data_dir, cutoff):
         expected = rows_of_spark(features.daily_summary(typed))
         got = rows_of_spark(features.daily_summary_from_raw(raw, day))
         assert multiset_diff(got, expected) == ([], [])
+
+
+def test_daily_flow_breakdown_from_raw(spark, data_dir):
+    for raw in _raw_frames(spark, data_dir):
+        expected = rows_of_spark(flows.daily_flow_breakdown(ingest(raw)))
+        got = rows_of_spark(flows.daily_flow_breakdown_from_raw(raw))
+        assert multiset_diff(got, expected) == ([], [])
+
+
+def test_daily_active_users_from_raw(spark, data_dir):
+    for raw in _raw_frames(spark, data_dir):
+        expected = rows_of_spark(activity.daily_active_users(ingest(raw)))
+        got = rows_of_spark(activity.daily_active_users_from_raw(raw))
+        assert multiset_diff(got, expected) == ([], [])
