@@ -23,9 +23,9 @@ STEP, SPAN = 4, 4  # a chunk is SPAN steps of STEP bytes
 DIM, FILTERS = 4, 24
 # Bytes scored at once; longer texts are read in parts that overlap by a chunk.
 PART = 1 << 17
-SAMPLE_DOCUMENTS = 6000
+SAMPLE_DOCUMENTS = 12_000
 SAMPLE_BYTES = 20_000
-EPOCHS, BATCH, RATE = 12, 32, 0.01
+UPDATES, BATCH, RATE = 2200, 32, 0.01
 
 
 @dataclass
@@ -128,8 +128,9 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 3) -> ByteNetwork:
         return net
     first = [np.zeros_like(p) for p in net.parameters()]
     second = [np.zeros_like(p) for p in net.parameters()]
-    total, done = EPOCHS * -(-len(texts) // BATCH), 0
-    for _ in range(EPOCHS):
+    epochs = -(-UPDATES * BATCH // len(texts))
+    total, done = epochs * -(-len(texts) // BATCH), 0
+    for _ in range(epochs):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             picked, done = order[at : at + BATCH], done + 1
