@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with a transducer lexicon of frequent words.
 
-The corpus' most frequent words are encoded once and compiled into a minimal acyclic
-transducer: an automaton whose words share their prefixes and suffixes, and whose arcs add up
-to the word's number, by which its ids are found.  Together with the merge table it is one
-file of plain arrays, which Spark ships to every executor and all its tasks memory-map.
-Words that are not in the lexicon are merged exactly, many at a time.
+A word is what stands between two spaces, with the space before it.  The corpus' most
+frequent words are encoded once and compiled into a minimal acyclic transducer: an automaton
+whose words share their prefixes and suffixes, and whose arcs add up to the word's number, by
+which its ids are found.  Together with the merge table it is one file of plain arrays, which
+Spark ships to every executor and all its tasks memory-map.  Words that are not in the
+lexicon are merged exactly, many at a time.
 
 Token ids are stored as little-endian unsigned 32-bit integers in a binary column.
 """
@@ -15,28 +16,26 @@ import json
 import os
 import pickle
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import append_columns, column, pieces, read_table
+from ledgerflow.llm.common import append_columns, column, read_table, stored
 from ledgerflow.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# How byte-level BPE cuts a text into words before merging.
-WORDS = regex.compile(
+# How byte-level BPE cuts a text before merging.
+PARTS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LEXICON_WORDS = 100_000
-COUNTED_WORDS = 300_000  # words a task counts or remembers before it starts afresh
-LONG_WORD = 64
+KNOWN_WORDS = 300_000  # words a task remembers before it starts afresh
+LONG_PART = 64
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -95,10 +94,10 @@ def pair_ranks(arrays: dict[str, np.ndarray], left: np.ndarray, right: np.ndarra
     return np.where(arrays["pairs"][at] == pairs, arrays["ranks"][at], NO_RANK)
 
 
-def merge_words(arrays: dict[str, np.ndarray], words: list[bytes]) -> list[bytes]:
-    """Exact BPE ids of each non-empty word, as packed 32-bit integers.
+def merge_parts(arrays: dict[str, np.ndarray], words: list[bytes]) -> list[bytes]:
+    """Exact BPE ids of each non-empty part of a text, as packed 32-bit integers.
 
-    In each round every word merges all places of its first mergeable pair.
+    In each round every part merges all places of its first mergeable pair.
     """
     ids = arrays["letters"][np.frombuffer(b"".join(words), np.uint8)]
     word = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -120,7 +119,7 @@ def merge_words(arrays: dict[str, np.ndarray], words: list[bytes]) -> list[bytes
         keep[at + 1] = False
         moved = np.cumsum(keep)[at] - 1
         ids, word, ranks = ids[keep], word[keep], ranks[keep]
-        changed = np.unique(np.concatenate((moved, moved[moved > 0] - 1)))
+        changed = np.concatenate((moved, moved[moved > 0] - 1))
         joins = changed + 1 < len(ids)
         joins[joins] = word[changed[joins]] == word[changed[joins] + 1]
         ranks[changed] = NO_RANK
@@ -129,9 +128,9 @@ def merge_words(arrays: dict[str, np.ndarray], words: list[bytes]) -> list[bytes
     return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
-def compile_lexicon(arrays: dict[str, np.ndarray], words: Iterable[bytes]) -> dict[str, np.ndarray]:
+def compile_lexicon(encoded: dict[bytes, bytes]) -> dict[str, np.ndarray]:
     """Minimal acyclic transducer from words to their numbers, and the ids of each number."""
-    words = sorted(set(words) - {b""})
+    words = sorted(encoded)
     states: dict[tuple, int] = {}
     path: list[tuple[list[bool], list[tuple[int, int]]]] = [([False], [])]
     before = b""
@@ -158,15 +157,14 @@ def compile_lexicon(arrays: dict[str, np.ndarray], words: Iterable[bytes]) -> di
             arcs.append((state << 8 | byte, target, passed))
             passed += below[target]
         below.append(passed)
-    encoded = merge_words(arrays, words) if words else []
     table = np.array(arcs, np.int64).reshape(-1, 3)
     return {
         "arcs": np.ascontiguousarray(table[:, 0]),
         "targets": np.ascontiguousarray(table[:, 1]),
         "passed": np.ascontiguousarray(table[:, 2]),
         "final": np.array([final for final, *_ in states], bool),
-        "ids": np.frombuffer(b"".join(encoded), np.uint8),
-        "id_ends": np.cumsum([0, *map(len, encoded)]),
+        "ids": np.frombuffer(b"".join(encoded[w] for w in words), np.uint8),
+        "id_ends": np.cumsum([0, *(len(encoded[w]) for w in words)]),
     }
 
 
@@ -234,67 +232,91 @@ class Encoder:
         special = pickle.loads(arrays["special"].tobytes())
         self.special = {token: int(i).to_bytes(4, "little") for token, i in special.items()}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.known = dict(self.special)
-
-    def split(self, text: str) -> list[str]:
-        """Words of the text; a special token in the text is a word of its own."""
-        words, at = [], 0
-        for token in self.cut.finditer(text):
-            words += WORDS.findall(text[at : token.start()])
-            words.append(token.group())
-            at = token.end()
-        return words + WORDS.findall(text[at:] if at else text)
+        self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Packed ids of each text; a null text has none."""
-        split = [self.split(t.decode("utf-8", "replace")) if t else [] for t in texts]
-        if len(self.known) > COUNTED_WORDS:
-            self.known = dict(self.special)
-        self.learn(list({w for words in split for w in words if w not in self.known}))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        decoded = [t.decode("utf-8", "replace") if t else "" for t in texts]
+        split = [t.split(" ") for t in decoded]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        self.learn(list(set().union(*split) - self.known.keys()))
+        starts = self.merge({words[0] for words in split})
+        found = self.known.__getitem__
+        ids = []
+        for text, (start, *words) in zip(decoded, split, strict=True):
+            try:
+                if start[-1:].isspace():
+                    raise TypeError
+                ids.append(starts[start] + b"".join(map(found, words)))
+            except TypeError:  # a word that depends on its neighbours
+                ids.append(self.merge([text])[text])
+        return ids
 
     def learn(self, words: list[str]) -> None:
-        raw = [w.encode() for w in words]
-        numbers = look_up(self.arrays, raw)
+        """Remember the ids of words that follow a space.
+
+        White space next to that space is cut together with it, so a word that is empty or
+        has white space at an end has no ids of its own: it is remembered as None.
+        """
+        numbers = look_up(self.arrays, [b" " + w.encode() for w in words])
         ids, ends = self.arrays["ids"], self.arrays["id_ends"]
         for k in np.flatnonzero(numbers >= 0).tolist():
-            n = numbers[k]
-            self.known[words[k]] = ids[ends[n] : ends[n + 1]].tobytes()
-        unseen = np.flatnonzero(numbers < 0).tolist()
-        # Long words take many rounds, which should not hold up the others.
-        for group in [[k for k in unseen if len(raw[k]) <= LONG_WORD], *[[k] for k in unseen if len(raw[k]) > LONG_WORD]]:
+            self.known[words[k]] = ids[ends[numbers[k]] : ends[numbers[k] + 1]].tobytes()
+        unseen = [words[k] for k in np.flatnonzero(numbers < 0).tolist()]
+        alone = [w for w in unseen if w and not w[0].isspace() and not w[-1].isspace()]
+        self.known.update(dict.fromkeys(unseen))
+        merged = self.merge([" " + w for w in alone])
+        self.known.update((w, merged[" " + w]) for w in alone)
+
+    def merge(self, texts: Iterable[str]) -> dict[str, bytes]:
+        """Exact ids of whole texts."""
+        parts = {text: self.parts(text) for text in texts}
+        ids = dict(self.special)
+        new = list({part for cut in parts.values() for part in cut} - ids.keys())
+        raw = [part.encode() for part in new]
+        # Long parts take many rounds, which should not hold up the others.
+        short = [k for k, part in enumerate(raw) if len(part) <= LONG_PART]
+        for group in [short, *([k] for k, part in enumerate(raw) if len(part) > LONG_PART)]:
             if group:
-                self.known.update(zip((words[k] for k in group), merge_words(self.arrays, [raw[k] for k in group]), strict=True))
-
-
-def frequent_words(docs: DataFrame, text: str, words: int) -> list[bytes]:
-    """The most frequent words over all texts, ties by the word."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-
-        def emit() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for _, texts in pieces(batch, batch.column(0)) if batch.num_rows else ():
-                for raw in texts.to_pylist():
-                    if raw:
-                        found.update(WORDS.findall(raw.decode("utf-8", "replace")))
-                if len(found) > COUNTED_WORDS:
-                    yield emit()
-                    found.clear()
-        yield emit()
-
-    counts = docs.select(column(text).cast("binary")).mapInArrow(count, "word string, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [r["word"].encode() for r in top.collect()]
+                merged = merge_parts(self.arrays, [raw[k] for k in group])
+                ids.update(zip((new[k] for k in group), merged, strict=True))
+        return {text: b"".join(map(ids.__getitem__, cut)) for text, cut in parts.items()}
+
+    def parts(self, text: str) -> list[str]:
+        """The parts in which merges happen; a special token in the text is one of them."""
+        if text[1:].isalpha() and text[0] == " ":  # the usual word, known to be one part
+            return [text]
+        found, at = [], 0
+        for token in self.cut.finditer(text):
+            found += PARTS.findall(text[at : token.start()])
+            found.append(token.group())
+            at = token.end()
+        return found + PARTS.findall(text[at:] if at else text)
+
+
+def frequent_words(docs: DataFrame, text: str, words: int) -> list[str]:
+    """Up to ``words`` words, all those that occur more often than some number of times."""
+    every = docs.select(F.explode(F.split(column(text), " ")).alias("word"))
+    counts = stored(every.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "words")
+    # Counts fall into a few hundred bands; as many whole bands are taken as fit.
+    band = F.floor(16 * F.log2("n"))
+    least, taken = None, 0
+    for row in counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        taken += row["count"]
+        if taken > words:
+            break
+        least = row["band"]
+    return [] if least is None else [r["word"] for r in counts.filter(band >= least).select("word").collect()]
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str | None = None, text: str = "text", words: int = LEXICON_WORDS) -> str:
     """Compile the corpus' frequent words; returns the name of the shipped lexicon file."""
     arrays = load_merges(tokenizer or default_tokenizer())
-    return save_arrays(docs.sparkSession, arrays | compile_lexicon(arrays, frequent_words(docs, text, words)))
+    encoder = Encoder(arrays | compile_lexicon({}))
+    encoder.learn(frequent_words(docs, text, words))
+    encoded = {b" " + word.encode(): ids for word, ids in encoder.known.items() if ids is not None}
+    return save_arrays(docs.sparkSession, arrays | compile_lexicon(encoded))
 
 
 def encode_texts(docs: DataFrame, lexicon: str, text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.session import run_folder
 
 # Bytes of text a task works on at once; a single longer text is a piece of its own.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 TEXT = "__text"
 
