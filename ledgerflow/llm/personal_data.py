@@ -136,10 +136,10 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure(), text: str
     with_value = mentions.select("value", "doc").distinct().groupBy("value").agg(F.count("*").alias("n_e"))
     with_both = pairs.join(often, ["value", "term"]).select("value", "term", "doc").distinct()
     with_both = with_both.groupBy("value", "term").agg(F.count("*").alias("n_te"))
-    wanted = broadcast_if_small(stored(often.select("term").distinct(), "terms"))
+    # Counted before the join, so that a common term is one row by then.
     with_term = (
         texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_t"))
+        .groupBy("term").agg(F.count("*").alias("n_t"))
     )
     information = F.log2(F.lit(total) / F.col("n_e"))
     mutual = F.log2(F.lit(total) * F.col("n_te") / (F.col("n_t") * F.col("n_e")))
@@ -177,6 +177,7 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text: s
             F.when(F.count_if(removed) > 0, either(removed)).alias("__removed"),
         )
     )
+    patterns = broadcast_if_small(stored(patterns, "patterns"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
     more = [
         F.when(F.col(name).isNotNull(), _located(body, F.col(name), kind)).otherwise(none)
