@@ -19,6 +19,8 @@ import uuid
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +36,8 @@ PARTS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LEXICON_WORDS = 100_000
-KNOWN_WORDS = 300_000  # words a task remembers before it starts afresh
 LONG_PART = 64
+ENCODED_BYTES = 6 << 20  # of text at once: a word is looked up once in each piece
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -168,15 +170,17 @@ def compile_lexicon(encoded: dict[bytes, bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def look_up(arrays: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
-    """Number of each word in the lexicon, -1 for other words; all words walk in step."""
-    numbers = np.full(len(words), -1, np.int64)
-    if not len(arrays["arcs"]) or not words:
+def look_up(arrays: dict[str, np.ndarray], letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number of each word in the lexicon, -1 for other words; all words walk in step.
+
+    Word ``k`` is ``letters[ends[k] : ends[k + 1]]``.
+    """
+    begins, lengths = ends[:-1], np.diff(ends)
+    numbers = np.full(len(begins), -1, np.int64)
+    if not len(arrays["arcs"]):
         return numbers
-    lengths = np.array([len(w) for w in words])
-    letters, begins = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths
-    live, state, number = np.arange(len(words)), np.full(len(words), len(arrays["final"]) - 1), np.zeros(len(words), np.int64)
-    step = 0
+    live, number = np.arange(len(begins)), np.zeros(len(begins), np.int64)
+    state, step = np.full(len(begins), len(arrays["final"]) - 1), 0
     while len(live):
         ended = lengths[live] == step
         done = ended & arrays["final"][state]
@@ -190,6 +194,24 @@ def look_up(arrays: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
     return numbers
 
 
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of ``data`` that begin at ``starts``, one after the other."""
+    shift = starts - (np.cumsum(lengths) - lengths)
+    return data[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+
+
+def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Arrow array whose values are consecutive runs of bytes of ``data``."""
+    ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def buffers_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and ends of the values of a binary or string array."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8), ends.astype(np.int64)
+
+
 def save_arrays(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:
     """Write the arrays as one file to the shared folder and ship it to the executors.
 
@@ -232,42 +254,43 @@ class Encoder:
         special = pickle.loads(arrays["special"].tobytes())
         self.special = {token: int(i).to_bytes(4, "little") for token, i in special.items()}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.known: dict[str, bytes | None] = {}
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Packed ids of each text; a null text has none."""
-        decoded = [t.decode("utf-8", "replace") if t else "" for t in texts]
-        split = [t.split(" ") for t in decoded]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        self.learn(list(set().union(*split) - self.known.keys()))
-        starts = self.merge({words[0] for words in split})
-        found = self.known.__getitem__
-        ids = []
-        for text, (start, *words) in zip(decoded, split, strict=True):
-            try:
-                if start[-1:].isspace():
-                    raise TypeError
-                ids.append(starts[start] + b"".join(map(found, words)))
-            except TypeError:  # a word that depends on its neighbours
-                ids.append(self.merge([text])[text])
-        return ids
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space.
-
-        White space next to that space is cut together with it, so a word that is empty or
-        has white space at an end has no ids of its own: it is remembered as None.
+        self.ids = arrays["ids"].view("<u4")
+        self.starts = np.append(arrays["id_ends"][:-1] // 4, 0)
+        self.lengths = np.append(np.diff(arrays["id_ends"]) // 4, 0)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Packed ids of each text of a binary array; a null text has none.
+
+        Each distinct word is encoded once.  White space next to the space between two words
+        is cut together with it, so a text with such a place is encoded as a whole.
         """
-        numbers = look_up(self.arrays, [b" " + w.encode() for w in words])
-        ids, ends = self.arrays["ids"], self.arrays["id_ends"]
-        for k in np.flatnonzero(numbers >= 0).tolist():
-            self.known[words[k]] = ids[ends[numbers[k]] : ends[numbers[k] + 1]].tobytes()
-        unseen = [words[k] for k in np.flatnonzero(numbers < 0).tolist()]
-        alone = [w for w in unseen if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(unseen))
-        merged = self.merge([" " + w for w in alone])
-        self.known.update((w, merged[" " + w]) for w in alone)
+        split = pc.split_pattern(pc.fill_null(texts, b"").view(pa.string()), " ")
+        coded = split.flatten().dictionary_encode()
+        first, word = split.offsets.to_numpy()[:-1].astype(np.int64), coded.indices.to_numpy().astype(np.int64)
+        numbers = look_up(self.arrays, *buffers_of(coded.dictionary))
+        unseen = np.flatnonzero(numbers < 0)
+        names = [w.decode("utf-8", "replace") for w in coded.dictionary.take(pa.array(unseen)).view(pa.binary()).to_pylist()]
+        bound = np.zeros(len(numbers), bool)
+        bound[unseen] = [not w or w[0].isspace() or w[-1].isspace() for w in names]
+        begin = [coded.dictionary[k].as_py() for k in word[first].tolist()]
+        joined = bound[word]
+        joined[first] = [w[-1:].isspace() for w in begin]
+        whole = np.logical_or.reduceat(joined, first) if len(first) else np.zeros(0, bool)
+        for k in np.flatnonzero(whole).tolist():
+            begin[k] = texts[k].as_py().decode("utf-8", "replace")
+        # The ids of all words: of the lexicon, of unseen words, and of what begins a text.
+        own = [" " + w for w in names] + begin
+        merged = self.merge(own)
+        more = np.array([len(merged[w]) // 4 for w in own], np.int64)
+        pool = np.concatenate((self.ids, np.frombuffer(b"".join(map(merged.__getitem__, own)), "<u4")))
+        more_starts = len(self.ids) + np.cumsum(more) - more
+        starts, lengths = self.starts[numbers], self.lengths[numbers]
+        starts[unseen], lengths[unseen] = more_starts[: len(unseen)], more[: len(unseen)]
+        starts, lengths = starts[word], lengths[word]
+        lengths[np.repeat(whole, np.diff(np.append(first, len(word))))] = 0
+        starts[first], lengths[first] = more_starts[len(unseen) :], more[len(unseen) :]
+        sizes = np.add.reduceat(lengths, first) if len(first) else lengths
+        return binary_array(gather(pool, starts, lengths), 4 * sizes)
 
     def merge(self, texts: Iterable[str]) -> dict[str, bytes]:
         """Exact ids of whole texts."""
@@ -285,7 +308,7 @@ class Encoder:
 
     def parts(self, text: str) -> list[str]:
         """The parts in which merges happen; a special token in the text is one of them."""
-        if text[1:].isalpha() and text[0] == " ":  # the usual word, known to be one part
+        if text[:1] == " " and text[1:].isalpha():  # the usual word, known to be one part
             return [text]
         found, at = [], 0
         for token in self.cut.finditer(text):
@@ -313,17 +336,24 @@ def frequent_words(docs: DataFrame, text: str, words: int) -> list[str]:
 def build_lexicon(docs: DataFrame, tokenizer: str | None = None, text: str = "text", words: int = LEXICON_WORDS) -> str:
     """Compile the corpus' frequent words; returns the name of the shipped lexicon file."""
     arrays = load_merges(tokenizer or default_tokenizer())
-    encoder = Encoder(arrays | compile_lexicon({}))
-    encoder.learn(frequent_words(docs, text, words))
-    encoded = {b" " + word.encode(): ids for word, ids in encoder.known.items() if ids is not None}
-    return save_arrays(docs.sparkSession, arrays | compile_lexicon(encoded))
+    return save_arrays(docs.sparkSession, with_lexicon(arrays, frequent_words(docs, text, words)))
+
+
+def with_lexicon(arrays: dict[str, np.ndarray], words: list[str]) -> dict[str, np.ndarray]:
+    """The tokenizer's arrays and those of a lexicon of ``words``, each encoded after a space."""
+    plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+    merged = Encoder(arrays | compile_lexicon({})).merge([" " + w for w in plain])
+    return arrays | compile_lexicon({w.encode(): merged[" " + w] for w in plain})
 
 
 def encode_texts(docs: DataFrame, lexicon: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``; null and empty texts have no tokens."""
-    return append_columns(
-        docs, "token_ids binary", lambda: lambda texts, e=Encoder(mapped_arrays(lexicon)): [e.encode(texts)], text
-    )
+
+    def start_task():
+        encoder = Encoder(mapped_arrays(lexicon))
+        return lambda texts: [encoder.encode(texts)]
+
+    return append_columns(docs, "token_ids binary", start_task, text, arrow=True, piece_bytes=ENCODED_BYTES)
 
 
 def decode_tokens(docs: DataFrame, lexicon: str, token_ids: str = "token_ids") -> DataFrame:
@@ -331,16 +361,21 @@ def decode_tokens(docs: DataFrame, lexicon: str, token_ids: str = "token_ids") -
 
     def start_task():
         arrays = mapped_arrays(lexicon)
-        data, ends = arrays["bytes"].tobytes(), arrays["ends"].tolist()
-        tokens = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        data, starts, sizes = np.array(arrays["bytes"]), arrays["ends"][:-1], np.diff(arrays["ends"])
 
-        def decode(packed: bytes | None) -> str:
-            ids = np.frombuffer(packed or b"", "<u4").tolist()
-            return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+        def decode(packed: pa.Array) -> list[pa.Array]:
+            values, ends = buffers_of(pc.fill_null(packed, b""))
+            ids = values[ends[0] : ends[-1]].view("<u4") if len(values) else np.zeros(0, np.uint32)
+            upto = np.concatenate(([0], np.cumsum(sizes[ids])))
+            texts = binary_array(gather(data, starts[ids], sizes[ids]), np.diff(upto[(ends - ends[0]) // 4]))
+            try:
+                return [texts.cast(pa.string())]
+            except pa.ArrowInvalid:  # ids that don't come from a text
+                return [pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()])]
 
-        return lambda rows: [list(map(decode, rows))]
+        return decode
 
-    return append_columns(docs, "decoded string", start_task, token_ids)
+    return append_columns(docs, "decoded string", start_task, token_ids, arrow=True)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,12 +54,12 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets
 
 
-def pieces(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Consecutive row ranges of ``batch`` with about ``PIECE_BYTES`` of text or one row."""
+def pieces(batch: pa.RecordBatch, texts: pa.Array, size: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Consecutive row ranges of ``batch`` with up to ``size`` bytes of text, or one row."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(ends, int(ends[start]) + PIECE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(ends, int(ends[start]) + size, side="right")) - 1
         stop = min(max(stop, start + 1), len(texts))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
@@ -70,12 +70,15 @@ def append_columns(
     added: str,
     start_task: Callable[[], Callable[[list[bytes | None]], Sequence]],
     text: str = "text",
+    arrow: bool = False,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``, computed from its text column.
 
     ``start_task`` runs once per task and returns the function that maps a list of UTF-8
-    texts (None for null) to one sequence of values per added column.  A column of ``df``
-    named like an added one is replaced.
+    texts (None for null) to one sequence of values per added column.  With ``arrow`` it gets
+    the texts as a binary Arrow array instead.  A column of ``df`` named like an added one is
+    replaced.
     """
     new = StructType.fromDDL(added)
     kept = without(df, new.names)
@@ -91,9 +94,11 @@ def append_columns(
             if not batch.num_rows:
                 continue
             rest = batch.select(range(batch.num_columns - 1))
-            for rows, texts in pieces(rest, batch.column(batch.num_columns - 1)):
-                values = compute(texts.to_pylist())
-                arrays = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
+            for rows, texts in pieces(rest, batch.column(batch.num_columns - 1), piece_bytes):
+                values = compute(texts if arrow else texts.to_pylist())
+                arrays = [
+                    v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types, strict=True)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     list(rows.columns) + arrays, rows.schema.names + new.names
                 )
