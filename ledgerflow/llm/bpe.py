@@ -35,7 +35,7 @@ PARTS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-LEXICON_WORDS = 100_000
+LEXICON_WORDS = 300_000
 LONG_PART = 64
 ENCODED_BYTES = 6 << 20  # of text at once: a word is looked up once in each piece
 NO_RANK = np.iinfo(np.int32).max
