@@ -28,7 +28,7 @@ from ledgerflow.llm.common import (
 
 WORD_UNITS, CLASS_UNITS = 500, 200
 FREQUENT_WORDS = 100_000
-DIM, NOISE, BATCH = 16, 32, 4096
+DIM, NOISE, BATCH = 16, 16, 4096
 RATE = 0.05
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = 0  # the unit that ends a text and stands before its first word
@@ -66,10 +66,10 @@ def ending(word: bytes) -> bytes:
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n) over all texts, with A-Z in lower case."""
-    words = docs.select(F.explode(F.split(column(text), r"[\x20\x09-\x0D]+")).alias("word")).filter("word <> ''")
-    cased = words.groupBy("word").agg(F.count("*").alias("n"))
-    folded = F.translate("word", UPPER, LOWER).alias("word")
-    return stored(cased.groupBy(folded).agg(F.sum("n").alias("n")), "word-counts")
+    # Other white space and letter case are dealt with once per distinct run between spaces.
+    runs = docs.select(F.explode(F.split(column(text), " ")).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
+    words = F.explode(F.split(F.translate("run", UPPER, LOWER), r"[\x09-\x0D]+")).alias("word")
+    return stored(runs.select("n", words).filter("word <> ''").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
@@ -123,10 +123,12 @@ def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table[rows[order[first]]] += np.add.reduceat(values[order], first, axis=0)
 
 
-def learn(weights: np.ndarray, units: np.ndarray, frequency: np.ndarray, seed: int) -> np.ndarray:
-    """One pass of noise-contrastive estimation over a sequence of units, with AdaGrad."""
+def learn(weights: np.ndarray, seen: np.ndarray, units: np.ndarray, frequency: np.ndarray, seed: int) -> None:
+    """One pass of noise-contrastive estimation over a sequence of units, with AdaGrad.
+
+    It changes ``weights`` and ``seen``, the squared steps that slow later ones down.
+    """
     rng, target, near, far = np.random.default_rng(seed), slice(0, DIM), slice(DIM, 2 * DIM), slice(2 * DIM, 3 * DIM)
-    weights, seen = weights.copy(), np.full_like(weights, 1e-2)
     expected = np.log(NOISE * np.maximum(frequency, 1e-12)).astype(np.float32)
     steps = np.cumsum(frequency)
     for at in range(2, len(units), BATCH):
@@ -148,7 +150,6 @@ def learn(weights: np.ndarray, units: np.ndarray, frequency: np.ndarray, seed: i
         np.add.at(change[:, -1], noise, -down.sum(axis=0))
         seen += (change * len(word) / 64) ** 2
         weights += RATE * change * len(word) / 64 / np.sqrt(seen)
-    return weights
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.ndarray:
@@ -161,16 +162,18 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.nda
     few = bounded_sample(texts.filter(F.octet_length("text") <= 20_000), 1000).collect()
     sequence = [x for r in few for x in (vocabulary.read(bytes(r["text"]))[0], [END, END])]
     start = fresh(frequency)
+    start_seen = np.full_like(start, 1e-2)
     for k in range(3 if sequence else 0):
-        start = learn(start, np.concatenate(([END, END], *sequence)).astype(np.int64), frequency, k)
+        learn(start, start_seen, np.concatenate(([END, END], *sequence)).astype(np.int64), frequency, k)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tokens = start, 0
+        weights, seen, tokens = start.copy(), start_seen.copy(), 0
         for batch in batches:
             for _, part in pieces(batch, batch.column(0), PIECE_BYTES) if batch.num_rows else ():
                 read = [x for t in part.to_pylist() for x in (vocabulary.read(t)[0], [END, END])]
                 units = np.concatenate(([END, END], *read)).astype(np.int64)
-                weights, tokens = learn(weights, units, frequency, tokens), tokens + len(units)
+                learn(weights, seen, units, frequency, tokens)
+                tokens += len(units)
         if tokens:
             row = pa.array([weights.ravel().astype(float).tolist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([row, pa.array([tokens], pa.int64())], ["weights", "tokens"])
