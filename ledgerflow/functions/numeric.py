@@ -29,6 +29,9 @@ def exact_mean_half_up(total: Column | str, count: Column | str, scale: int = 2)
 
 
 def round_half_even(value: Column | str, scale: int = 2) -> Column:
-    """Round to ``scale`` decimals with halves to even (banker's rounding)."""
+    """Round to ``scale`` decimals, halves to even, as the scaled binary value says.
+
+    1.015 is stored slightly below its decimal value, so it becomes 1.01.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.bround(value, scale)
+    return F.rint(value * 10.0**scale) / 10.0**scale

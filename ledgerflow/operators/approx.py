@@ -8,6 +8,7 @@ Misra-Gries summary per partition, merged with Spark aggregations.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -105,7 +106,7 @@ def _misra_gries(capacity: int):
 
 
 def approx_top_flow_users(
-    ledger: DataFrame, k: int = 100, capacity: int = 1000
+    ledger: DataFrame, k: int = 100, capacity: int | None = None, error: float = 1e-5
 ) -> DataFrame:
     """Accounts whose total purchase-plus-redemption flow is likely among the ``k`` largest.
 
@@ -113,11 +114,14 @@ def approx_top_flow_users(
     of ``capacity`` counters; the summaries are merged by summing counters per account
     and subtracting the merged ``capacity + 1``-th largest (mergeable summaries).  A
     counter underestimates an account's flow by at most ``total / (capacity + 1)`` per
-    summary merged, and every account above that bound is present.  The merged summary
+    summary merged, and every account above that bound is present.  Unless given, the
+    capacity follows from ``error``, the largest share of the total flow by which an
+    estimate may fall short, and is never below ten counters per wanted account.  The merged summary
     (with the total weight) is checkpointed once, so the cut, the bound and the top ``k``
     read it instead of rescanning the ledger.  Returns ``user_id, estimated_flow,
     max_error, rank``, the top ``k`` estimates.
     """
+    capacity = capacity or max(math.ceil(1 / error), 10 * k)
     weights = ledger.select(
         F.col("user_id").isNull().alias("no_account"),
         F.coalesce("user_id", F.lit(0).cast("long")).alias("user_id"),

@@ -87,7 +87,9 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw ledger rows with a missing or invalid report date, with the reason."""
-    return spark.read.parquet(f"{_write_ingest(spark, root)}/quarantine")
+    path = run_folder(spark, "ledger_quarantine")
+    ledger_io.quarantine(read_raw_ledger(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ledger_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +121,10 @@ def parse_balance_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Upload lines that cannot be parsed, with the reason."""
-    return uploads.upload_quarantine(read_table(spark, root, "balance_upload"))
+    """Upload lines that cannot be parsed, with the reason, written as a table and read back."""
+    path = run_folder(spark, "upload_quarantine")
+    uploads.upload_quarantine(read_table(spark, root, "balance_upload")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def apply_balance_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -323,8 +327,10 @@ def ledger_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """The typed ledger with exact repeats removed."""
-    return quality.ledger_deduplicated(_ledger(spark, root))
+    """The typed ledger with exact repeats removed, written as a table and read back."""
+    path = run_folder(spark, "ledger_deduplicated")
+    quality.ledger_deduplicated(_ledger(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ledger_restatements(spark: SparkSession, root: str) -> DataFrame:

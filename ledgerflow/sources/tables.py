@@ -115,7 +115,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Parquet is read with the schema, so only the named columns are scanned.  CSV is read
     as text by header name, with no inference pass, and each column is converted with
     ``try_cast``: a value that does not fit its type becomes null instead of failing the
-    job, column order does not matter and extra columns are ignored.
+    job, column order does not matter, extra columns are ignored, and a column that the
+    files lack is null throughout, as it is with Parquet.
     """
     schema = SCHEMAS[name]
     fmt = table_format(spark)
@@ -128,7 +129,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
     ).csv(path)
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    there = {name.lower() for name in text.columns}
+    return text.select(
+        *[
+            (F.col(f.name) if f.name.lower() in there else F.lit(None)).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_raw_ledger(

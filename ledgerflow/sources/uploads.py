@@ -32,15 +32,16 @@ SOURCE_COLUMNS = {
     "transfer_amt": "transfer_amt",
 }
 INTEGER_COLUMNS = [c for c in SOURCE_COLUMNS if c != "report_date"]
-INTEGER_PATTERN = "^-?[0-9]+$"
+# \z is the very end; $ would also match before a last line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(value: Column) -> Column:
-    return F.regexp_replace(value, '^"(.*)"$', "$1")
+    return F.regexp_replace(value, r'^"(.*)"\z', "$1")
 
 
 def split_lines(uploads: DataFrame) -> DataFrame:

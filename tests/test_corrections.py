@@ -164,3 +164,14 @@ def test_store_correction_days_matches_corrected_ledger(spark, data_dir):
     corrected = q.apply_balance_corrections(spark, root)
     want = Counter(map(tuple, store.partition_stats(corrected).collect()))
     assert got == want
+
+
+def test_carriage_returns_inside_values_are_bad_numbers(spark):
+    """One trailing carriage return is dropped, no other; the lines are made up for the test."""
+    from ledgerflow.sources.tables import UPLOAD_SCHEMA
+    from ledgerflow.sources.uploads import SOURCE_COLUMNS, upload_quarantine
+
+    good = "1,20140801,1,1,0,0,0,0,0,0"
+    lines = [",".join(SOURCE_COLUMNS), good + "\r", good + "\r\r", good.replace("1,", "1\r,", 1)]
+    uploads = spark.createDataFrame([("f", None, k, line) for k, line in enumerate(lines, 1)], UPLOAD_SCHEMA)
+    assert {r.line_no: r.reason for r in upload_quarantine(uploads).collect()} == {3: "bad_number", 4: "bad_number"}

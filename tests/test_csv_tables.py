@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ledgerflow.sources.tables import read_table
+
 from collections import Counter
 
 import pytest
@@ -46,3 +48,15 @@ def test_unknown_table_format_is_refused(spark, data_dir):
             q.daily_flow(spark, f"{data_dir}/sf0.01")
     finally:
         spark.conf.unset(TABLE_FORMAT_CONF)
+
+
+def test_missing_csv_columns_are_null(spark, tmp_path):
+    """Files that hold only the columns a report needs; the rows are made up for the test."""
+    (tmp_path / "user_balance.csv").write_text("report_date,tBalance,user_id\n20140801,5,1\n")
+    spark.conf.set("ledgerflow.tableFormat", "csv")
+    try:
+        row = read_table(spark, str(tmp_path), "user_balance").first()
+    finally:
+        spark.conf.unset("ledgerflow.tableFormat")
+    assert (row.user_id, row.report_date, row.tbalance) == (1, "20140801", 5)
+    assert row.ybalance is None and row.load_ts is None
