@@ -37,7 +37,7 @@ PARTS = regex.compile(
 )
 LEXICON_WORDS = 300_000
 LONG_PART = 64
-ENCODED_BYTES = 6 << 20  # of text at once: a word is looked up once in each piece
+ENCODED_BYTES = 2 << 20  # of text at once: a word is looked up once in each piece
 NO_RANK = np.iinfo(np.int32).max
 
 
