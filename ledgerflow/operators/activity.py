@@ -284,3 +284,44 @@ SELECT user_id, MAX(report_date) AS as_of_date,
 FROM valid WHERE report_date <= DATE '2014-06-30' GROUP BY user_id
 """
 )
+
+
+def daily_fund_balance(ledger: DataFrame) -> DataFrame:
+    """Money held on every report day, and the accounts that hold it.
+
+    An account without a row on a day keeps its last known balance.  Each account-day
+    gives the change from the balance before it, so accounts need not be repeated for
+    every day; the changes are summed per day and then run up over the days.
+    """
+    known = F.when(F.col("tbalance").isNotNull(), F.struct("load_ts", "tbalance"))
+    days = ledger.groupBy("user_id", "report_date").agg(F.max(known)["tbalance"].alias("balance"))
+    earlier = Window.partitionBy("user_id").orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
+    changes = days.withColumn("before", F.last("balance", ignorenulls=True).over(earlier))
+    per_day = changes.groupBy("report_date").agg(
+        F.sum(F.col("balance") - F.coalesce("before", F.lit(0))).alias("change"),
+        F.count_if(F.col("balance").isNotNull() & F.col("before").isNull()).alias("opened"),
+    )
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(
+        "report_date",
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("total_balance"),
+        F.sum("opened").over(so_far).alias("account_count"),
+    )
+
+
+DAILY_FUND_BALANCE_SQL = (
+    VALID_LEDGER
+    + """
+, b AS (
+    SELECT user_id, report_date, tbalance FROM valid WHERE tbalance IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id, report_date
+                               ORDER BY load_ts DESC NULLS LAST, tbalance DESC) = 1),
+days AS (SELECT DISTINCT report_date AS day FROM valid),
+held AS (
+    SELECT day, user_id, arg_max(tbalance, report_date) AS balance
+    FROM days JOIN b ON report_date <= day GROUP BY day, user_id)
+SELECT day AS report_date, CAST(COALESCE(SUM(balance), 0) AS BIGINT) AS total_balance,
+       COUNT(balance) AS account_count
+FROM days LEFT JOIN held USING (day) GROUP BY day
+"""
+)

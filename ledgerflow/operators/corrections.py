@@ -17,6 +17,8 @@ from ledgerflow.sources import store
 from ledgerflow.sources.tables import AMOUNT_COLUMNS, TYPED_LEDGER_SCHEMA
 
 KEY = ["user_id", "report_date"]
+_TOTALS_COLUMNS = ["report_date", "total_purchase_amt", "total_redeem_amt"]
+DAILY_TOTALS_SCHEMA = "report_date date, total_purchase_amt bigint, total_redeem_amt bigint"
 
 
 def winning_corrections(parsed: DataFrame) -> DataFrame:
@@ -73,12 +75,22 @@ def winners_as_parsed(winners: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_totals(totals: DataFrame, ledger: DataFrame, touched: DataFrame) -> DataFrame:
-    """Daily totals with only the ``touched`` days recomputed from ``ledger``.
+def write_daily_totals(ledger: DataFrame, path: str) -> None:
+    """Store the ledger's daily totals as a table with one partition per report date."""
+    daily_flow(ledger).write.partitionBy("report_date").parquet(path)
 
-    ``totals`` is day-grained; untouched days keep their stored rows.
+
+def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily totals."""
+    return spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(path).select(*_TOTALS_COLUMNS)
+
+
+def refresh_daily_totals(spark: SparkSession, path: str, store_path: str, touched: DataFrame) -> None:
+    """Recompute the stored totals of the ``touched`` days from the ledger store.
+
+    Only these days are read from the store and rewritten in the totals table.
     """
     days = broadcast_if_small(touched.select("report_date").distinct())
-    fresh = daily_flow(ledger.join(days, "report_date", "left_semi"))
-    kept = totals.join(days, "report_date", "left_anti")
-    return kept.unionByName(fresh).orderBy("report_date")
+    fresh = daily_flow(store.read_partitioned(spark, store_path).join(days, "report_date", "left_semi"))
+    writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("report_date").parquet(path)

@@ -80,16 +80,65 @@ FROM d ORDER BY report_date
 )
 
 
+def _every_day(daily: DataFrame) -> DataFrame:
+    """``daily`` with a row for every calendar day of its span, null where it has none."""
+    span = daily.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
+    return calendar.join(daily, "report_date", "left")
+
+
+def worst_net_outflows(daily: DataFrame, longest: int = 30) -> DataFrame:
+    """The largest net outflow over any run of 1 to ``longest`` calendar days, and when.
+
+    A null total and a day without data count as 0.  Runs lie wholly between the first and
+    the last report day; the earliest wins a tie.  The windows run over one row per
+    calendar day.
+    """
+    out = F.coalesce("total_redeem_amt", F.lit(0)) - F.coalesce("total_purchase_amt", F.lit(0))
+    order = Window.orderBy("report_date")
+    runs = [
+        F.struct(
+            F.lit(n).alias("window_days"),
+            F.lag("report_date", n - 1).over(order).alias("start_date"),
+            F.col("report_date").alias("end_date"),
+            F.sum(out).over(order.rowsBetween(1 - n, 0)).alias("net_outflow"),
+        )
+        for n in range(1, longest + 1)
+    ]
+    every = _every_day(daily).select(F.array(*runs).alias("runs")).select(F.inline("runs"))
+    rank = F.struct("net_outflow", -F.unix_date("start_date"))
+    best = F.max_by(F.struct("start_date", "end_date", "net_outflow"), rank).alias("best")
+    whole = every.where(F.col("start_date").isNotNull())
+    return whole.groupBy("window_days").agg(best).select("window_days", "best.*")
+
+
+WORST_NET_OUTFLOWS_SQL = (
+    VALID_LEDGER
+    + """
+, d AS (
+    SELECT report_date, COALESCE(SUM(total_redeem_amt), 0) - COALESCE(SUM(total_purchase_amt), 0) AS net
+    FROM valid GROUP BY report_date),
+span AS (SELECT MIN(report_date) AS lo, MAX(report_date) AS hi FROM d),
+runs AS (
+    SELECT n, lo + CAST(k AS INTEGER) AS first, lo + CAST(k + n - 1 AS INTEGER) AS last
+    FROM span, range(1, 31) lengths(n), range(0, 5000) starts(k) WHERE k + n - 1 <= hi - lo),
+sums AS (
+    SELECT n, first, last, COALESCE(SUM(net), 0) AS net
+    FROM runs LEFT JOIN d ON report_date BETWEEN first AND last GROUP BY n, first, last)
+SELECT CAST(n AS INTEGER) AS window_days, first AS start_date, last AS end_date, CAST(net AS BIGINT) AS net_outflow
+FROM sums QUALIFY ROW_NUMBER() OVER (PARTITION BY n ORDER BY net DESC, first) = 1
+"""
+)
+
+
 def rolling_weekly_flow(daily: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-calendar-day sums for every day from the first to the last report day.
 
     Days without data are generated so that the window counts calendar days, not rows.
     """
-    span = daily.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
-    filled = calendar.join(
-        daily.withColumn("present", F.lit(1)), "report_date", "left"
-    ).withColumn("day_no", F.unix_date("report_date"))
+    filled = _every_day(daily.withColumn("present", F.lit(1))).withColumn(
+        "day_no", F.unix_date("report_date")
+    )
     trailing = Window.orderBy("day_no").rangeBetween(-(days - 1), 0)
     return filled.select(
         "report_date",

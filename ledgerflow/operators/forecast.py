@@ -401,7 +401,6 @@ def trailing_by_cutoff(
 
 def rolling_backtest(
     features: DataFrame,
-    daily: DataFrame,
     yields: DataFrame,
     rates: DataFrame,
     cutoffs: list[_dt.date],
@@ -410,19 +409,53 @@ def rolling_backtest(
 ) -> DataFrame:
     """The whole forecast repeated at each cutoff, scored by MAPE against actual totals.
 
+    Returns ``cutoff, target, day_count, mape``; see :func:`backtest_days` for the inputs.
+    """
+    return _mape(backtest_days(features, yields, rates, cutoffs, days, rate_days), ["cutoff"])
+
+
+def backtest_days(
+    features: DataFrame,
+    yields: DataFrame,
+    rates: DataFrame,
+    cutoffs: list[_dt.date],
+    days: int = 30,
+    rate_days: int = 7,
+) -> DataFrame:
+    """Predicted and actual totals of every horizon day of every cutoff.
+
     Lags only look back, so a day's features are the same whatever the cutoff; each
     cutoff's history is the full feature table up to it.  Rows are tagged with their
     cutoffs by an array filter, all fits run as one grouped job, and all horizons are
-    scored together.  Returns ``cutoff, target, day_count, mape``.
+    scored together.  ``features`` holds all days, also those after the cutoffs, whose
+    totals are the actual ones (0 for a day without a known total).
     """
-    actual = daily.select(
+    actual = features.select(
         "report_date",
-        F.col("total_purchase_amt").alias("actual_purchase"),
-        F.col("total_redeem_amt").alias("actual_redeem"),
+        F.col("total_purchase").alias("actual_purchase"),
+        F.col("total_redeem").alias("actual_redeem"),
     )
     return _backtest(features, actual, yields, rates, cutoffs, [], days, rate_days)
 
 
+def forecast_score(scored: DataFrame) -> DataFrame:
+    """Points per cutoff of the forecasts from :func:`backtest_days`.
+
+    A day earns ``1 - |prediction - actual| / |actual|`` points for each target, at least
+    0.  A day whose actual total is null or 0 is not scored.  ``max_score`` is what a
+    perfect forecast would have earned.
+    """
+    points, counted = {}, []
+    for target in TARGETS:
+        error = _percentage_error(target)
+        earned = F.when(error.isNotNull(), F.greatest(F.lit(0.0), 1 - error))
+        points[target] = F.coalesce(F.sum(earned), F.lit(0.0)).alias(f"{target}_points")
+        counted.append(F.count(error))
+    total = scored.groupBy("cutoff").agg(*points.values(), (counted[0] + counted[1]).alias("max_score"))
+    score = F.col("purchase_points") + F.col("redeem_points")
+    return total.select("cutoff", "purchase_points", "redeem_points", score.alias("score"), "max_score")
+
+
 def city_backtest(
     ledger: DataFrame,
     profiles: DataFrame,
@@ -449,7 +482,8 @@ def city_backtest(
         F.col("total_purchase").alias("actual_purchase"),
         F.col("total_redeem").alias("actual_redeem"),
     )
-    return _backtest(features, actual, yields, rates, cutoffs, ["city_id"], days, rate_days)
+    scored = _backtest(features, actual, yields, rates, cutoffs, ["city_id"], days, rate_days)
+    return _mape(scored, ["city_id", "cutoff"])
 
 
 def _backtest(
@@ -462,10 +496,9 @@ def _backtest(
     days: int,
     rate_days: int,
 ) -> DataFrame:
-    """MAPE per series, cutoff and target of forecasts fitted on history up to each cutoff.
+    """Horizon days per series and cutoff, forecast from the history up to that cutoff.
 
-    ``actual`` holds ``series, report_date, actual_purchase, actual_redeem``.  A day whose
-    actual total is null or 0 has no percentage error and is not counted.
+    ``actual`` holds ``series, report_date, actual_purchase, actual_redeem``.
     """
     groups = series + ["cutoff"]
     cutoff_array = F.array(*[F.lit(c) for c in sorted(set(cutoffs))])
@@ -476,20 +509,29 @@ def _backtest(
     fits = fit_by_group(training_set(history, groups), groups)
     horizon = grouped_horizon(history, yields, rates, groups, cutoffs, days=days, rate_days=rate_days)
     predicted = score_by_group(horizon, fits, groups)
-    scored = join_null_safe(predicted, actual, series + ["report_date"], "left")
-    parts = []
-    for target in TARGETS:
-        a = F.col(f"actual_{target}")
-        ok = a.isNotNull() & (a != 0)
-        ape = F.when(ok, F.abs(F.col(f"predicted_{target}") - a) / F.abs(a))
-        parts.append(
-            scored.groupBy(*groups).agg(
-                F.lit(target).alias("target"),
-                F.count(F.when(ok, 1)).alias("day_count"),
-                F.avg(ape).alias("mape"),
-            )
+    return join_null_safe(predicted, actual, series + ["report_date"], "left")
+
+
+def _percentage_error(target: str) -> Column:
+    """Absolute error as a share of the actual total; null where that is null or 0."""
+    actual = F.col(f"actual_{target}")
+    return F.when(actual != 0, F.abs(F.col(f"predicted_{target}") - actual) / F.abs(actual))
+
+
+def _mape(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Mean percentage error per group and target, and the days that have one.
+
+    Both targets are aggregated together, so the forecasts are computed once.
+    """
+    errors = [
+        F.struct(
+            F.lit(target).alias("target"),
+            F.count(_percentage_error(target)).alias("day_count"),
+            F.avg(_percentage_error(target)).alias("mape"),
         )
-    return parts[0].unionByName(parts[1]).select(*groups, "target", "day_count", "mape")
+        for target in TARGETS
+    ]
+    return scored.groupBy(*groups).agg(F.array(*errors).alias("errors")).select(*groups, F.inline("errors"))
 
 
 def forecast_backtest(predictions: DataFrame, daily: DataFrame) -> DataFrame:
@@ -500,19 +542,14 @@ def forecast_backtest(predictions: DataFrame, daily: DataFrame) -> DataFrame:
         F.col("total_redeem_amt").alias("actual_redeem"),
     )
     joined = predictions.join(actual, "report_date", "left")
-
-    def ape(target: str) -> Column:
-        a = F.col(f"actual_{target}")
-        return F.when(a.isNotNull() & (a != 0), F.abs(F.col(f"predicted_{target}") - a) / F.abs(a))
-
     return joined.select(
         "report_date",
         "predicted_purchase",
         "actual_purchase",
         "predicted_redeem",
         "actual_redeem",
-        ape("purchase").alias("ape_purchase"),
-        ape("redeem").alias("ape_redeem"),
+        _percentage_error("purchase").alias("ape_purchase"),
+        _percentage_error("redeem").alias("ape_redeem"),
     ).orderBy("report_date")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import (
     activity,
@@ -108,11 +109,7 @@ def ledger_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
 
 def store_correction_days(spark: SparkSession, root: str) -> DataFrame:
     """Rows and accounts per stored day after merging uploaded corrections into the store."""
-    path = run_folder(spark, "corrected_store")
-    store.write_partitioned(_ledger(spark, root), path)
-    parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
-    corrections.merge_into_store(spark, path, parsed)
-    return store.partition_stats(store.read_partitioned(spark, path))
+    return store.partition_stats(apply_balance_corrections(spark, root))
 
 
 def parse_balance_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -128,14 +125,24 @@ def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_balance_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger with each corrected account-day replaced by its latest correction."""
+    """The stored ledger after each corrected account-day got its latest correction."""
+    path = run_folder(spark, "corrected_store")
+    store.write_partitioned(_ledger(spark, root), path)
     parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
-    return corrections.apply_corrections(_ledger(spark, root), parsed)
+    corrections.merge_into_store(spark, path, parsed)
+    return store.read_partitioned(spark, path)
 
 
 def corrected_daily_flow(spark: SparkSession, root: str) -> DataFrame:
-    """Daily purchase and redemption totals of the corrected ledger."""
-    return flows.daily_flow(apply_balance_corrections(spark, root))
+    """Stored daily totals, brought up to date on the days that uploaded corrections touch."""
+    folder = run_folder(spark, "corrected_totals")
+    ledger, totals = f"{folder}/ledger", f"{folder}/totals"
+    store.write_partitioned(_ledger(spark, root), ledger)
+    corrections.write_daily_totals(store.read_partitioned(spark, ledger), totals)
+    parsed = uploads.parse_uploads(read_table(spark, root, "balance_upload"))
+    touched = corrections.merge_into_store(spark, ledger, parsed)
+    corrections.refresh_daily_totals(spark, totals, ledger, touched)
+    return corrections.read_daily_totals(spark, totals)
 
 
 def market_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +165,14 @@ def daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_weekly_flow(spark: SparkSession, root: str) -> DataFrame:
     """Totals over the seven calendar days ending on each report day."""
-    return flows.rolling_weekly_flow(daily_flow(spark, root))
+    checkpoint_root(spark)
+    return flows.rolling_weekly_flow(daily_flow(spark, root).checkpoint())
+
+
+def worst_net_outflows(spark: SparkSession, root: str) -> DataFrame:
+    """The largest net outflow over any 1 to 30 consecutive days, and when it was."""
+    checkpoint_root(spark)
+    return flows.worst_net_outflows(daily_flow(spark, root).checkpoint())
 
 
 def daily_flow_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -230,6 +244,11 @@ def balance_as_of(spark: SparkSession, root: str) -> DataFrame:
     return activity.balance_as_of(_ledger(spark, root, end=AS_OF_DAY), AS_OF_DAY)
 
 
+def daily_fund_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Money held in the fund on every report day, and by how many accounts."""
+    return activity.daily_fund_balance(_ledger(spark, root))
+
+
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct accounts per month (HyperLogLog++)."""
     return approx.approx_monthly_active_users(_ledger(spark, root))
@@ -461,18 +480,34 @@ def balance_report_job(spark: SparkSession, root: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The 30-day forecast next to the actual totals, with percentage errors."""
     yields, rates = _market(spark, root)
-    features = _features(spark, root)
+    checkpoint_root(spark)
+    days = feat.daily_summary_from_raw(read_raw_ledger(spark, root)).checkpoint()
+    history = days.where(F.col("report_date") <= F.lit(CUTOFF))
+    features = feat.features_from_summary(history, yields, rates).checkpoint()
     predictions = fc.forecast(features, yields, rates, CUTOFF, HORIZON_DAYS, RATE_DAYS)
-    return fc.forecast_backtest(predictions, daily_flow(spark, root))
+    return fc.forecast_backtest(
+        predictions,
+        days.withColumnsRenamed(
+            {"total_purchase": "total_purchase_amt", "total_redeem": "total_redeem_amt"}
+        ),
+    )
 
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast MAPE at every month-end cutoff from February to August 2014."""
     yields, rates = _market(spark, root)
-    checkpoint_root(spark)
-    features = feat.daily_features_from_raw(read_raw_ledger(spark, root), yields, rates).checkpoint()
     return fc.rolling_backtest(
-        features, daily_flow(spark, root), yields, rates, BACKTEST_CUTOFFS, HORIZON_DAYS, RATE_DAYS
+        _features(spark, root, None), yields, rates, BACKTEST_CUTOFFS, HORIZON_DAYS, RATE_DAYS
+    )
+
+
+def forecast_score(spark: SparkSession, root: str) -> DataFrame:
+    """Points that the forecast earns at every month-end cutoff from February to August 2014."""
+    yields, rates = _market(spark, root)
+    return fc.forecast_score(
+        fc.backtest_days(
+            _features(spark, root, None), yields, rates, BACKTEST_CUTOFFS, HORIZON_DAYS, RATE_DAYS
+        )
     )
 
 

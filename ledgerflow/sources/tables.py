@@ -112,17 +112,24 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table by column name with its fixed schema.
 
-    Parquet is read with the schema, so only the named columns are scanned.  CSV is read
-    as text by header name, with no inference pass, and each column is converted with
-    ``try_cast``: a value that does not fit its type becomes null instead of failing the
-    job, column order does not matter, extra columns are ignored, and a column that the
-    files lack is null throughout, as it is with Parquet.
+    Parquet is read with the schema, so only the named columns are scanned; for CSV see
+    :func:`read_csv_table`.
     """
-    schema = SCHEMAS[name]
     fmt = table_format(spark)
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_csv_table(spark, path, name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV files with a header as the raw table ``name``.
+
+    They are read as text by header name, with no inference pass, and each column is
+    converted with ``try_cast``: a value that does not fit its type becomes null instead
+    of failing the job, column order does not matter, extra columns are ignored, and a
+    column that the files lack is null throughout, as it is with Parquet.
+    """
     text = spark.read.options(
         header="true",
         inferSchema="false",
@@ -133,7 +140,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return text.select(
         *[
             (F.col(f.name) if f.name.lower() in there else F.lit(None)).try_cast(f.dataType).alias(f.name)
-            for f in schema.fields
+            for f in SCHEMAS[name].fields
         ]
     )
 

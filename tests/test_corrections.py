@@ -132,15 +132,29 @@ def test_apply_corrections_is_idempotent(spark, upload_df):
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
 
 
-def test_refresh_daily_totals_equals_full_recompute(spark, upload_df):
+@pytest.mark.parametrize("one_by_one", [False, True])
+def test_stored_totals_follow_the_uploads(spark, upload_df, tmp_path, one_by_one):
+    """Uploads merged file by file, or all at once, end with the totals of the corrected ledger."""
     ledger = spark.createDataFrame(_ledger_rows(), TYPED_LEDGER_SCHEMA)
+    stored, totals = str(tmp_path / "store"), str(tmp_path / "totals")
+    store.write_partitioned(ledger, stored)
+    corrections.write_daily_totals(ledger, totals)
+    untouched = tmp_path / "totals" / "report_date=2014-08-03"
+    before = sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir())
+    assert before
     parsed = uploads.parse_uploads(upload_df)
-    totals = flows.daily_flow(ledger)
-    corrected = corrections.apply_corrections(ledger, parsed)
-    touched = corrections.winning_corrections(parsed).select("report_date")
-    refreshed = corrections.refresh_daily_totals(totals, corrected, touched)
-    full = flows.daily_flow(corrected)
-    assert Counter(map(tuple, refreshed.collect())) == Counter(map(tuple, full.collect()))
+    files = [parsed]
+    if one_by_one:
+        order = sorted({(r.uploaded_at, r.file_name) for r in parsed.collect()})
+        files = [parsed.where(parsed.file_name == name) for _, name in order]
+        assert len(files) > 2
+    for part in files:
+        touched = corrections.merge_into_store(spark, stored, part)
+        corrections.refresh_daily_totals(spark, totals, stored, touched)
+    got = corrections.read_daily_totals(spark, totals)
+    want = flows.daily_flow(corrections.apply_corrections(ledger, parsed))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir()) == before
 
 
 def test_merge_into_store_rewrites_touched_days(spark, upload_df, tmp_path):
@@ -158,12 +172,17 @@ def test_merge_into_store_rewrites_touched_days(spark, upload_df, tmp_path):
     assert sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir()) == before
 
 
-def test_store_correction_days_matches_corrected_ledger(spark, data_dir):
+def test_corrected_store_and_totals_match_the_corrected_ledger(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    got = Counter(map(tuple, q.store_correction_days(spark, root).collect()))
-    corrected = q.apply_balance_corrections(spark, root)
-    want = Counter(map(tuple, store.partition_stats(corrected).collect()))
-    assert got == want
+    parsed = q.parse_balance_uploads(spark, root)
+    corrected = corrections.apply_corrections(q.ledger_ingest(spark, root), parsed).checkpoint()
+    for got, want in [
+        (q.apply_balance_corrections(spark, root), corrected),
+        (q.store_correction_days(spark, root), store.partition_stats(corrected)),
+        (q.corrected_daily_flow(spark, root), flows.daily_flow(corrected)),
+    ]:
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_carriage_returns_inside_values_are_bad_numbers(spark):

@@ -181,12 +181,7 @@ def test_city_backtest_equals_single_series_backtest_per_city(spark, data_dir, s
             F.col("city_id").isNull() if city is None else F.col("city_id") == city
         ).drop("city_id")
         features = feat.features_from_summary(one, yields, rates)
-        daily = one.select(
-            "report_date",
-            F.col("total_purchase").alias("total_purchase_amt"),
-            F.col("total_redeem").alias("total_redeem_amt"),
-        )
-        for r in fc.rolling_backtest(features, daily, yields, rates, cutoffs, 30, 7).collect():
+        for r in fc.rolling_backtest(features, yields, rates, cutoffs, 30, 7).collect():
             want[(city, r.cutoff, r.target)] = (r.day_count, r.mape)
     summary.unpersist()
     assert got.keys() == want.keys()
@@ -195,3 +190,34 @@ def test_city_backtest_equals_single_series_backtest_per_city(spark, data_dir, s
         assert (got[key][1] is None) == (mape is None), key
         if mape is not None:
             assert got[key][1] == pytest.approx(mape, rel=1e-9, abs=1e-12), key
+
+
+def test_forecast_score_by_hand(spark):
+    day = dt.date(2014, 9, 1)
+    rows = [
+        (day, 150.0, 100, 100.0, 100),  # half a point and a full one
+        (day, 50.0, 100, 900.0, 100),  # half a point, and none for an error above the total
+        (day, 5.0, 0, 5.0, None),  # nothing to score
+        (dt.date(2014, 10, 1), 5.0, None, 5.0, 0),
+    ]
+    schema = (
+        "cutoff date, predicted_purchase double, actual_purchase bigint,"
+        " predicted_redeem double, actual_redeem bigint"
+    )
+    got = fc.forecast_score(spark.createDataFrame(rows, schema)).orderBy("cutoff").collect()
+    assert list(map(tuple, got)) == [(day, 1.0, 1.0, 2.0, 4), (dt.date(2014, 10, 1), 0.0, 0.0, 0.0, 0)]
+
+
+def test_forecast_backtest_has_the_forecast_and_the_actual_totals(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    totals = {r.report_date: r for r in q.daily_flow(spark, root).collect()}
+    forecast = {r.report_date: r for r in q.forecast_job(spark, root).collect()}
+    rows = q.forecast_backtest(spark, root).collect()
+    assert len(rows) == 30
+    for r in rows:
+        actual = totals.get(r.report_date)
+        assert r.actual_purchase == (actual and actual.total_purchase_amt)
+        assert r.actual_redeem == (actual and actual.total_redeem_amt)
+        if r.actual_redeem:
+            assert r.ape_redeem == pytest.approx(abs(r.predicted_redeem / r.actual_redeem - 1))
+    assert len(forecast) == 30
