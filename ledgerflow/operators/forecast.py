@@ -243,18 +243,24 @@ def least_squares_solver():
     """A self-contained least-squares solve, shipped by value to Python workers.
 
     ``solve(x, y)`` returns the intercept and coefficients of the fit of ``y`` on ``x``.
+    With a ``penalty`` it is added, times the squared weights of the scaled columns, to the
+    mean squared error that the fit minimises (ridge regression).
     Columns are centred and scaled before the solve, as MLlib does, so very different
     feature scales do not hurt the conditioning; a constant column gets weight 0, and a
     rank-deficient system gets the minimum-norm solution.
     """
 
-    def solve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def solve(x: np.ndarray, y: np.ndarray, penalty: float = 0.0) -> np.ndarray:
         mean = x.mean(axis=0)
         scale = x.std(axis=0)
         usable = scale > 0
         z = (x[:, usable] - mean[usable]) / scale[usable]
         y_mean = y.mean()
-        beta_z = np.linalg.lstsq(z, y - y_mean, rcond=None)[0]
+        centred = y - y_mean
+        if penalty:
+            z = np.vstack([z, np.sqrt(len(y) * penalty) * np.eye(z.shape[1])])
+            centred = np.concatenate([centred, np.zeros(z.shape[1])])
+        beta_z = np.linalg.lstsq(z, centred, rcond=None)[0]
         beta = np.zeros(x.shape[1])
         beta[usable] = beta_z / scale[usable]
         intercept = y_mean - float(mean @ beta)
@@ -263,12 +269,12 @@ def least_squares_solver():
     return solve
 
 
-def fit_by_group(training: DataFrame, groups: list[str]) -> DataFrame:
+def fit_by_group(training: DataFrame, groups: list[str], penalty: str | None = None) -> DataFrame:
     """Least-squares fits of both targets for every group of training rows.
 
     Each group is one series' daily rows (at most one per calendar day), so a group is
-    small whatever the ledger size.  Returns ``groups, target, coefficients (intercept
-    first), row_count``.
+    small whatever the ledger size.  ``penalty`` names a column holding the group's ridge
+    penalty.  Returns ``groups, target, coefficients (intercept first), row_count``.
     """
     schema = T.StructType(
         [training.schema[g] for g in groups] + list(COEFFICIENT_SCHEMA.fields)
@@ -283,13 +289,13 @@ def fit_by_group(training: DataFrame, groups: list[str]) -> DataFrame:
         rows = []
         for target in targets:
             y = pdf[f"{target}_label"].to_numpy(dtype=float)
-            coef = solve(x, y)
+            coef = solve(x, y, float(pdf[penalty].iloc[0]) if penalty else 0.0)
             row = {g: pdf[g].iloc[0] for g in groups}
             row.update(target=target, coefficients=coef.tolist(), row_count=len(pdf))
             rows.append(row)
         return pd.DataFrame(rows, columns=names)
 
-    cols = groups + ["features", "purchase_label", "redeem_label"]
+    cols = groups + ["features", "purchase_label", "redeem_label"] + ([penalty] if penalty else [])
     return training.select(*cols).groupBy(*groups).applyInPandas(fit, schema)
 
 
@@ -411,7 +417,7 @@ def rolling_backtest(
 
     Returns ``cutoff, target, day_count, mape``; see :func:`backtest_days` for the inputs.
     """
-    return _mape(backtest_days(features, yields, rates, cutoffs, days, rate_days), ["cutoff"])
+    return mean_percentage_errors(backtest_days(features, yields, rates, cutoffs, days, rate_days), ["cutoff"])
 
 
 def backtest_days(
@@ -483,7 +489,7 @@ def city_backtest(
         F.col("total_redeem").alias("actual_redeem"),
     )
     scored = _backtest(features, actual, yields, rates, cutoffs, ["city_id"], days, rate_days)
-    return _mape(scored, ["city_id", "cutoff"])
+    return mean_percentage_errors(scored, ["city_id", "cutoff"])
 
 
 def _backtest(
@@ -518,7 +524,7 @@ def _percentage_error(target: str) -> Column:
     return F.when(actual != 0, F.abs(F.col(f"predicted_{target}") - actual) / F.abs(actual))
 
 
-def _mape(scored: DataFrame, groups: list[str]) -> DataFrame:
+def mean_percentage_errors(scored: DataFrame, groups: list[str]) -> DataFrame:
     """Mean percentage error per group and target, and the days that have one.
 
     Both targets are aggregated together, so the forecasts are computed once.

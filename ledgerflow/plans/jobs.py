@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators import activity, cities, flows, forecast as fc
+from ledgerflow.operators import activity, cities, flows, forecast as fc, model_selection
 from ledgerflow.operators.features import daily_features_from_raw
 from ledgerflow.sources.csv_io import read_csv, write_csv
 from ledgerflow.sources.ledger import ingest
@@ -128,3 +128,29 @@ def forecast_job(
     result = fc.rounded_forecast(predictions).checkpoint()
     write_csv(result.coalesce(1), f"{out_dir}/forecast")
     return result
+
+
+def model_selection_job(
+    features: DataFrame,
+    yields: DataFrame,
+    rates: DataFrame,
+    out_dir: str,
+    backtest_cutoffs: list[_dt.date],
+    cutoff: _dt.date,
+    days: int = 30,
+    rate_days: int = 7,
+) -> DataFrame:
+    """Backtest every candidate model and write the chosen ones' forecast from ``cutoff`` as CSV.
+
+    ``features`` holds all days with known totals.  Returns the comparison: the mean error
+    per target and model, and which was chosen.
+    """
+    cutoffs = [*backtest_cutoffs, cutoff]
+    forecasts = model_selection.candidate_forecasts(
+        features, yields, rates, cutoffs, days, rate_days
+    ).checkpoint()
+    earlier = forecasts.where(F.col("cutoff").isin(backtest_cutoffs))
+    comparison = model_selection.compare_models(earlier).checkpoint()
+    chosen = model_selection.chosen_forecast(forecasts, comparison, cutoff)
+    write_csv(fc.rounded_forecast(chosen).coalesce(1), f"{out_dir}/forecast")
+    return comparison

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import (
+    accounts,
     activity,
     approx,
     cities,
@@ -239,6 +240,28 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return activity.user_activity_summary(_ledger(spark, root))
 
 
+def account_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of accounts with similar activity and money flow."""
+    checkpoint_root(spark)
+    return accounts.account_segments(user_activity_summary(spark, root).checkpoint())
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's monthly statements, written by month and read back."""
+    path = run_folder(spark, "account_statements")
+    statements = accounts.account_statements(quality.ledger_deduplicated(_ledger(spark, root)))
+    accounts.write_statements(statements, path)
+    return spark.read.schema(statements.schema).parquet(path).select(*statements.columns)
+
+
+def redemption_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each recently active account's probability of redeeming in the week after 2014-08-31."""
+    checkpoint_root(spark)
+    learn = CUTOFF - _dt.timedelta(days=7)
+    rows = _ledger(spark, root, learn - _dt.timedelta(days=29), CUTOFF + _dt.timedelta(days=7))
+    return accounts.redemption_risk(rows, CUTOFF, learn)
+
+
 def balance_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each account's latest balance on or before 2014-06-30."""
     return activity.balance_as_of(_ledger(spark, root, end=AS_OF_DAY), AS_OF_DAY)
@@ -511,6 +534,15 @@ def forecast_score(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest errors of the candidate models; the best ones' September forecast is written."""
+    yields, rates = _market(spark, root)
+    return jobs.model_selection_job(
+        _features(spark, root, None), yields, rates, run_folder(spark, "model_selection"),
+        BACKTEST_CUTOFFS[:-1], CUTOFF, HORIZON_DAYS, RATE_DAYS,
+    )
+
+
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """30-day forecast in which each predicted day becomes the next day's lag."""
     yields, rates = _market(spark, root)
