@@ -119,7 +119,9 @@ def approx_top_flow_users(
     estimate may fall short, and is never below ten counters per wanted account.  The merged summary
     (with the total weight) is checkpointed once, so the cut, the bound and the top ``k``
     read it instead of rescanning the ledger.  Returns ``user_id, estimated_flow,
-    max_error, rank``, the top ``k`` estimates.
+    max_error, rank, certain``, the top ``k`` estimates.  An account is ``certain`` to be
+    among the ``k`` largest when no account beyond them can reach its estimate, even with
+    the full error added.
     """
     capacity = capacity or max(math.ceil(1 / error), 10 * k)
     weights = ledger.select(
@@ -150,10 +152,14 @@ def approx_top_flow_users(
         F.when(~F.col("no_account"), F.col("user_id")).alias("user_id"),
         (F.col("weight") - cut).alias("estimated_flow"),
     ).where(F.col("estimated_flow") > 0)
-    ranked = kept.orderBy(F.desc("estimated_flow"), "user_id").limit(k)
-    return ranked.select(
-        "user_id",
-        "estimated_flow",
-        (total / F.lit(float(capacity + 1))).alias("max_error"),
-        F.row_number().over(Window.orderBy(F.desc("estimated_flow"), "user_id")).alias("rank"),
+    ranked = kept.orderBy(F.desc("estimated_flow"), "user_id").limit(k + 1)
+    order = Window.orderBy(F.desc("estimated_flow"), "user_id")
+    next_flow = F.max(F.when(F.col("rank") == k + 1, F.col("estimated_flow"))).over(Window.partitionBy())
+    max_error = total / F.lit(float(capacity + 1))
+    return (
+        ranked.withColumn("rank", F.row_number().over(order))
+        .withColumn("max_error", max_error)
+        .withColumn("certain", F.col("estimated_flow") >= F.coalesce(next_flow, F.lit(0.0)) + F.col("max_error"))
+        .where(F.col("rank") <= k)
+        .select("user_id", "estimated_flow", "max_error", "rank", "certain")
     )

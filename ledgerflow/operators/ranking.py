@@ -10,6 +10,8 @@ from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
 from ledgerflow.operators.oracle import VALID_LEDGER
 from ledgerflow.session import checkpoint_root
 
+VALUE_PARTS = 64
+
 
 def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_flow") -> DataFrame:
     """Rows of ``frame`` whose rank by ``value`` within their group is at most ``k``.
@@ -20,8 +22,9 @@ def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_
 
     1. rows are counted per ``(group, value)``, which collapses ties and combines on
        every task before the shuffle;
-    2. each group keeps its ``k`` largest distinct values (a ``dense_rank`` filter that
-       Spark also applies on every task before the shuffle);
+    2. each group keeps its ``k`` largest distinct values: first within each of
+       ``VALUE_PARTS`` parts of the group, then of what these kept, so no task sorts all
+       values however large ``k`` is;
     3. a value's rank is 1 plus the number of rows with a larger value in its group;
     4. the ranked values (at most ``k`` per group) are joined back to the rows through a
        size-checked broadcast, so the rows are not shuffled for it.
@@ -34,7 +37,14 @@ def ranked_top(frame: DataFrame, groups: list[str], k: int, value: str = "total_
     frame = frame.checkpoint()
     order = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
     per_value = frame.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
-    top_values = per_value.withColumn("_dense", F.dense_rank().over(order)).where(
+    # Values are distinct here, so a row number ranks them.
+    part = Window.partitionBy(*groups, "_part").orderBy(F.col(value).desc_nulls_last())
+    candidates = (
+        per_value.withColumn("_part", F.pmod(F.hash(value), F.lit(VALUE_PARTS)))
+        .withColumn("_place", F.row_number().over(part))
+        .where(F.col("_place") <= k)
+    )
+    top_values = candidates.withColumn("_dense", F.dense_rank().over(order)).where(
         F.col("_dense") <= k
     )
     above = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))

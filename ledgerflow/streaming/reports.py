@@ -3,9 +3,8 @@
 * Daily totals and the active-day bitmaps use Spark's stateful aggregation in update
   mode: the state holds one row per day (or per account of the period), and each
   micro-batch upserts the keys it changed into the report table.
-* On-time totals need a per-day deadline timer, so they run a small pandas state
-  function under an event-time watermark on the arrival time, keyed by day and a hash
-  spread so that no day is summed in one task.
+* On-time totals use the same aggregation in complete mode: each micro-batch writes the
+  whole day-grained report, with the days whose deadline has passed marked as closed.
 * City totals need exact distinct account counts, which would make aggregation state
   grow with the ledger; instead each batch appends account-grained partial sums and
   the report is aggregated when read.
@@ -18,21 +17,18 @@ point gives the same final table.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.sources.tables import profiles_by_city
 from ledgerflow.streaming.ingest import start_query
-from ledgerflow.streaming.sinks import read_batches, read_latest, write_batch
+from ledgerflow.streaming.sinks import read_batches, read_latest, read_snapshot, write_batch
 
 DAILY_FLOW_SCHEMA = T.StructType(
     [
@@ -43,27 +39,18 @@ DAILY_FLOW_SCHEMA = T.StructType(
 )
 
 ON_TIME_SCHEMA = T.StructType(
-    [DAILY_FLOW_SCHEMA.fields[0], T.StructField("spread", T.IntegerType())]
-    + list(DAILY_FLOW_SCHEMA.fields[1:])
-    + [T.StructField("late_rows", T.LongType()), T.StructField("version", T.LongType())]
+    list(DAILY_FLOW_SCHEMA.fields)
+    + [T.StructField("late_rows", T.LongType()), T.StructField("closed", T.BooleanType())]
 )
 
-ON_TIME_STATE = T.StructType(
+DAY_MASK_SCHEMA = T.StructType(
     [
-        T.StructField("p", T.LongType()),
-        T.StructField("p_n", T.LongType()),
-        T.StructField("r", T.LongType()),
-        T.StructField("r_n", T.LongType()),
-        T.StructField("late", T.LongType()),
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("version", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("day_mask", T.LongType()),
     ]
 )
 
-DAY_MASK_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("day_mask", T.LongType())]
-)
-
 CITY_PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("report_date", T.DateType()),
@@ -74,9 +61,7 @@ CITY_PARTIAL_SCHEMA = T.StructType(
     ]
 )
 
-MAX_MASK_DAYS = 63
-# Most parts an on-time day's state is split into; each part is one state row per day.
-MAX_SPREAD = 1024
+MASK_DAYS = 64  # days in one bitmap, a bit each
 
 
 # Daily totals ------------------------------------------------------------------------------
@@ -116,144 +101,53 @@ def read_daily_flow(spark: SparkSession, table: str) -> DataFrame:
 # On-time totals ----------------------------------------------------------------------------
 
 
-def _on_time_tracker(deadline_days: int):
-    deadline_ms = deadline_days * MICROS_PER_DAY // 1000
-    epoch = _dt.date(1970, 1, 1)
-
-    def track(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        day, spread = key
-        if state.exists:
-            p, p_n, r, r_n, late, emitted, version = state.get
-        else:
-            p = p_n = r = r_n = late = version = 0
-            emitted = False
-        due_ms = (day - epoch).days * (MICROS_PER_DAY // 1000) + deadline_ms
-        if state.hasTimedOut:
-            emit = True
-        else:
-            for rows in batches:
-                on_time = rows["on_time"]
-                p += int(rows["p"].sum())
-                p_n += int(rows["p_n"].sum())
-                r += int(rows["r"].sum())
-                r_n += int(rows["r_n"].sum())
-                late += int((~on_time).sum())
-            emit = emitted
-            if not emitted:
-                if due_ms <= state.getCurrentWatermarkMs():
-                    emit = True
-                else:
-                    state.setTimeoutTimestamp(due_ms)
-        if emit:
-            emitted = True
-            version += 1
-        state.update((p, p_n, r, r_n, late, emitted, version))
-        if emit:
-            yield pd.DataFrame(
-                {
-                    "report_date": [day],
-                    "spread": pd.array([spread], dtype="Int32"),
-                    "total_purchase_amt": pd.array([p if p_n else None], dtype="Int64"),
-                    "total_redeem_amt": pd.array([r if r_n else None], dtype="Int64"),
-                    "late_rows": pd.array([late], dtype="Int64"),
-                    "version": pd.array([version], dtype="Int64"),
-                }
-            )
-
-    return track
-
-
 def start_on_time_daily_flow(
     raw_stream: DataFrame,
     table: str,
     checkpoint: str,
     deadline_days: int = 3,
-    watermark: str = "1 hour",
     available_now: bool = True,
     interval: str = "1 minute",
-    spread: int | None = None,
 ) -> StreamingQuery:
     """Daily totals of the rows that arrive before 00:00 UTC ``deadline_days`` after the day.
 
-    Lateness is decided per row from its arrival time, whatever order rows come in.
-    Late rows add nothing to the totals and are only counted.  A day's totals are emitted
-    once the arrival-time watermark passes its deadline, when they are final; late rows
-    arriving afterwards re-emit the day with the higher count.  The ``watermark`` delay
-    is how far out of arrival order the files may land.
-
-    The state is kept per day and ``spread`` part (a hash of account and arrival time),
-    so a day holding a large share of the rows is summed by ``spread`` tasks rather than
-    one; each part is emitted on its own, and :func:`read_on_time_daily_flow` adds the
-    latest version of every part.  A micro-batch of a live feed holds mostly the last
-    few days, so ``spread`` defaults to the session's default parallelism (capped at
-    ``MAX_SPREAD`` to bound the state rows): every core gets a share of each day.
-
-    The totals are computed as exact 64-bit sums: amounts reach the state function with
-    nulls as zero plus a count of non-null values, so nothing passes through floating
-    point.
+    Lateness is decided per row from its arrival time, whatever order rows come in.  Late
+    rows add nothing to the totals and are only counted.  The state is one row per report
+    day, so every batch writes the whole report; a day is marked ``closed``, and so
+    published, once a row has arrived after its deadline.  Late rows of a closed day only
+    raise its count.
     """
-    if spread is None:
-        spread = min(MAX_SPREAD, raw_stream.sparkSession.sparkContext.defaultParallelism)
-    typed = ingest(raw_stream)
     due = utc_midnight_micros("report_date") + F.lit(deadline_days * MICROS_PER_DAY)
     on_time = F.unix_micros("load_ts") < due
-
-    def amount(name: str) -> tuple:
-        value = F.when(on_time, F.coalesce(F.col(name), F.lit(0).cast("long"))).otherwise(
-            F.lit(0).cast("long")
-        )
-        present = F.when(on_time & F.col(name).isNotNull(), 1).otherwise(0).cast("long")
-        return value, present
-
-    p, p_n = amount("total_purchase_amt")
-    r, r_n = amount("total_redeem_amt")
-    rows = typed.select(
-        "report_date",
-        F.pmod(F.hash("user_id", "load_ts"), F.lit(spread)).alias("spread"),
-        "load_ts",
-        on_time.alias("on_time"),
-        p.alias("p"),
-        p_n.alias("p_n"),
-        r.alias("r"),
-        r_n.alias("r_n"),
-    )
     days = (
-        rows.withWatermark("load_ts", watermark)
-        .groupBy("report_date", "spread")
-        .applyInPandasWithState(
-            _on_time_tracker(deadline_days),
-            outputStructType=ON_TIME_SCHEMA,
-            stateStructType=ON_TIME_STATE,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        ingest(raw_stream)
+        .groupBy("report_date")
+        .agg(
+            F.sum(F.when(on_time, F.col("total_purchase_amt"))).alias("total_purchase_amt"),
+            F.sum(F.when(on_time, F.col("total_redeem_amt"))).alias("total_redeem_amt"),
+            F.count(F.when(~on_time, 1)).alias("late_rows"),
+            F.max(F.unix_micros("load_ts")).alias("newest"),
         )
     )
-    writer = days.writeStream.outputMode("update").foreachBatch(
-        lambda out, batch_id: write_batch(out, table, batch_id)
-    )
+
+    def publish(report: DataFrame, batch_id: int) -> None:
+        clock = F.max("newest").over(Window.partitionBy())
+        closed = report.withColumn("closed", clock >= due)
+        write_batch(closed.select(*ON_TIME_SCHEMA.fieldNames()), table, batch_id)
+
+    writer = days.writeStream.outputMode("complete").foreachBatch(publish)
     return start_query(writer, checkpoint, available_now, interval)
 
 
-def read_on_time_daily_flow(spark: SparkSession, table: str) -> DataFrame:
-    """The emitted days: on-time totals and the count of late rows, in date order.
+def read_on_time_daily_flow(spark: SparkSession, table: str, ended: bool = False) -> DataFrame:
+    """The published days: on-time totals and the count of late rows, in date order.
 
-    Each day's parts are added from their latest versions; a total is null when every
-    part's is (no on-time row had the amount).
+    Once the stream has ended no further row can arrive; ``ended`` then adds the last
+    days, whose deadline no row has passed.
     """
-    latest = read_latest(
-        spark, table, ON_TIME_SCHEMA, ["report_date", "spread"], order=["version"]
-    )
-    return (
-        latest.groupBy("report_date")
-        .agg(
-            F.sum("total_purchase_amt").alias("total_purchase_amt"),
-            F.sum("total_redeem_amt").alias("total_redeem_amt"),
-            F.sum("late_rows").alias("late_rows"),
-        )
-        .orderBy("report_date")
-    )
+    days = read_snapshot(spark, table, ON_TIME_SCHEMA)
+    published = days if ended else days.where("closed")
+    return published.drop("closed").orderBy("report_date")
 
 
 # Active accounts ---------------------------------------------------------------------------
@@ -270,21 +164,20 @@ def start_active_days(
 ) -> StreamingQuery:
     """Keep, per account, the set of days of ``start``..``end`` on which it has rows.
 
-    The set is a bitmap (bit i for day ``start + i``) combined with ``bit_or``, so a
-    repeated or late row sets a bit that is already set and the state stays one long per
-    account of the period.  Periods of up to 63 days fit one bitmap.
+    The set is a bitmap for every ``MASK_DAYS`` days of the period, combined with
+    ``bit_or``: a repeated or late row sets a bit that is already set, and the state is one
+    long per account and bitmap.
     """
-    days = (end - start).days + 1
-    if not 0 < days <= MAX_MASK_DAYS:
-        raise ValueError(f"period must span 1 to {MAX_MASK_DAYS} days, not {days}")
     typed = ingest(
         raw_stream.where(
             (F.col("report_date") >= start.strftime("%Y%m%d"))
             & (F.col("report_date") <= end.strftime("%Y%m%d"))
         )
     ).where(F.col("report_date").between(F.lit(start), F.lit(end)))
-    bit = F.expr(f"shiftleft(1L, datediff(report_date, DATE'{start.isoformat()}'))")
-    masks = typed.groupBy("user_id").agg(F.bit_or(bit).alias("day_mask"))
+    day = f"datediff(report_date, DATE'{start.isoformat()}')"
+    part = F.expr(f"CAST({day} DIV {MASK_DAYS} AS INT)").alias("part")
+    bit = F.expr(f"shiftleft(1L, {day} % {MASK_DAYS})")
+    masks = typed.groupBy("user_id", part).agg(F.bit_or(bit).alias("day_mask"))
     writer = masks.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch_id: write_batch(rows, table, batch_id)
     )
@@ -293,8 +186,8 @@ def start_active_days(
 
 def read_active_days(spark: SparkSession, table: str) -> DataFrame:
     """Per account of the period, its number of distinct active days."""
-    masks = read_latest(spark, table, DAY_MASK_SCHEMA, ["user_id"])
-    return masks.select("user_id", F.bit_count("day_mask").cast("long").alias("active_days"))
+    masks = read_latest(spark, table, DAY_MASK_SCHEMA, ["user_id", "part"])
+    return masks.groupBy("user_id").agg(F.sum(F.bit_count("day_mask")).alias("active_days"))
 
 
 def read_active_user_count(spark: SparkSession, table: str, min_days: int = 5) -> DataFrame:

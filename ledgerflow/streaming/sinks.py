@@ -2,8 +2,9 @@
 
 Every micro-batch writes its rows to its own ``batch_id=N`` folder with overwrite, so a
 batch that is run again after a failure replaces its earlier, possibly partial, output
-instead of adding to it.  Readers either take every batch's rows (append tables) or, for
-tables upserted by key, the row of each key from the latest batch.
+instead of adding to it.  Readers take every batch's rows (append tables), the latest
+batch's (tables written whole each time) or, for tables upserted by key, the row of each
+key from the latest batch.
 """
 
 from __future__ import annotations
@@ -39,6 +40,13 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return read_batches(spark, path, schema).select(*schema.fieldNames())
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that every batch writes whole: the rows of the latest batch."""
+    log = read_batches(spark, path, schema)
+    newest = log.agg(F.max(BATCH).alias("newest")).select("newest").scalar()
+    return log.where(F.col(BATCH) == newest).select(*schema.fieldNames())
+
+
 def read_latest(
     spark: SparkSession,
     path: str,

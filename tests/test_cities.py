@@ -13,7 +13,7 @@ import math
 import pandas as pd
 import pytest
 
-from ledgerflow.operators import cities
+from ledgerflow.operators import cities, ranking
 from ledgerflow.operators.ranking import ranked_top
 from ledgerflow.sources.tables import PROFILE_SCHEMA, TYPED_LEDGER_SCHEMA
 
@@ -93,3 +93,12 @@ def test_ranked_top_with_heavy_ties_matches_pandas(spark, k):
         key=lambda t: (t[0] is None, t[0] or 0, t[1]),
     )
     assert got == want
+
+
+def test_top_users_with_a_large_k(spark):
+    rows = [(u, (u * 7919) % 4001, 0) for u in range(6000)]
+    ledger = spark.createDataFrame(rows, "user_id bigint, total_purchase_amt bigint, total_redeem_amt bigint")
+    totals = sorted((r[1] for r in rows), reverse=True)
+    want = sorted((totals.index(v) + 1, u, v) for u, v, _ in rows if v >= totals[1999])
+    got = [(r["rank"], r.user_id, r.total_flow) for r in ranking.top_users_overall(ledger, 2000).collect()]
+    assert got == want

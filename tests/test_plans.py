@@ -55,3 +55,9 @@ def test_period_reports_push_dates_and_prune_columns(spark, sf001, name, columns
         schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
         read = {field.split(":")[0] for field in schema.split(",")}
         assert read == columns, (name, read)
+
+
+def test_percentiles_do_not_shuffle_account_rows_by_city(spark, sf001):
+    lines = _plan(q.city_balance_percentiles(spark, sf001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if re.search(r"Scan ExistingRDD\[city_id#\d+,tbalance", line)]
+    assert scans and all("BroadcastHashJoin" in lines[i - 1] for i in scans)

@@ -138,3 +138,15 @@ def test_misra_gries_bounds_with_small_capacity(spark):
     heavy = {u for u, v in exact.items() if v > 2 * bound and u == u}
     assert heavy <= {r.user_id for r in got}
     assert got[0].user_id == 7
+
+
+def test_accounts_marked_certain_are_among_the_largest(spark):
+    """Many more accounts than counters: certain ones are right, and none above the bound is missing."""
+    flows = {u: (40_000 // (u + 1)) + u % 7 for u in range(3000)}
+    rows = [(u, v // 2, v - v // 2) for u, v in flows.items()]
+    ledger = spark.createDataFrame(rows, "user_id bigint, total_purchase_amt bigint, total_redeem_amt bigint")
+    got = approx.approx_top_flow_users(ledger.repartition(6), k=10, capacity=200).collect()
+    top = set(sorted(flows, key=flows.get, reverse=True)[:10])
+    certain = {r.user_id for r in got if r.certain}
+    assert certain and certain <= top
+    assert {u for u in top if flows[u] > flows[11] + got[0].max_error} <= {r.user_id for r in got}
