@@ -214,11 +214,12 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text_key``, ``fingerprint`` and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, ``text_key``, ``fingerprint``, ``root`` and ``component_id``.
 
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits reach.
     Null texts and texts without words have fingerprint zero and are linked like any other.
-    Rows with a null id take part; a group with null ids alone has a null component.
+    Rows with a null id take part; a group with null ids alone has a null component.  Ids may
+    be null or repeated, so only ``root``, a fingerprint of the group, tells groups apart.
     ``text_key`` is a hash of the text by which a row can be found again.
     """
     source = docs.select(
@@ -233,8 +234,8 @@ def near_duplicate_groups(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(grouped.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_key", "fingerprint", "component_id"
+    return rows.join(grouped.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "text_key", "fingerprint", "root", "component_id"
     )
 
 
@@ -243,22 +244,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    A row delivered several times with the same id and text is one document and stays once.
+    A null id comes after all others.  A row delivered several times with the same id and text
+    is one document and stays once.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
-    kept = stored(
-        groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
-        .agg(F.min("text_key").alias("text_key"), F.count("*").alias("rows")),
-        "kept",
-    )
+    documents = groups.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows"))
+    kept = stored(documents.groupBy("root").agg(first.alias("first")).select("first.*").drop("unnamed"), "kept")
 
     def among(wanted: DataFrame) -> DataFrame:
-        same = column(doc_id).eqNullSafe(wanted["component_id"]) & (F.xxhash64(column(text)) == wanted["text_key"])
+        same = column(doc_id).eqNullSafe(wanted["doc_id"]) & (F.xxhash64(column(text)) == wanted["text_key"])
         return docs.join(wanted, same, "left_semi")
 
     once = among(kept.filter("rows = 1"))
-    return once.union(among(kept.filter("rows > 1")).dropDuplicates([doc_id]))
+    return once.union(among(kept.filter("rows > 1")).dropDuplicates([doc_id, text]))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,14 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{w}{k}" for w in WORDS) for k in range(6)]
+    rows = [*((None, t) for t in texts[:3]), (None, texts[0]), *((7, t) for t in texts[3:]), (7, texts[3]), (8, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((r.text, r.doc_id) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert kept == sorted(zip(texts, [None] * 3 + [7] * 3, strict=True))
+
+
 def test_shards_are_exact_and_gapless(spark):
     rows = [(k % 7 or None, "t") for k in range(1003)]
     docs = spark.createDataFrame(rows, "doc_id int, shard string").repartition(5)
