@@ -250,14 +250,17 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
     documents = groups.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows"))
-    kept = stored(documents.groupBy("root").agg(first.alias("first")).select("first.*").drop("unnamed"), "kept")
+    chosen = documents.groupBy("root").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("__id"), F.col("first.text_key").alias("__key"), F.col("first.rows").alias("__rows")
+    )
+    kept = stored(chosen, "kept")
 
     def among(wanted: DataFrame) -> DataFrame:
-        same = column(doc_id).eqNullSafe(wanted["doc_id"]) & (F.xxhash64(column(text)) == wanted["text_key"])
+        same = column(doc_id).eqNullSafe(wanted["__id"]) & (F.xxhash64(column(text)) == wanted["__key"])
         return docs.join(wanted, same, "left_semi")
 
-    once = among(kept.filter("rows = 1"))
-    return once.union(among(kept.filter("rows > 1")).dropDuplicates([doc_id, text]))
+    once = among(kept.filter("__rows = 1"))
+    return once.union(among(kept.filter("__rows > 1")).dropDuplicates([doc_id, text]))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
