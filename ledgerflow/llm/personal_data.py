@@ -1,13 +1,17 @@
 """Find and remove personal data, and the words that would give it away.
 
 Four kinds of personal data have a fixed form: e-mail addresses, IP addresses, payment card
-numbers and phone numbers.  Blanking them is not enough if a word beside them identifies the
-same person.  So the corpus tells how much a term reveals: with the information content
+numbers and phone numbers.  Blanking them is not enough if a word in the same text identifies
+the same person.  So the corpus tells how much a term reveals: with the information content
 ``IC(e) = log2(N / n_e)`` of a value ``e`` that ``n_e`` of ``N`` documents hold, and the
 pointwise mutual information ``PMI(t, e) = log2(N * n_te / (n_t * n_e))`` of a term that
-stands near it, the term discloses the share ``PMI / IC`` of the value.  A term found nowhere
-else discloses all of it; a common word, nothing.  In documents with that value, terms above
-one threshold are generalised and terms above a higher one removed.
+shares ``n_te`` documents with it, the term discloses the share ``PMI / IC`` of the value.  A
+term found nowhere else discloses all of it; a common word, nothing.  In documents with that
+value, terms above one threshold are generalised and terms above a higher one removed.
+
+Few shared texts are weak evidence: with ``m`` different ones, ``n_te`` counts only
+``m^2 / (m^2 + 1)`` of its size.  So a name beside an address that occurs once is judged too,
+and in a corpus of up to a million documents it is generalised, not removed.
 
 Everything is DataFrame expressions.
 """
@@ -34,17 +38,14 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TERM = r"\p{L}{3,}+"
-NEAR = 80  # characters on either side of a value in which a term counts as near it
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """Shares of a value's information above which its terms go, and how many different
-    surroundings of the value a term must appear in to be judged at all."""
+    """Shares of a value's information above which its terms go."""
 
     generalise: float = 0.8
     remove: float = 0.95
-    contexts: int = 3
 
 
 def _digits(value: Column) -> Column:
@@ -106,47 +107,63 @@ def _terms(text: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure(), text: str = "text") -> DataFrame:
-    """(value, term, disclosure) for the terms that disclose a value to at least
-    ``rule.generalise``, estimated over all of ``docs``."""
-    body = F.coalesce(column(text), F.lit(""))
-    texts = docs.select(body.alias("text"))
-    before = F.substring("text", F.greatest(F.col("s.start") - NEAR, F.lit(0)) + 1, F.least("s.start", F.lit(NEAR)))
-    after = F.substring("text", F.col("s.end") + 1, F.lit(NEAR))
-    # A word that the edge of the surroundings cuts off is left out.
-    near = F.concat(
-        _terms(F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")), _terms(F.regexp_replace(after, r"[\p{L}\p{N}]+\z", ""))
-    )
+    """(text_key, term, disclosure) for the terms of a text that disclose one of its values to
+    at least ``rule.generalise``, estimated over all of ``docs``.
+
+    ``text_key`` is the text's ``xxhash64``: equal texts have equal terms.
+    """
+    texts = docs.select(F.coalesce(column(text), F.lit("")).alias("text"))
+    # Of the four forms only e-mail addresses hold letters; those are no terms.
+    prose = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", EMAIL, " ")).otherwise(F.col("text"))
+    terms = F.array_distinct(_terms(prose))
     mentions = stored(
         texts.withColumn("spans", base_spans(F.col("text")))
         .filter(F.size("spans") > 0)
-        .select(F.monotonically_increasing_id().alias("doc"), "text", F.explode("spans").alias("s"))
-        .select("doc", F.col("s.value").alias("value"), F.xxhash64(before, after).alias("context"), near.alias("terms")),
+        .select(
+            F.xxhash64("text").alias("text_key"),
+            F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
+            terms.alias("terms"),
+        )
+        .groupBy("text_key")
+        .agg(F.count("*").alias("copies"), F.first("values").alias("values"), F.first("terms").alias("terms")),
         "mentions",
     )
-    pairs = mentions.select("doc", "value", "context", F.explode(F.array_distinct("terms")).alias("term"))
-    often = (
-        pairs.groupBy("value", "term", "context").count()
-        .groupBy("value", "term").count().filter(F.col("count") >= rule.contexts).select("value", "term")
-    )
-    often = stored(often, "near-terms")
-    schema = "value string, term string, disclosure double"
-    if often.isEmpty():
-        return docs.sparkSession.createDataFrame([], schema)
+    if mentions.isEmpty():
+        return docs.sparkSession.createDataFrame([], "text_key bigint, term string, disclosure double")
     total = docs.count()
-    with_value = mentions.select("value", "doc").distinct().groupBy("value").agg(F.count("*").alias("n_e"))
-    with_both = pairs.join(often, ["value", "term"]).select("value", "term", "doc").distinct()
-    with_both = with_both.groupBy("value", "term").agg(F.count("*").alias("n_te"))
-    # Counted before the join, so that a common term is one row by then.
-    with_term = (
-        texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("n_t"))
+    # Values that stand in the same texts disclose alike.  They are judged as one, so a long
+    # list of addresses is not paired with each of its words.
+    values = mentions.select("text_key", "copies", F.explode("values").alias("value"))
+    alike = stored(
+        values.groupBy("value").agg(
+            F.sum("copies").alias("n_e"),
+            F.bit_xor("text_key").alias("one"),
+            F.bit_xor(F.xxhash64("text_key")).alias("two"),
+        ),
+        "values",
+    )
+    held = values.join(alike, "value").select("text_key", "one", "two", "n_e").distinct()
+    pairs = stored(
+        held.join(mentions, "text_key").select("text_key", "one", "two", "n_e", "copies", F.explode("terms").alias("term")),
+        "pairs",
     )
+    with_both = pairs.groupBy("one", "two", "n_e", "term").agg(
+        F.sum("copies").alias("n_te"), F.count("*").alias("texts")
+    )
+    with_term = stored(texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_t")), "terms")
     information = F.log2(F.lit(total) / F.col("n_e"))
-    mutual = F.log2(F.lit(total) * F.col("n_te") / (F.col("n_t") * F.col("n_e")))
-    found = with_both.join(with_value, "value").join(with_term, "term").select(
-        "value", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure")
+    seen = F.col("texts") * F.col("texts")
+    share = F.col("n_te") / F.col("n_t") * seen / (seen + 1)
+    disclosure = F.when(information > 0, 1 + F.log2(share) / information).otherwise(0.0)
+    found = stored(
+        with_both.join(with_term, "term").select("one", "two", "term", disclosure.alias("disclosure"))
+        .filter(F.col("disclosure") >= rule.generalise),
+        "disclosures",
+    )
+    return stored(
+        pairs.join(found, ["one", "two", "term"]).groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure")),
+        "text-terms",
     )
-    return stored(found.filter(F.col("disclosure") >= rule.generalise), "disclosures")
 
 
 def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text: str = "text") -> DataFrame:
@@ -159,7 +176,6 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text: s
     found = without(docs, ["spans"]).withColumn("spans", base_spans(body))
     if terms.isEmpty():
         return found
-    # Equal texts have equal spans, so terms are gathered per text, by its hash.
     key = F.xxhash64(body)
     either = lambda kept: F.concat(
         F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"),
@@ -168,10 +184,7 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text: s
     )
     removed = F.col("disclosure") >= rule.remove
     patterns = (
-        found.select(key.alias("__key"), F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
-        .join(terms, "value")
-        .groupBy("__key", "term").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("__key")
+        terms.groupBy(F.col("text_key").alias("__key"))
         .agg(
             F.when(F.count_if(~removed) > 0, either(~removed)).alias("__general"),
             F.when(F.count_if(removed) > 0, either(removed)).alias("__removed"),

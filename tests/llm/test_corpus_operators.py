@@ -126,6 +126,15 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[91][0] == "é [ip] 999.1.1.1 [email][email]"
 
 
+def test_names_beside_a_value_that_occurs_once_are_generalised(spark):
+    rows = [(k, prose(k, 60)) for k in range(200)]
+    rows += [(900, f"Zorblat {prose(900, 60)} zed@mail.org {prose(901, 60)} Quibnor")]
+    clean = personal_data.remove_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    got = {r.doc_id: r.text for r in clean.collect()}
+    assert got.pop(900) == f"[name] {prose(900, 60)} [email] {prose(901, 60)} [name]"
+    assert got == dict(rows[:200])
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = bpe.Encoder(bpe.with_lexicon(bpe.load_merges(path), ["the", "then", "hen", "a,", "", "b\n"]))
