@@ -23,8 +23,10 @@ SYMBOLS = r"[^#*$%&|<>]+"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VECTOR = ["x0", "x1", "x2", "x3"]
-# Spread below which a statistic never counts as unusual, in the order of VECTOR.
-LEAST_SPREAD = [0.04, 0.06, 0.1, 0.1]
+# Spread below which a statistic never counts as unusual, in the order of VECTOR: about what
+# chance moves in a text of 50 words.  Each leaves room for a statistic to be far off by itself
+# where the base rules pass; with the last, 40 % repeated words are, however short the text.
+LEAST_SPREAD = [0.04, 0.06, 0.1, 0.034]
 CORE = 0.75
 STEPS = 3
 # Median of the chi-square distribution with four degrees of freedom, and the point that

@@ -103,6 +103,22 @@ def test_outliers_are_rejected_and_plain_texts_kept(spark):
     assert kept == set(range(150))
 
 
+def varied(seed: int, count: int) -> list[str]:
+    rng = random.Random(seed)
+    return [rng.choice(WORDS) + rng.choice("abcdefgh") + rng.choice("abcdefgh") for _ in range(count)]
+
+
+def test_repeated_words_alone_reject_a_text(spark):
+    rows = [(k, " ".join(varied(k, 100)), "en", "s") for k in range(150)]
+    for k, again in enumerate((21, 23, 24)):
+        words = varied(1000 + k, 100 - again)
+        rows.append((1000 + k, " ".join(words + words[:again]), "en", "s"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    got = quality_rules.apply_quality_rules(docs).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(150))
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     item = " ".join(f"w{k}" for k in range(30))
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id int, text string")
