@@ -170,26 +170,28 @@ def apply_quality_rules(
 
     ``distance`` is the squared robust distance from the documents that share the values of
     ``by``, nulls being a value like any other; it is null where the base rules fail, and such
-    documents do not enter the estimates.  Groups of fewer than ``GROUP_ROWS`` documents are
-    estimated together.  The text itself is dropped; columns named like an added one are
-    replaced.
+    documents do not enter the estimates.  Documents of a group of fewer than ``GROUP_ROWS`` are
+    measured against all that share the first value of ``by``, however few: languages differ too
+    much to be a yardstick for one another.  The text itself is dropped; columns named like an
+    added one are replaced.
     """
-    keys = [part for c in by for part in (column(c).isNull(), column(c))]
-    counted = without(
-        text_counts(docs.withColumn("__key", F.xxhash64(*keys)), text), [text, "base_failed", "distance", "kept"]
-    )
+    key = lambda names: F.xxhash64(*[part for c in names for part in (column(c).isNull(), column(c))])
+    keyed = docs.withColumns({"__key": key(by), "__wide": key(by[:1])})
+    counted = without(text_counts(keyed, text), [text, "base_failed", "distance", "kept"])
     rows = stored(counted.withColumn("base_failed", base_failed()), "counts")
-    sizes = rows.filter("not base_failed").groupBy("__key").count().filter(F.col("count") >= GROUP_ROWS)
-    rows = rows.join(sizes.select("__key", F.col("__key").alias("group")), "__key", "left").withColumn(
-        "group", F.coalesce("group", F.lit(0))
-    )
-    vectors = rows.filter("not base_failed").select("group", *[x.alias(n) for n, x in _vector().items()])
+    passed = rows.filter("not base_failed")
+    sizes = stored(passed.groupBy("__key", "__wide").agg(F.count("*").alias("size")), "sizes")
+    large, small = sizes.filter(F.col("size") >= GROUP_ROWS), sizes.filter(F.col("size") < GROUP_ROWS)
+    own = large.select("__key", F.col("__key").alias("group"))
+    wide = sizes.join(small.select("__wide").distinct(), "__wide", "left_semi").select("__key", F.col("__wide").alias("group"))
+    vectors = passed.join(own.union(wide), "__key").select("group", *[x.alias(n) for n, x in _vector().items()])
+    rows = rows.join(own, "__key", "left").withColumn("group", F.coalesce("group", "__wide"))
     fits = stored(robust_fits(stored(vectors, "vectors")), "fits")
     return (
         rows.withColumns(_vector()).join(fits, "group", "left")
         .withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale")))
         .withColumn("kept", F.coalesce(F.col("distance") <= far, F.lit(False)))
-        .drop("group", "__key", *VECTOR, *[c for c in fits.columns if c != "group"])
+        .drop("group", "__key", "__wide", *VECTOR, *[c for c in fits.columns if c != "group"])
     )
 
 

@@ -119,6 +119,13 @@ def test_repeated_words_alone_reject_a_text(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(150))
 
 
+def test_small_sources_are_measured_against_their_own_language(spark):
+    rows = [(k, " ".join(varied(k, 100)), "en", f"s{k % 9}") for k in range(270)]
+    rows += [(1000 + k, " ".join(w + "lainen" for w in varied(k, 100)), "fi", f"s{k % 9}") for k in range(27)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    assert quality_rules.apply_quality_rules(docs).filter("not kept").count() == 0
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     item = " ".join(f"w{k}" for k in range(30))
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id int, text string")
