@@ -236,6 +236,11 @@ def remove_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text:
     return cleaned.withColumnsRenamed({new: old for old, new in own.items()}).select(*map(column, docs.columns))
 
 
+def _count(rank: int) -> Column:
+    """How many of a document's spans are of one kind."""
+    return F.size(F.filter("spans", lambda span: span["rank"] == rank)).cast("bigint")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans as kind:start:end."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -243,8 +248,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["rank"] + 1), s["start"], s["end"])), ","
     )
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)
-    ]
+    counts = [_count(k).alias(f"n_{KINDS[k]}") for k in range(4)]
     base = F.sha2(written(F.filter("spans", lambda s: s["rank"] < 4)), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), written(F.col("spans")).alias("spans"))

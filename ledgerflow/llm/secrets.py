@@ -18,7 +18,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import append_columns, column, read_table
@@ -226,6 +226,11 @@ def find_secrets(docs: DataFrame, model: SecretField, text: str = "text") -> Dat
     return append_columns(docs, added, lambda: lambda texts: [list(map(search, texts))], text)
 
 
+def _count(rank: int) -> Column:
+    """How many of a document's spans are of one kind."""
+    return F.size(F.filter("spans", lambda span: span["rank"] == rank)).cast("bigint")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, and all spans as kind:start:end."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -234,6 +239,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["rank"] + 1), s["start"], s["end"])), ","
     )
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_count(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     base = F.sha2(written(F.filter("spans", lambda s: s["rank"] < 3)), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), written(F.col("spans")).alias("spans"))
