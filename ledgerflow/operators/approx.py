@@ -163,3 +163,34 @@ def approx_top_flow_users(
         .where(F.col("rank") <= k)
         .select("user_id", "estimated_flow", "max_error", "rank", "certain")
     )
+
+
+# Nodes of a stored summary, as a power of two.  Merged summaries err by about
+# 1.04 / sqrt(2^SUMMARY_LOG_SIZE): 0.6 % relative standard error.
+SUMMARY_LOG_SIZE = 15
+
+
+def daily_account_summaries(ledger: DataFrame, log_size: int = SUMMARY_LOG_SIZE) -> DataFrame:
+    """One mergeable summary (HLL sketch) of the active accounts per report day, for storing."""
+    return ledger.groupBy("report_date").agg(F.hll_sketch_agg("user_id", F.lit(log_size)).alias("accounts"))
+
+
+def active_users_between(summaries: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """One row: estimated distinct accounts active from ``start`` to ``end``, from stored summaries."""
+    days = summaries.where(F.col("report_date").between(F.lit(start), F.lit(end)))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("accounts"))
+    return days.agg(F.coalesce(merged.cast("double"), F.lit(0.0)).alias("approx_users"))
+
+
+def active_users_trailing(summaries: DataFrame, windows: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Estimated distinct accounts of the last days, for every report day with a summary.
+
+    ``windows`` are lengths in calendar days.  The summaries, one per day, are merged inside
+    a sliding window, so none is copied for each period it belongs to.
+    """
+    estimates = []
+    for days in windows:
+        period = Window.orderBy(F.unix_date("report_date")).rangeBetween(1 - days, 0)
+        merged = F.hll_sketch_estimate(F.hll_union_agg("accounts").over(period)).cast("double")
+        estimates.append(F.struct(F.lit(days).alias("window_days"), merged.alias("approx_users")))
+    return summaries.select("report_date", F.array(*estimates).alias("estimates")).select("report_date", F.inline("estimates"))

@@ -427,6 +427,7 @@ def backtest_days(
     cutoffs: list[_dt.date],
     days: int = 30,
     rate_days: int = 7,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Predicted and actual totals of every horizon day of every cutoff.
 
@@ -434,9 +435,10 @@ def backtest_days(
     cutoff's history is the full feature table up to it.  Rows are tagged with their
     cutoffs by an array filter, all fits run as one grouped job, and all horizons are
     scored together.  ``features`` holds all days, also those after the cutoffs, whose
-    totals are the actual ones (0 for a day without a known total).
+    totals are the actual ones (0 for a day without a known total), unless ``daily`` gives
+    the actual ``total_purchase`` and ``total_redeem``, nulls included.
     """
-    actual = features.select(
+    actual = (features if daily is None else daily).select(
         "report_date",
         F.col("total_purchase").alias("actual_purchase"),
         F.col("total_redeem").alias("actual_redeem"),
@@ -444,6 +446,57 @@ def backtest_days(
     return _backtest(features, actual, yields, rates, cutoffs, [], days, rate_days)
 
 
+def forecast_intervals(scored: DataFrame, cutoff: _dt.date, miss_one_in: int = 10) -> DataFrame:
+    """The forecast from ``cutoff`` with limits that past forecasts would mostly have kept.
+
+    ``scored`` comes from :func:`backtest_days` with ``cutoff`` and earlier cutoffs.  Per
+    target, the earlier forecasts' errors are put in order, and the limits lie as far from the
+    prediction as the error that one in ``miss_one_in`` exceeds.  With too few past errors for
+    that, both limits are null.
+    """
+    targets = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"predicted_{t}").alias("prediction"), F.col(f"actual_{t}").alias("actual"))
+        for t in TARGETS
+    ])
+    days = scored.select("cutoff", "report_date", F.inline(targets))
+    error = F.when(F.col("cutoff") < F.lit(cutoff), F.abs(F.col("prediction") - F.col("actual")))
+    # At most one error per past horizon day; nulls are not collected.
+    errors = days.groupBy("target").agg(F.sort_array(F.collect_list(error)).alias("errors"))
+    allowed = F.size("errors") - F.expr(f"(size(errors) + 1) div {miss_one_in}").cast("int")
+    margins = errors.select("target", F.get("errors", allowed).alias("margin"))
+    return days.where(F.col("cutoff") == F.lit(cutoff)).join(broadcast_if_small(margins), "target").select(
+        "target", "report_date", "prediction",
+        (F.col("prediction") - F.col("margin")).alias("lower"),
+        (F.col("prediction") + F.col("margin")).alias("upper"),
+        "actual",
+    )
+
+
+def cash_reserve_plan(scored: DataFrame, cutoff: _dt.date) -> DataFrame:
+    """Cash to hold at ``cutoff`` to meet the net outflows of each of the days after it.
+
+    ``scored`` comes from :func:`backtest_days` with ``cutoff`` and earlier cutoffs.  For every
+    number of days ahead the reserve is the forecast net outflow up to then plus the most by
+    which an earlier forecast fell short over as many days, and never less than nothing.
+    """
+    predicted = F.col("predicted_redeem") - F.col("predicted_purchase")
+    actual = F.coalesce("actual_redeem", F.lit(0)) - F.coalesce("actual_purchase", F.lit(0))
+    so_far = Window.partitionBy("cutoff").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = scored.select(
+        "cutoff", F.date_diff("report_date", "cutoff").alias("days_ahead"),
+        F.sum(predicted).over(so_far).alias("outflow"), F.sum(actual - predicted).over(so_far).alias("miss"),
+    )
+    now = F.col("cutoff") == F.lit(cutoff)
+    plan = days.groupBy("days_ahead").agg(
+        F.max(F.when(now, F.col("outflow"))).alias("expected_outflow"), F.max(F.when(~now, F.col("miss"))).alias("worst_miss")
+    )
+    reserve = F.col("expected_outflow") + F.coalesce("worst_miss", F.lit(0.0))
+    return plan.select(
+        "days_ahead", F.date_add(F.lit(cutoff), F.col("days_ahead")).alias("report_date"), "expected_outflow",
+        F.greatest(reserve, F.lit(0.0)).alias("reserve"),
+    ).orderBy("days_ahead")
+
+
 def forecast_score(scored: DataFrame) -> DataFrame:
     """Points per cutoff of the forecasts from :func:`backtest_days`.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import activity, cities, flows, forecast as fc, model_selection
-from ledgerflow.operators.features import daily_features_from_raw
+from ledgerflow.operators.features import daily_features_from_raw, daily_summary_from_raw, features_from_summary
 from ledgerflow.sources.csv_io import read_csv, write_csv
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.sources.tables import read_raw_ledger, read_table, typed_rates, typed_yields
@@ -154,3 +154,46 @@ def model_selection_job(
     chosen = model_selection.chosen_forecast(forecasts, comparison, cutoff)
     write_csv(fc.rounded_forecast(chosen).coalesce(1), f"{out_dir}/forecast")
     return comparison
+
+
+def _backtested(
+    spark: SparkSession, tables: str, cutoffs: list[_dt.date], days: int, rate_days: int
+) -> DataFrame:
+    """Forecast and actual totals after every cutoff, with one pass over the ledger."""
+    yields = typed_yields(read_table(spark, tables, "fund_yield"))
+    rates = typed_rates(read_table(spark, tables, "bank_rate"))
+    daily = daily_summary_from_raw(read_raw_ledger(spark, tables)).checkpoint()
+    features = features_from_summary(daily, yields, rates).checkpoint()
+    return fc.backtest_days(features, yields, rates, cutoffs, days, rate_days, daily).checkpoint()
+
+
+def forecast_interval_job(
+    spark: SparkSession,
+    tables: str,
+    out_dir: str,
+    past_cutoffs: list[_dt.date],
+    cutoff: _dt.date = _dt.date(2014, 8, 31),
+    days: int = 30,
+    rate_days: int = 7,
+) -> DataFrame:
+    """Forecast with 90% limits taken from the errors at ``past_cutoffs``; writes it as CSV."""
+    scored = _backtested(spark, tables, [*past_cutoffs, cutoff], days, rate_days)
+    limits = fc.forecast_intervals(scored, cutoff).orderBy("target", "report_date").checkpoint()
+    write_csv(limits.drop("actual").coalesce(1), f"{out_dir}/forecast_intervals")
+    return limits
+
+
+def cash_reserve_job(
+    spark: SparkSession,
+    tables: str,
+    out_dir: str,
+    past_cutoffs: list[_dt.date],
+    cutoff: _dt.date = _dt.date(2014, 8, 31),
+    days: int = 30,
+    rate_days: int = 7,
+) -> DataFrame:
+    """Plan the cash to hold for the days after ``cutoff`` and write it as CSV, sorted by date."""
+    scored = _backtested(spark, tables, [*past_cutoffs, cutoff], days, rate_days)
+    plan = fc.cash_reserve_plan(scored, cutoff).checkpoint()
+    write_csv(plan.coalesce(1), f"{out_dir}/cash_reserve")
+    return plan

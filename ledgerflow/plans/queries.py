@@ -17,6 +17,7 @@ from ledgerflow.operators import (
     accounts,
     activity,
     approx,
+    balances,
     cities,
     corrections,
     features as feat,
@@ -25,6 +26,8 @@ from ledgerflow.operators import (
     market,
     quality,
     ranking,
+    series,
+    sessions,
 )
 from ledgerflow.plans import jobs, sql_reports
 from ledgerflow.session import checkpoint_root, run_folder
@@ -48,6 +51,8 @@ BACKTEST_CUTOFFS = [
     _dt.date(2014, 8, 31),
 ]
 
+MONTH_ENDS = [_dt.date(2013 + m // 12, m % 12 + 1, 1) - _dt.timedelta(days=1) for m in range(7, 21)]
+
 
 def _ledger(spark, root, start=None, end=None) -> DataFrame:
     return ledger_io.ingest(read_raw_ledger(spark, root, start, end))
@@ -272,6 +277,34 @@ def daily_fund_balance(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_fund_balance(_ledger(spark, root))
 
 
+def balance_known_at(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balances as known when the month was closed, next to those known today."""
+    return balances.balance_known_at(_ledger(spark, root, end=MONTH_ENDS[-1]), MONTH_ENDS)
+
+
+def holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: the largest holders' share of the fund, and how few accounts own half."""
+    return balances.holder_concentration(_ledger(spark, root))
+
+
+def account_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long accounts hold money before they empty."""
+    return balances.account_survival(_ledger(spark, root))
+
+
+def activity_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of saving and drawing months that at least 5% of the accounts go through."""
+    return sessions.activity_patterns(quality.ledger_deduplicated(_ledger(spark, root)))
+
+
+def active_users_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated accounts active in the 7, 30 and 90 days up to every report day, from stored
+    daily summaries."""
+    path = run_folder(spark, "account_summaries")
+    approx.daily_account_summaries(_ledger(spark, root)).write.parquet(path)
+    return approx.active_users_trailing(spark.read.parquet(path))
+
+
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct accounts per month (HyperLogLog++)."""
     return approx.approx_monthly_active_users(_ledger(spark, root))
@@ -343,6 +376,21 @@ def daily_flow_by_city(spark: SparkSession, root: str) -> DataFrame:
     return cities.daily_flow_by_city(_ledger(spark, root), _profiles(spark, root))
 
 
+def flow_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and accounts by month, city and sex with all subtotals."""
+    return cities.flow_cube(_ledger(spark, root), _profiles(spark, root))
+
+
+def flow_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a city's daily flow moved to a lasting new level."""
+    return series.flow_change_points(daily_flow_by_city(spark, root))
+
+
+def flow_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, weekly pattern and remainder of daily purchases and redemptions."""
+    return series.flow_decomposition(daily_flow(spark, root))
+
+
 def monthly_flow_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals and distinct accounts per city."""
     return cities.monthly_flow_by_city(_ledger(spark, root), _profiles(spark, root))
@@ -543,6 +591,20 @@ def forecast_model_selection(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The September 2014 forecast with 90% limits from the errors at six earlier month ends."""
+    return jobs.forecast_interval_job(
+        spark, root, run_folder(spark, "forecast_intervals"), BACKTEST_CUTOFFS[:-1], CUTOFF, HORIZON_DAYS, RATE_DAYS
+    )
+
+
+def cash_reserve_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Cash to hold at the cutoff for each of the next 30 days, by past forecast errors."""
+    return jobs.cash_reserve_job(
+        spark, root, run_folder(spark, "cash_reserve"), BACKTEST_CUTOFFS[:-1], CUTOFF, HORIZON_DAYS, RATE_DAYS
+    )
+
+
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """30-day forecast in which each predicted day becomes the next day's lag."""
     yields, rates = _market(spark, root)
