@@ -2,16 +2,17 @@
 
 Four kinds of personal data have a fixed form: e-mail addresses, IP addresses, payment card
 numbers and phone numbers.  Blanking them is not enough if a word in the same text identifies
-the same person.  So the corpus tells how much a term reveals: with the information content
-``IC(e) = log2(N / n_e)`` of a value ``e`` that ``n_e`` of ``N`` documents hold, and the
-pointwise mutual information ``PMI(t, e) = log2(N * n_te / (n_t * n_e))`` of a term that
-shares ``n_te`` documents with it, the term discloses the share ``PMI / IC`` of the value.  A
-term found nowhere else discloses all of it; a common word, nothing.  In documents with that
-value, terms above one threshold are generalised and terms above a higher one removed.
-
-Few shared texts are weak evidence: with ``m`` different ones, ``n_te`` counts only
-``m^2 / (m^2 + 1)`` of its size.  So a name beside an address that occurs once is judged too,
-and in a corpus of up to a million documents it is generalised, not removed.
+the same person.  So the corpus tells how much a term reveals: if ``n_te`` of the ``n_t``
+documents with a term hold a value ``e``, the term discloses it with the chance
+``P = n_te / n_t``.  Of the ``IC(e)`` bits that single out the value, the pointwise mutual
+information ``PMI(t, e) = IC(e) + log2(P)`` is then known, and ``-log2(P)`` bits stay open,
+whatever the size of the corpus.  In documents with that value, terms above one chance are
+generalised and terms above a higher one removed.
+
+A few shared texts are weak evidence, since every text has words of its own.  ``P`` is
+therefore lowered to what ``m`` different texts prove: by ``m^2 / (m^2 + 1)`` for words written
+like names, which a single text is enough to generalise, and to the lower limit of a 95 %
+confidence interval for all others, which takes four texts.
 
 Everything is DataFrame expressions.
 """
@@ -38,14 +39,17 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TERM = r"\p{L}{3,}+"
+# A capitalised word that does not begin a sentence, except the first of a text or line.
+NAME = r"""(?<![\p{L}\p{N}])(?<![.!?]["')\]]{0,2}\s{1,3})\p{Lu}\p{L}{2,}+"""
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """Shares of a value's information above which its terms go."""
+    """Chances of disclosing a value from which on a term goes."""
 
-    generalise: float = 0.8
-    remove: float = 0.95
+    generalise: float = 0.5
+    remove: float = 0.9
+    doubt: float = 0.05
 
 
 def _digits(value: Column) -> Column:
@@ -116,13 +120,15 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure(), text: str
     # Of the four forms only e-mail addresses hold letters; those are no terms.
     prose = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", EMAIL, " ")).otherwise(F.col("text"))
     terms = F.array_distinct(_terms(prose))
+    names = F.array_distinct(F.transform(F.regexp_extract_all(prose, F.lit(NAME), F.lit(0)), F.lower))
+    marked = lambda words, named: F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(named).alias("named")))
     mentions = stored(
         texts.withColumn("spans", base_spans(F.col("text")))
         .filter(F.size("spans") > 0)
         .select(
             F.xxhash64("text").alias("text_key"),
             F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
-            terms.alias("terms"),
+            F.concat(marked(names, True), marked(F.array_except(terms, names), False)).alias("terms"),
         )
         .groupBy("text_key")
         .agg(F.count("*").alias("copies"), F.first("values").alias("values"), F.first("terms").alias("terms")),
@@ -144,17 +150,18 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure(), text: str
     )
     held = values.join(alike, "value").select("text_key", "one", "two", "n_e").distinct()
     pairs = stored(
-        held.join(mentions, "text_key").select("text_key", "one", "two", "n_e", "copies", F.explode("terms").alias("term")),
+        held.join(mentions, "text_key").select("text_key", "one", "two", "n_e", "copies", F.inline("terms")),
         "pairs",
     )
     with_both = pairs.groupBy("one", "two", "n_e", "term").agg(
-        F.sum("copies").alias("n_te"), F.count("*").alias("texts")
+        F.sum("copies").alias("n_te"), F.count("*").alias("texts"), F.max("named").alias("named")
     )
     with_term = stored(texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_t")), "terms")
-    information = F.log2(F.lit(total) / F.col("n_e"))
     seen = F.col("texts") * F.col("texts")
-    share = F.col("n_te") / F.col("n_t") * seen / (seen + 1)
-    disclosure = F.when(information > 0, 1 + F.log2(share) / information).otherwise(0.0)
+    proven = F.when(F.col("named"), seen / (seen + 1)).otherwise(F.pow(F.lit(rule.doubt), 1 / (F.col("texts") + 1)))
+    chance = F.col("n_te") / F.col("n_t") * proven
+    # A term must at least double the chance that any document holds the value.
+    disclosure = F.when(chance >= 2 * F.col("n_e") / total, chance).otherwise(0.0)
     found = stored(
         with_both.join(with_term, "term").select("one", "two", "term", disclosure.alias("disclosure"))
         .filter(F.col("disclosure") >= rule.generalise),
