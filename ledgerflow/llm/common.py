@@ -106,6 +106,15 @@ def append_columns(
     return source.mapInArrow(run, schema)
 
 
+def text_part(text: Column, letters: int) -> Column:
+    """The text, or ``letters`` characters in a row from anywhere in a longer one.
+
+    Where they begin depends on the text alone, so equal texts give equal parts.
+    """
+    spare = F.greatest(F.length(text) - letters, F.lit(0)) + 1
+    return F.substr(text, (F.pmod(F.xxhash64(text), spare) + 1).cast("int"), F.lit(letters))
+
+
 def bounded_sample(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
     """About ``rows`` rows of ``df`` drawn uniformly, or all of them if there are fewer."""
     total = df.count()

@@ -106,7 +106,9 @@ class ItemIndex:
         documents = [np.array([number(w, 0) for w in words_of(t)], np.int64) for t in texts]
         # Texts are searched as one sequence.  The gap between two keeps shingles apart.
         gap = np.full(SHINGLE_WORDS, -1, np.int64)
-        sequence = np.concatenate([part for ids in documents for part in (ids, gap)] or [gap])
+        # Behind the last one there is room for the longest item, as there is behind the others.
+        room = -np.arange(1, 1 + int(self.lengths.max(initial=0)))
+        sequence = np.concatenate([*[part for ids in documents for part in (ids, gap)], room])
         sizes = np.array([len(ids) for ids in documents], np.int64)
         begins = np.cumsum(sizes + SHINGLE_WORDS) - sizes - SHINGLE_WORDS
         for width, known in self.known.items():

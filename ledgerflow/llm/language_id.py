@@ -19,14 +19,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import append_columns, bounded_sample, column, id_bucket, read_table, without
+from ledgerflow.llm.common import append_columns, column, id_bucket, read_table, text_part, without
+from ledgerflow.operators.joins import broadcast_if_small
 
 BUCKETS = 1 << 15
 DIM = 12
 SUBWORDS = (3, 4)
 PART = 1 << 17
 SAMPLE_DOCUMENTS = 6000
-SAMPLE_BYTES = 20_000
+SAMPLE_LETTERS = 10_000
 UPDATES, RATE = 30_000, 2.0
 # Share of accepted predictions that must be right on the texts kept aside.
 ACCURACY = 0.99
@@ -152,9 +153,16 @@ def calibrated(model: LanguageModel, texts: list[bytes], target: np.ndarray) ->
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit a model on about ``SAMPLE_DOCUMENTS`` texts of up to ``SAMPLE_BYTES`` with a language."""
-    rows = docs.select(column(text).cast("binary").alias("text"), column(lang).alias("lang")).dropna()
-    sample = bounded_sample(rows.filter(F.octet_length("text") <= SAMPLE_BYTES), SAMPLE_DOCUMENTS).collect()
+    """Fit a model on about ``SAMPLE_DOCUMENTS`` texts, drawn evenly from all languages.
+
+    A language with fewer texts than its share gives all.  Of a long text a part of
+    ``SAMPLE_LETTERS`` characters counts.  Rows without a text or a language teach nothing.
+    """
+    rows = docs.select(column(text).alias("text"), column(lang).alias("lang")).dropna()
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    even = SAMPLE_DOCUMENTS / max(sizes.count(), 1)
+    drawn = rows.join(broadcast_if_small(sizes), "lang").filter(F.rand(7) < even / F.col("rows"))
+    sample = drawn.select(text_part(F.col("text"), SAMPLE_LETTERS).cast("binary").alias("text"), "lang").collect()
     sample.sort(key=lambda r: (r["lang"], bytes(r["text"])))
     return train([bytes(r["text"]) for r in sample], [r["lang"] for r in sample])
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import (
-    PIECE_BYTES, append_columns, bounded_sample, column, id_bucket, pieces, read_table, stored, without,
+    PIECE_BYTES, append_columns, bounded_sample, column, id_bucket, pieces, read_table, stored, text_part,
+    without,
 )
 
 WORD_UNITS, CLASS_UNITS = 500, 200
@@ -159,7 +160,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.nda
     """
     frequency = vocabulary.unit_counts / max(vocabulary.unit_counts.sum(), 1)
     texts = docs.select(column(text).cast("binary").alias("text"))
-    few = bounded_sample(texts.filter(F.octet_length("text") <= 20_000), 1000).collect()
+    few = bounded_sample(docs.select(text_part(column(text), 10_000).cast("binary").alias("text")).dropna(), 1000).collect()
     sequence = [x for r in few for x in (vocabulary.read(bytes(r["text"]))[0], [END, END])]
     start = fresh(frequency)
     start_seen = np.full_like(start, 1e-2)

@@ -17,14 +17,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import append_columns, bounded_sample, column, id_bucket, read_table
+from ledgerflow.llm.common import append_columns, bounded_sample, column, id_bucket, read_table, text_part
 
 STEP, SPAN = 4, 4  # a chunk is SPAN steps of STEP bytes
 DIM, FILTERS = 4, 24
 # Bytes scored at once; longer texts are read in parts that overlap by a chunk.
 PART = 1 << 17
 SAMPLE_DOCUMENTS = 12_000
-SAMPLE_BYTES = 20_000
+SAMPLE_LETTERS = 10_000
 UPDATES, BATCH, RATE = 2200, 32, 0.01
 
 
@@ -145,16 +145,17 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 3) -> ByteNetwork:
 def train_quality_classifier(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> ByteNetwork:
-    """Fit the network on about ``SAMPLE_DOCUMENTS`` labelled texts of up to ``SAMPLE_BYTES``.
+    """Fit the network on about ``SAMPLE_DOCUMENTS`` labelled texts.
 
+    Of a long text a part of ``SAMPLE_LETTERS`` characters counts.
     Rows with a null label or text teach nothing.
     """
     chosen = bounded_sample(
         labels.select(column(doc_id).alias("id"), column(label).cast("float").alias("label")).dropna(), SAMPLE_DOCUMENTS
     )
-    texts = docs.select(column(doc_id).alias("id"), column(text).cast("binary").alias("text"))
-    short = texts.filter(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = short.join(F.broadcast(chosen), "id").collect()  # both bounds are proven above
+    texts = docs.select(column(doc_id).alias("id"), column(text).alias("text")).dropna()
+    found = texts.join(F.broadcast(chosen), "id")  # both bounds are proven above
+    rows = found.select("id", text_part(F.col("text"), SAMPLE_LETTERS).cast("binary").alias("text"), "label").collect()
     rows.sort(key=lambda r: (r["id"], bytes(r["text"])))
     return train([bytes(r["text"]) for r in rows], np.array([r["label"] for r in rows], np.float32))
 

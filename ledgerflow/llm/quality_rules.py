@@ -175,9 +175,12 @@ def apply_quality_rules(
     much to be a yardstick for one another.  The text itself is dropped; columns named like an
     added one are replaced.
     """
+    docs = without(docs, [*COUNTS, "base_failed", "distance", "kept"])
     key = lambda names: F.xxhash64(*[part for c in names for part in (column(c).isNull(), column(c))])
     keyed = docs.withColumns({"__key": key(by), "__wide": key(by[:1])})
-    counted = without(text_counts(keyed, text), [text, "base_failed", "distance", "kept"])
+    # The documents' own columns are renamed, so that none clashes with those of the estimates.
+    own_names = {c: f"__own{i}" for i, c in enumerate(docs.columns) if c != text}
+    counted = without(text_counts(keyed.withColumnsRenamed(own_names), text), [text])
     rows = stored(counted.withColumn("base_failed", base_failed()), "counts")
     passed = rows.filter("not base_failed")
     sizes = stored(passed.groupBy("__key", "__wide").agg(F.count("*").alias("size")), "sizes")
@@ -192,6 +195,7 @@ def apply_quality_rules(
         .withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale")))
         .withColumn("kept", F.coalesce(F.col("distance") <= far, F.lit(False)))
         .drop("group", "__key", "__wide", *VECTOR, *[c for c in fits.columns if c != "group"])
+        .withColumnsRenamed({new: old for old, new in own_names.items()})
     )
 
 

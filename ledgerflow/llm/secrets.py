@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import append_columns, column, read_table
+from ledgerflow.llm.common import append_columns, column, read_table, text_part
 
 KINDS = ["assign", "access", "hex", "tagged"]
 ASSIGN = re.compile(
@@ -196,10 +196,10 @@ def train(texts: list[str], seed: int = 11) -> SecretField:
     return model
 
 
-def train_secret_field(docs: DataFrame, text: str = "text", documents: int = 3000, most_bytes: int = 20_000) -> SecretField:
-    """Fit the field on about ``documents`` texts of up to ``most_bytes``, half of them with a
-    word that could be a secret."""
-    texts = docs.select(column(text).alias("text")).filter(F.octet_length("text") <= most_bytes)
+def train_secret_field(docs: DataFrame, text: str = "text", documents: int = 3000, most_letters: int = 10_000) -> SecretField:
+    """Fit the field on about ``documents`` texts, half of them with a word that could be a
+    secret.  Of a long text a part of ``most_letters`` characters counts."""
+    texts = docs.select(text_part(column(text), most_letters).alias("text")).dropna()
     texts = texts.withColumn("likely", F.col("text").rlike(r"[0-9a-f]{32}|AKIA[A-Z0-9]{12}"))
     sizes = {r["likely"]: r["count"] for r in texts.groupBy("likely").count().collect()}
     half = {likely: F.lit(documents / 2 / sizes.get(likely, 1)) for likely in (True, False)}
