@@ -141,18 +141,25 @@ def redemption_history(
     """Accounts with rows in the ``days`` ending on ``cutoff``, and whether they redeemed after it.
 
     The days with rows and the days with redemptions are bitmaps, so repeated rows change
-    nothing and the shuffle carries one small row per account and task.  ``days`` is 64 at most.
+    nothing and the shuffle carries one small row per account and task.  A bitmap holds 64 days.
     """
     age = F.datediff(F.lit(cutoff), F.col("report_date"))
     redeems = F.col("total_redeem_amt") > 0
     seen = age.between(0, days - 1)
-    bit = F.expr(f"shiftleft(1L, datediff(DATE'{cutoff.isoformat()}', report_date))")
+
+    def distinct_days(holds: Column) -> Column:
+        masks = [
+            F.bit_or(F.when(holds & age.between(k, k + 63), F.call_function("shiftleft", F.lit(1).cast("long"), age - k)))
+            for k in range(0, days, 64)
+        ]
+        return sum((F.coalesce(F.bit_count(mask), F.lit(0)) for mask in masks), F.lit(0)).cast("int")
+
     return (
         ledger.where(age.between(-outcome_days, days - 1))
         .groupBy("user_id")
         .agg(
-            F.bit_count(F.bit_or(F.when(seen, bit))).cast("int").alias("active_days"),
-            F.coalesce(F.bit_count(F.bit_or(F.when(seen & redeems, bit))), F.lit(0)).cast("int").alias("redeem_days"),
+            distinct_days(seen).alias("active_days"),
+            distinct_days(seen & redeems).alias("redeem_days"),
             F.min(F.when(seen, age)).alias("idle_days"),
             F.coalesce(F.max((age < 0) & redeems), F.lit(False)).alias("redeemed"),
         )

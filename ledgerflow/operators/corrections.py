@@ -10,15 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.flows import daily_flow
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.sources import store
 from ledgerflow.sources.tables import AMOUNT_COLUMNS, TYPED_LEDGER_SCHEMA
+from ledgerflow.streaming.sinks import BATCH, read_batches, read_latest, write_batch
 
 KEY = ["user_id", "report_date"]
-_TOTALS_COLUMNS = ["report_date", "total_purchase_amt", "total_redeem_amt"]
-DAILY_TOTALS_SCHEMA = "report_date date, total_purchase_amt bigint, total_redeem_amt bigint"
+DAILY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("total_purchase_amt", T.LongType()),
+        T.StructField("total_redeem_amt", T.LongType()),
+    ]
+)
 
 
 def winning_corrections(parsed: DataFrame) -> DataFrame:
@@ -76,21 +83,22 @@ def winners_as_parsed(winners: DataFrame) -> DataFrame:
 
 
 def write_daily_totals(ledger: DataFrame, path: str) -> None:
-    """Store the ledger's daily totals as a table with one partition per report date."""
-    daily_flow(ledger).write.partitionBy("report_date").parquet(path)
+    """Store the ledger's daily totals as the first version of a table at ``path``."""
+    write_batch(daily_flow(ledger), path, 0)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The stored daily totals."""
-    return spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(path).select(*_TOTALS_COLUMNS)
+    """The stored daily totals: each day's latest version."""
+    return read_latest(spark, path, DAILY_TOTALS_SCHEMA, ["report_date"])
 
 
 def refresh_daily_totals(spark: SparkSession, path: str, store_path: str, touched: DataFrame) -> None:
     """Recompute the stored totals of the ``touched`` days from the ledger store.
 
-    Only these days are read from the store and rewritten in the totals table.
+    Only these days are read from the store.  Their totals are added as one more version, a
+    few rows in one small file, which hides the older ones.
     """
     days = broadcast_if_small(touched.select("report_date").distinct())
     fresh = daily_flow(store.read_partitioned(spark, store_path).join(days, "report_date", "left_semi"))
-    writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("report_date").parquet(path)
+    newest = read_batches(spark, path, DAILY_TOTALS_SCHEMA).agg(F.max(BATCH)).head()[0]
+    write_batch(fresh.coalesce(1), path, newest + 1)

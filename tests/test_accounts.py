@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows, multiset_diff, rows_of_spark
 from ledgerflow.operators import accounts, model_selection
@@ -111,3 +112,14 @@ def test_model_selection(spark, sf001):
                     errors.append(abs(guess - total(day)) / abs(total(day)))
             means.append(np.mean(errors))
         assert mapes["last_week"] == pytest.approx(np.mean(means))
+
+
+def test_history_longer_than_a_bitmap(spark, sf001):
+    cutoff, days = dt.date(2014, 8, 31), 150
+    ledger = q._ledger(spark, sf001)
+    got = accounts.redemption_history(ledger, cutoff, days).select("user_id", "active_days", "redeem_days")
+    period = ledger.where(ledger.report_date.between(cutoff - dt.timedelta(days=days - 1), cutoff))
+    want = period.groupBy("user_id").agg(
+        F.count_distinct("report_date"), F.count_distinct(F.when(F.col("total_redeem_amt") > 0, F.col("report_date")))
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -139,7 +139,7 @@ def test_stored_totals_follow_the_uploads(spark, upload_df, tmp_path, one_by_one
     stored, totals = str(tmp_path / "store"), str(tmp_path / "totals")
     store.write_partitioned(ledger, stored)
     corrections.write_daily_totals(ledger, totals)
-    untouched = tmp_path / "totals" / "report_date=2014-08-03"
+    untouched = tmp_path / "totals" / "batch_id=0"
     before = sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir())
     assert before
     parsed = uploads.parse_uploads(upload_df)
@@ -154,7 +154,10 @@ def test_stored_totals_follow_the_uploads(spark, upload_df, tmp_path, one_by_one
     got = corrections.read_daily_totals(spark, totals)
     want = flows.daily_flow(corrections.apply_corrections(ledger, parsed))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    # Stored totals are not written again, and no version holds a day that no upload touched.
     assert sorted((p.name, p.stat().st_mtime_ns) for p in untouched.iterdir()) == before
+    later = spark.read.parquet(totals).where("batch_id > 0")
+    assert later.count() and not later.where("report_date = DATE'2014-08-03'").count()
 
 
 def test_merge_into_store_rewrites_touched_days(spark, upload_df, tmp_path):
