@@ -153,15 +153,17 @@ def calibrated(model: LanguageModel, texts: list[bytes], target: np.ndarray) ->
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit a model on about ``SAMPLE_DOCUMENTS`` texts, drawn evenly from all languages.
+    """Fit a model on about ``SAMPLE_DOCUMENTS`` texts.
 
-    A language with fewer texts than its share gives all.  Of a long text a part of
+    They are drawn uniformly, but a rare language gives as many as half of an even share, or all
+    that it has.  Of a long text a part of
     ``SAMPLE_LETTERS`` characters counts.  Rows without a text or a language teach nothing.
     """
     rows = docs.select(column(text).alias("text"), column(lang).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    even = SAMPLE_DOCUMENTS / max(sizes.count(), 1)
-    drawn = rows.join(broadcast_if_small(sizes), "lang").filter(F.rand(7) < even / F.col("rows"))
+    kinds, total = sizes.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).head()
+    share = F.greatest(F.lit(SAMPLE_DOCUMENTS / max(total, 1)), SAMPLE_DOCUMENTS / max(2 * kinds, 1) / F.col("rows"))
+    drawn = rows.join(broadcast_if_small(sizes), "lang").filter(F.rand(7) < share)
     sample = drawn.select(text_part(F.col("text"), SAMPLE_LETTERS).cast("binary").alias("text"), "lang").collect()
     sample.sort(key=lambda r: (r["lang"], bytes(r["text"])))
     return train([bytes(r["text"]) for r in sample], [r["lang"] for r in sample])
