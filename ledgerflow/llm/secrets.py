@@ -6,8 +6,9 @@ the word's shape, the words on both sides and how many words of the text look li
 Viterbi's algorithm picks the best tags of a line.
 
 The field is trained on Spark's driver with a bounded sample of lines, tagged by the fixed
-forms.  The words of the secrets themselves are not features, only their shape, so it carries
-over to secrets in other settings.
+forms.  The words of the secrets themselves are not features, only their shape.  Each line is
+also shown with made-up secrets of other alphabets and lengths, without the words that announce
+them, so the field carries over to secrets of other forms and in other settings.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from string import ascii_letters, ascii_lowercase, digits
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +33,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Equal to [0-9a-f]+ with at least 32 characters: a run is never cut short.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
+KEYWORD_TEXTS = [k.decode() for k in KEYWORDS]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = "\"'`()[]{}<>,;:!?"
 
+HIDDEN = ""  # stands for a word whose neighbours must do without it
+
+ALPHABETS = [ascii_letters + digits, ascii_lowercase + digits, ascii_letters + digits + "!$%*+-_/", "0123456789abcdef"]
+
 OUT, BEGIN, IN = range(3)
 SAMPLE_LINES = 4000
 LINE_WORDS = 400  # longer lines teach nothing
 PASSES, RATE = 6, 0.2
-LEAST_LETTERS = 16  # shorter words are never secrets
+LEAST_LETTERS = 8  # shorter words are never secrets
+LONG_WORD = 16  # what a longer neighbour says is not looked at
+MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
+PLAIN = re.compile(r"://|@|[0-9]:[0-9]{2}")  # web and mail addresses, times of day
 
 
 def base_spans(text: str, raw: bytes) -> list[tuple[int, int, int]]:
@@ -53,6 +63,12 @@ def base_spans(text: str, raw: bytes) -> list[tuple[int, int, int]]:
     return spans
 
 
+def may_be_secret(word: str) -> bool:
+    """Whether the field looks at the word at all: long enough, with letters next to digits,
+    and neither an address nor a time."""
+    return len(word) >= LEAST_LETTERS and word.isascii() and MIXED.search(word) is not None and not PLAIN.search(word)
+
+
 def shape(word: str) -> list[str]:
     """Features of a word that may be a secret: its characters' kinds, length and entropy."""
     core = word.strip(EDGES)
@@ -61,12 +77,16 @@ def shape(word: str) -> list[str]:
     )
     entropy = -sum(n / len(core) * math.log2(n / len(core)) for n in Counter(core).values()) if core else 0.0
     turns = sum(a.isdigit() != b.isdigit() for a, b in zip(core, core[1:], strict=False))
-    return [f"kinds={kinds}", f"length={min(len(core) // 8, 6)}", f"entropy={int(entropy)}", f"turns={min(turns // 3, 4)}", f"ascii={core.isascii()}"]
+    letters = [c for c in core.lower() if c.isalpha()]
+    vowels = sum(c in "aeiou" for c in letters) / max(len(letters), 1)
+    jumps = sum(a.islower() and b.isupper() for a, b in zip(core, core[1:], strict=False))
+    marks = "".join(sorted({c for c in core if not c.isalnum()}))[:3]
+    return [f"vowels={int(5 * vowels)}", f"jumps={min(jumps, 4)}", f"marks={marks}", f"kinds={kinds}", f"length={min(len(core) // 8, 6)}", f"entropy={int(entropy)}", f"turns={min(turns // 3, 4)}", f"ascii={core.isascii()}"]
 
 
 def neighbour(word: str | None) -> str:
     """What a word tells about the ones beside it: its letters if it is short."""
-    return "edge" if word is None else (re.sub(r"[0-9]", "0", word.lower().strip(EDGES)) or word) if len(word) < LEAST_LETTERS else "long"
+    return "edge" if word is None else (re.sub(r"[0-9]", "0", word.lower().strip(EDGES)) or word) if len(word) < LONG_WORD else "long"
 
 
 def features(words: list[str], at: int, codelike: int) -> list[str]:
@@ -74,7 +94,8 @@ def features(words: list[str], at: int, codelike: int) -> list[str]:
     before = words[at - 1] if at else None
     earlier = words[at - 2] if at > 1 else None
     after = words[at + 1] if at + 1 < len(words) else None
-    return ["bias", f"text={codelike}", f"-2={neighbour(earlier)}", f"-1={neighbour(before)}", f"+1={neighbour(after)}", *shape(words[at])]
+    beside = [f"{place}={neighbour(word)}" for place, word in (("-2", earlier), ("-1", before), ("+1", after)) if word != HIDDEN]
+    return ["bias", f"text={codelike}", *beside, *shape(words[at])]
 
 
 def code_share(words: list[str]) -> int:
@@ -91,10 +112,10 @@ class SecretField:
     moves: np.ndarray = field(default_factory=lambda: np.array([[0, 0, -1e9], [0, 0, 0], [0, 0, 0]], float))
 
     def line_scores(self, words: list[str], codelike: int) -> np.ndarray:
-        """Score of every tag for every word.  Short words are always outside."""
+        """Score of every tag for every word.  Words that cannot be secrets are always outside."""
         scores = np.zeros((len(words), 3))
         for at, word in enumerate(words):
-            if len(word) < LEAST_LETTERS:
+            if not may_be_secret(word):
                 scores[at, BEGIN:] = -1e9
                 continue
             for name in features(words, at, codelike):
@@ -130,10 +151,12 @@ class SecretField:
         """(start, end) of the secrets in a text."""
         found, codelike = [], None
         for line in re.finditer(r"[^\n]+", text):
+            if not MIXED.search(line.group()):
+                continue
             tokens = list(WORD.finditer(line.group()))
             words = [t.group() for t in tokens]
             # Without a possible beginning the best tags are all outside.
-            if not any(len(w) >= LEAST_LETTERS and w.isascii() and any(map(str.isdigit, w)) for w in words):
+            if not any(map(may_be_secret, words)):
                 continue
             if codelike is None:
                 codelike = code_share(WORD.findall(text))
@@ -153,28 +176,51 @@ class SecretField:
 
 
 def tagged_lines(text: str) -> list[tuple[list[str], list[int], int]]:
-    """Lines with a long word as (words, tags, share of code), tagged by the fixed forms."""
+    """Lines with a possible secret as (words, tags, share of code), tagged by the fixed forms."""
     spans, lines = base_spans(text, text.encode()), []
     codelike = code_share(WORD.findall(text))
     for line in re.finditer(r"[^\n]+", text):
         tokens = list(WORD.finditer(line.group()))
-        if len(tokens) > LINE_WORDS or all(len(t.group()) < LEAST_LETTERS for t in tokens):
+        if len(tokens) > LINE_WORDS or not any(may_be_secret(t.group()) for t in tokens):
             continue
         tags, before = [], None
         for t in tokens:
             at = (line.start() + t.start(), line.start() + t.end())
-            inside = next((s for s in spans if s[0] < at[1] and at[0] < s[2]), None) if len(t.group()) >= LEAST_LETTERS else None
+            inside = next((s for s in spans if s[0] < at[1] and at[0] < s[2]), None) if may_be_secret(t.group()) else None
             tags.append(OUT if inside is None else IN if inside == before else BEGIN)
             before = inside
         lines.append(([t.group() for t in tokens], tags, codelike))
     return lines
 
 
+def varied_lines(words: list[str], tags: list[int], codelike: int, rng: np.random.Generator) -> list[tuple]:
+    """The line with other secrets and without the words that announce them, and the line with
+    numbers behind ordinary words.
+
+    The fixed forms know few kinds of secrets.  From these the field learns what others look
+    like, and that a word with a number is none.
+    """
+    lines = []
+    hide = lambda word: not may_be_secret(word) and any(k in word.lower() for k in KEYWORD_TEXTS)
+    for letters in ALPHABETS if BEGIN in tags else ():
+        made_up = lambda: "".join(rng.choice(list(letters), rng.integers(LEAST_LETTERS, 41))) + str(rng.integers(10)) + "x"
+        other = [made_up() if tag != OUT else HIDDEN if hide(word) else word for word, tag in zip(words, tags, strict=True)]
+        lines.append((other, tags, codelike))
+
+    def with_numbers(word: str) -> str:
+        parts = [f"{mark}{rng.integers(10 ** rng.integers(1, 5))}" for mark in rng.choice(["", "-", ".", "_"], rng.integers(1, 4))]
+        return word[: rng.integers(1, len(word) + 1)] + "".join(parts)
+
+    numbered = [with_numbers(w) if w.isalpha() and rng.random() < 0.3 else w for w in words]
+    return [*lines, (numbered, tags, codelike)]
+
+
 def train(texts: list[str], seed: int = 11) -> SecretField:
     """Maximise the likelihood of the tagged lines by stochastic gradient ascent."""
     lines = [line for text in texts for line in tagged_lines(text)]
     rng, model = np.random.default_rng(seed), SecretField()
     lines = [lines[k] for k in rng.permutation(len(lines))[:SAMPLE_LINES]]
+    lines += [more for line in lines for more in varied_lines(*line, rng)]
     if not any(BEGIN in tags for _, tags, _ in lines):
         model.weights["bias"] = np.array([0, -1e9, -1e9])
         return model
@@ -184,7 +230,7 @@ def train(texts: list[str], seed: int = 11) -> SecretField:
             words, tags, codelike = lines[k]
             chance, moved = model.chances(model.line_scores(words, codelike))
             for at, word in enumerate(words):
-                if len(word) >= LEAST_LETTERS:
+                if may_be_secret(word):
                     change = -rate * chance[at]
                     change[tags[at]] += rate
                     for name in features(words, at, codelike):
@@ -219,7 +265,7 @@ def find_secrets(docs: DataFrame, model: SecretField, text: str = "text") -> Dat
             return []
         body = raw.decode("utf-8", "replace")
         spans = base_spans(body, raw)
-        more = model.secrets(body) if any(len(w) >= LEAST_LETTERS for w in raw.split()) else []
+        more = model.secrets(body)
         return sorted(spans + [(a, 3, b) for a, b in more if not any(s < b and a < e for s, _, e in spans)])
 
     added = "spans array<struct<start:int,rank:int,end:int>>"
