@@ -1,25 +1,30 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
 The model predicts a unit from the two before it.  Units are the most frequent words, and for
-all other words the class of their last two letters; within a class, words have their share of
-the training counts.  So every word, also an unseen one, has a normalised probability.
+all other words the class of their last two letters.  Within a class, every word that the corpus
+holds often enough to learn from has a vector of its own and is predicted from the same context,
+among the words of its class that are about as frequent; rarer words have their share of the
+training counts.  So the vocabulary with vectors grows with the corpus, and every word, also an
+unseen one, has a normalised probability.
 
 * Word counts cover all training texts.  The frequent ones travel to the tasks; the rest, a
   small part of a text, are joined, so the vocabulary may outgrow any machine.
 * Every task trains a copy of the model on its own texts, against noise drawn from the units'
   frequencies, and Spark averages the copies, weighted by their tokens.
 * There are few enough pairs of units that batched matrix products give the normalising sum
-  of every context before scoring starts.
+  of every context before scoring starts.  Within classes, a word competes with at most
+  ``GROUP_WORDS`` others, so a token costs the same however large the vocabulary is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import (
@@ -29,8 +34,10 @@ from ledgerflow.llm.common import (
 
 WORD_UNITS, CLASS_UNITS = 500, 200
 FREQUENT_WORDS = 100_000
-DIM, NOISE, BATCH = 16, 32, 4096
-RATE = 0.05
+LEARNED_COUNT, GROUP_WORDS = 20, 128  # training tokens a word needs for a vector; words that compete
+BLOCK = 1 << 17
+DIM, NOISE, BATCH, WORD_BATCH = 16, 32, 4096, 512
+RATE, WORD_RATE = 0.05, 0.2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = 0  # the unit that ends a text and stands before its first word
 
@@ -47,6 +54,8 @@ class Vocabulary:
     class_totals: np.ndarray  # smoothed tokens of each class unit, 1 for word units
     tokens: int
     words: int
+    groups: np.ndarray  # the group a frequent word competes in, -1 for none
+    cuts: np.ndarray  # where each group begins, and where the last one ends
 
     def read(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Units of a text's words, their numbers (-1: not frequent), and the words without one."""
@@ -60,6 +69,24 @@ class Vocabulary:
         units[rare] = [self.classes.get(ending(w), other) for w in names]
         return units, numbers, names
 
+    def grouped(self, numbers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The words of each group that occurs among ``numbers``, with the places where it does."""
+        groups = self.groups[numbers]
+        order = np.argsort(groups, kind="stable")
+        order = order[np.searchsorted(groups[order], 0) :]
+        first = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        for at in np.split(order, first[1:]) if len(order) else ():
+            group = groups[at[0]]
+            yield slice(self.cuts[group], self.cuts[group + 1]), at
+
+
+@dataclass
+class LanguageModel:
+    """Weights per unit and, for the words of all groups in a row, a vector and a bias."""
+
+    units: np.ndarray
+    words: np.ndarray
+
 
 def ending(word: bytes) -> bytes:
     return word.decode("utf-8", "replace")[-2:].encode()
@@ -99,11 +126,25 @@ def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     kinds = np.array([r["v"] for r in classes] + [total["v"] - len(top) - sum(r["v"] for r in classes)])
     # Each word weighs its count and a tenth; so does, with a tenth, whatever is unseen.
     class_totals[len(top) + 1 :] = unit_counts[len(top) + 1 :] + 0.1 * (kinds + 1)
+    # Learned words come in the order of their classes, most frequent first, then those without a vector.
+    def class_order(row: Row) -> tuple:
+        known = row["n"] >= LEARNED_COUNT
+        return not known, units.get(ending(row["word"].encode()), other) if known else 0, -row["n"], row["word"]
+
+    chosen = chosen[: len(top)] + sorted(chosen[len(top) :], key=class_order)
     names = [r["word"].encode() for r in chosen]
     place = [1 + k if k < len(top) else units.get(ending(w), other) for k, w in enumerate(names)]
+    groups, cuts = np.full(len(names) + 1, -1), []
+    for k in range(len(top), len(names)):
+        if chosen[k]["n"] < LEARNED_COUNT:
+            break
+        if not cuts or place[k] != place[k - 1] or k - cuts[-1] == GROUP_WORDS:
+            cuts.append(k)
+        groups[k] = len(cuts) - 1
+    cuts.append(len(top) + int((groups >= 0).sum()))
     return Vocabulary(
         {w: k for k, w in enumerate(names)}, np.array([*place, other], np.int64), np.array([*(r["n"] for r in chosen), 0], float),
-        units, unit_counts, class_totals, (total["n"] or 0) + texts, total["v"] + (texts > 0),
+        units, unit_counts, class_totals, (total["n"] or 0) + texts, total["v"] + (texts > 0), groups, np.array(cuts),
     )
 
 
@@ -153,7 +194,56 @@ def learn(weights: np.ndarray, seen: np.ndarray, units: np.ndarray, frequency: n
         weights += RATE * change * len(word) / 64 / np.sqrt(seen)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.ndarray:
+def in_a_row(read: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Units and word numbers of texts in a row, with two ends before the first and after each."""
+    ends, none = np.full(2, END), np.full(2, -1)
+    units = np.concatenate([ends, *(x for units, _, _ in read for x in (units, ends))])
+    return units, np.concatenate([none, *(x for _, numbers, _ in read for x in (numbers, none))])
+
+
+def contexts(weights: np.ndarray, units: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """What the two units before each of the places ``start`` to ``stop`` say about it."""
+    near, far = weights[:, DIM : 2 * DIM], weights[:, 2 * DIM : 3 * DIM]
+    return near[units[start - 1 : stop - 1]] + far[units[start - 2 : stop - 2]]
+
+
+def learn_words(
+    model: LanguageModel, seen: LanguageModel, vocabulary: Vocabulary, units: np.ndarray, numbers: np.ndarray
+) -> None:
+    """One pass of noise-contrastive estimation for the words within classes, with AdaGrad.
+
+    The noise for a token is every word of its group once, so a word's score tends to the
+    logarithm of its probability within the group.  The units before it learn too, so that they
+    also hold what tells the words of one class apart.
+    """
+    first = vocabulary.cuts[0]
+    for start in range(2, len(units), BLOCK):
+        stop = min(start + BLOCK, len(units))
+        context, targets = contexts(model.units, units, start, stop), numbers[start:stop]
+        to_context = np.zeros_like(context)
+        for group, places in vocabulary.grouped(targets):
+            rows = slice(group.start - first, group.stop - first)
+            table, steps = model.words[rows], seen.words[rows]
+            for at in range(0, len(places), WORD_BATCH):
+                some = places[at : at + WORD_BATCH]
+                before = context[some]
+                error = -1 / (1 + np.exp(-np.clip(before @ table[:, :DIM].T + table[:, -1], -30, 30)))
+                own = np.arange(len(some)), targets[some] - group.start
+                error[own] = 1 + 2 * error[own]  # as the true word and once more as noise
+                to_context[some] = error @ table[:, :DIM]
+                change = np.column_stack((error.T @ before, error.sum(axis=0))) / 64
+                steps += change**2
+                table += WORD_RATE * change / np.sqrt(steps)
+        change = np.zeros((len(model.units), 2 * DIM), np.float32)
+        add_rows(change[:, :DIM], units[start - 1 : stop - 1], to_context)
+        add_rows(change[:, DIM:], units[start - 2 : stop - 2], to_context)
+        change *= min(BATCH / (stop - start), 1) / 64
+        before = slice(DIM, 3 * DIM)
+        seen.units[:, before] += change**2
+        model.units[:, before] += RATE * change / np.sqrt(seen.units[:, before])
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> LanguageModel:
     """Average of the models that the tasks train on their texts.
 
     All start from a model of about a thousand texts, so that their dimensions agree.
@@ -161,29 +251,49 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.nda
     frequency = vocabulary.unit_counts / max(vocabulary.unit_counts.sum(), 1)
     texts = docs.select(column(text).cast("binary").alias("text"))
     few = bounded_sample(docs.select(text_part(column(text), 10_000).cast("binary").alias("text")).dropna(), 1000).collect()
-    sequence = [x for r in few for x in (vocabulary.read(bytes(r["text"]))[0], [END, END])]
-    start = fresh(frequency)
-    start_seen = np.full_like(start, 1e-2)
-    for k in range(3 if sequence else 0):
-        learn(start, start_seen, np.concatenate(([END, END], *sequence)).astype(np.int64), frequency, k)
+    # Words begin with their share of their group and no opinion on contexts.
+    first, last = vocabulary.cuts[0], vocabulary.cuts[-1]
+    words = np.zeros((last - first, DIM + 1), np.float32)
+    if len(words):
+        totals = np.add.reduceat(vocabulary.counts[first:last], vocabulary.cuts[:-1] - first)
+        words[:, -1] = np.log(vocabulary.counts[first:last] / totals[vocabulary.groups[first:last]])
+    start = LanguageModel(fresh(frequency), words)
+    start_seen = LanguageModel(np.full_like(start.units, 1e-2), np.full_like(words, 1e-2))
+    size = len(start.units)
+
+    def study(model: LanguageModel, seen: LanguageModel, some: list[bytes | None], seed: int) -> int:
+        units, numbers = in_a_row([vocabulary.read(t) for t in some])
+        learn(model.units, seen.units, units, frequency, seed)
+        learn_words(model, seen, vocabulary, units, numbers)
+        return len(units)
+
+    for k in range(3 if few else 0):
+        study(start, start_seen, [bytes(r["text"]) for r in few], k)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen, tokens = start.copy(), start_seen.copy(), 0
+        model, seen, tokens = deepcopy(start), deepcopy(start_seen), 0
         for batch in batches:
             for _, part in pieces(batch, batch.column(0), PIECE_BYTES) if batch.num_rows else ():
-                read = [x for t in part.to_pylist() for x in (vocabulary.read(t)[0], [END, END])]
-                units = np.concatenate(([END, END], *read)).astype(np.int64)
-                learn(weights, seen, units, frequency, tokens)
-                tokens += len(units)
+                tokens += study(model, seen, part.to_pylist(), tokens)
         if tokens:
-            row = pa.array([weights.ravel().astype(float).tolist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([row, pa.array([tokens], pa.int64())], ["weights", "tokens"])
-
-    fitted = texts.mapInArrow(fit, "weights array<double>, tokens bigint").select("tokens", F.posexplode("weights"))
-    mean = fitted.groupBy("pos").agg((F.sum(F.col("col") * F.col("tokens")) / F.sum("tokens")).alias("w")).collect()
-    weights = start.ravel().copy()
-    weights[[r["pos"] for r in mean]] = [r["w"] for r in mean]
-    return weights.reshape(start.shape)
+            # A unit has three rows: as target with its bias, and one and two places before it.
+            parts = model.units[:, :-1].reshape(-1, DIM)
+            bias = np.column_stack((model.units[:, -1], np.zeros((size, 2)))).reshape(-1, 1)
+            rows = np.concatenate((np.hstack((parts, bias)), model.words)).astype(np.float32)
+            for at in range(0, len(rows), BATCH):
+                some = rows[at : at + BATCH]
+                values = pa.ListArray.from_arrays(np.arange(0, some.size + 1, DIM + 1, dtype=np.int32), some.ravel())
+                row, weight = np.arange(at, at + len(some), dtype=np.int32), np.full(len(some), tokens)
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(weight), values], ["row", "tokens", "v"])
+
+    fitted = texts.mapInArrow(fit, "row int, tokens bigint, v array<float>")
+    means = [(F.sum(F.col("v")[k] * F.col("tokens")) / F.sum("tokens")).cast("float").alias(f"v{k}") for k in range(DIM + 1)]
+    mean = fitted.groupBy("row").agg(*means).toArrow().sort_by("row")
+    if not mean.num_rows:
+        return start
+    rows = np.column_stack([mean.column(f"v{k}").to_numpy() for k in range(DIM + 1)])
+    units = np.hstack((rows[: 3 * size, :DIM].reshape(size, 3 * DIM), rows[: 3 * size : 3, DIM:]))
+    return LanguageModel(units, rows[3 * size :])
 
 
 def log_sums(weights: np.ndarray) -> np.ndarray:
@@ -197,33 +307,65 @@ def log_sums(weights: np.ndarray) -> np.ndarray:
     return sums
 
 
-def score_texts(docs: DataFrame, vocabulary: Vocabulary, counts: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+def word_chances(model: LanguageModel, vocabulary: Vocabulary, numbers: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Log probability of each word within its group, and 0 for words without one."""
+    found, first = np.zeros(len(numbers)), vocabulary.cuts[0]
+    for group, places in vocabulary.grouped(numbers):
+        table = model.words[group.start - first : group.stop - first]
+        for at in range(0, len(places), BATCH):
+            some = places[at : at + BATCH]
+            scores = context[some] @ table[:, :DIM].T + table[:, -1]
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(some)), numbers[some] - group.start]
+            found[some] = own - np.log(np.exp(scores).sum(axis=1))
+    return found
+
+
+def score_texts(docs: DataFrame, vocabulary: Vocabulary, counts: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score``, without the text.
 
     Scores are log10 probabilities of the whole text and its end: ``base_score`` by smoothed
     word counts alone, ``score`` by the model.  A null text is scored as an empty one.
     """
-    sums = log_sums(weights)
+    weights, sums = model.units, log_sums(model.units)
     per_token = np.log10(vocabulary.tokens + 0.1 * (vocabulary.words + 1))
     smoothed = np.log10(vocabulary.counts + 0.1)
-    totals = np.log10(vocabulary.class_totals)
     end_score = np.log10(vocabulary.unit_counts[END] + 0.1)
-    first_class = len(vocabulary.unit_counts) - 1 - len(vocabulary.classes)
-
-    def score(raw: bytes | None) -> tuple:
-        units, numbers, rare = vocabulary.read(raw)
-        common = numbers >= 0
-        base = smoothed[numbers[common]].sum() + end_score - (len(units) + 1) * per_token
-        word, before = np.append(units, END), np.concatenate(([END, END], units))
-        context = weights[before[1:], DIM : 2 * DIM] + weights[before[:-1], 2 * DIM : 3 * DIM]
-        found = (context * weights[word, :DIM]).sum(axis=1) + weights[word, -1] - sums[before[1:], before[:-1]]
-        inside = units >= first_class
-        model = found.sum(dtype=float) / np.log(10) + smoothed[numbers[common & inside]].sum() - totals[units[inside]].sum()
-        return len(units) + 1, int(common.sum()) + (vocabulary.unit_counts[END] > 0), base, model, rare
+    # What a word, or the group it competes in, has of its class; rare words get theirs below.
+    inside = np.append(smoothed[:-1], 0.0)
+    if len(vocabulary.cuts) > 1:
+        learned = slice(vocabulary.cuts[0], vocabulary.cuts[-1])
+        totals = np.add.reduceat(vocabulary.counts[learned] + 0.1, vocabulary.cuts[:-1] - vocabulary.cuts[0])
+        inside[learned] = np.log10(totals)[vocabulary.groups[learned]]
+    in_class = vocabulary.units >= len(vocabulary.unit_counts) - 1 - len(vocabulary.classes)
+    inside[~in_class] = 0
+    class_totals = np.log10(vocabulary.class_totals)
+
+    def score(texts: list[bytes | None]) -> tuple:
+        read = [vocabulary.read(t) for t in texts]
+        units, numbers = in_a_row(read)
+        found = np.zeros(len(units))
+        for start in range(2, len(units), BLOCK):
+            stop = min(start + BLOCK, len(units))
+            context, word, number = contexts(weights, units, start, stop), units[start:stop], numbers[start:stop]
+            model_log = (context * weights[word, :DIM]).sum(axis=1) + weights[word, -1]
+            model_log = model_log - sums[units[start - 1 : stop - 1], units[start - 2 : stop - 2]]
+            model_log = model_log + word_chances(model, vocabulary, number, context)
+            found[start:stop] = model_log / np.log(10) + inside[number] - class_totals[word]
+        sizes = np.array([len(u) for u, _, _ in read])
+        starts = 2 + np.cumsum(sizes + 2) - sizes - 2
+        found[starts + sizes + 1] = 0  # the second end after each text is not a token
+        base = np.where(numbers >= 0, smoothed[numbers], 0.0)
+        common = np.add.reduceat(numbers >= 0, starts, dtype=np.int64)
+        return (
+            sizes + 1, common + (vocabulary.unit_counts[END] > 0),
+            np.add.reduceat(base, starts) + end_score - (sizes + 1) * per_token, np.add.reduceat(found, starts),
+            [names for _, _, names in read],
+        )
 
     added = "n_tokens bigint, n_known bigint, base_score double, score double, __rare array<binary>"
     kept = docs.withColumn("__row", F.monotonically_increasing_id())
-    scored = append_columns(kept, added, lambda: lambda texts: list(zip(*map(score, texts), strict=True)), text)
+    scored = append_columns(kept, added, lambda: score, text)
     scored = stored(without(scored, [text]), "scores")
     words = scored.select("__row", F.explode(F.col("__rare").cast("array<string>")).alias("word")).join(counts, "word", "left")
     rest = words.groupBy("__row").agg(

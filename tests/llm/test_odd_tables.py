@@ -79,9 +79,9 @@ def test_language_model_counts_and_probabilities(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     counts = language_model.count_words(docs)
     vocabulary = language_model.build_vocabulary(counts, len(texts))
-    weights = language_model.train(docs, vocabulary)
+    model = language_model.train(docs, vocabulary)
     heard = spark.createDataFrame([(0, "Sun rain RARE1\tunheard"), (1, None)], "doc_id int, text string")
-    got = {r.doc_id: r for r in language_model.score_texts(heard, vocabulary, counts, weights).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(heard, vocabulary, counts, model).collect()}
 
     seen = Counter(w for t in texts for w in t.lower().split())
     total, distinct = sum(seen.values()) + len(texts), len(seen) + 1
@@ -92,6 +92,58 @@ def test_language_model_counts_and_probabilities(spark):
 
     # After any context the probabilities of all next tokens add up to 1: every counted word,
     # the end, and what the classes keep for words never seen.
-    dim, sums = language_model.DIM, language_model.log_sums(weights)
+    weights, dim, sums = model.units, language_model.DIM, language_model.log_sums(model.units)
     context = weights[3, dim : 2 * dim] + weights[5, 2 * dim : 3 * dim]
     assert np.exp(weights[:, :dim] @ context + weights[:, -1] - sums[3, 5]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_within_a_class_are_predicted_from_their_context(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "WORD_UNITS", 2)
+    monkeypatch.setattr(language_model, "GROUP_WORDS", 4)
+    # After "red" come words that begin with r, after "blue" those with b; all share two endings.
+    heads = {"red": [f"r{x}{e}" for x in "klm" for e in ("on", "er")], "blue": [f"b{x}{e}" for x in "klm" for e in ("on", "er")]}
+    draw = random.Random(4)
+    texts = [" ".join(f"{h} {draw.choice(heads[h])}" for h in draw.choices(list(heads), k=60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "seldon rarer"])), "doc_id int, text string").coalesce(2)
+    counts = language_model.count_words(docs)
+    vocabulary = language_model.build_vocabulary(counts, len(texts) + 1)
+    model = language_model.train(docs, vocabulary)
+    heard = ["red rkon blue bker seldon", "", "unheard blue blon rarer red"]
+    rows = spark.createDataFrame(list(enumerate(heard)), "doc_id int, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(rows, vocabulary, counts, model).collect()}
+
+    seen = Counter(w for t in [*texts, "seldon rarer"] for w in t.split())
+    units = {w: 1 + k for k, w in enumerate(["blue", "red"] if seen["blue"] > seen["red"] else ["red", "blue"])}
+    unit = lambda w: units.get(w) or vocabulary.classes.get(w[-2:].encode(), len(vocabulary.unit_counts) - 1)
+    learned = sorted((w for w in seen if w not in units and seen[w] >= 20), key=lambda w: (unit(w), -seen[w], w))
+    dim, weights = language_model.DIM, model.units.astype(float)
+
+    def chance(word: str | None, one: int, two: int) -> float:
+        """Probability of a word, or of the end, after the units ``one`` and ``two`` places before it."""
+        context = weights[one, dim : 2 * dim] + weights[two, 2 * dim : 3 * dim]
+        among = np.exp(weights[:, :dim] @ context + weights[:, -1])
+        place = unit(word) if word else 0
+        share = among[place] / among.sum()
+        if not word or word in units:
+            return share
+        members = [w for w in seen if unit(w) == place and w not in units]
+        total = sum(seen[w] + 0.1 for w in members) + 0.1
+        if word not in learned:
+            return share * (seen[word] + 0.1) / total
+        same = [w for w in learned if unit(w) == place]
+        at = same.index(word) // 4 * 4
+        group = same[at : at + 4]
+        scores = np.exp([model.words[learned.index(w), :dim] @ context + model.words[learned.index(w), -1] for w in group])
+        return share * sum(seen[w] + 0.1 for w in group) / total * scores[group.index(word)] / scores.sum()
+
+    for k, text in enumerate(heard):
+        before, want = [0, 0], 0.0
+        for word in [*text.split(), None]:
+            want += math.log10(chance(word, before[-1], before[-2]))
+            before.append(unit(word) if word else 0)
+        assert got[k] == pytest.approx(want, abs=1e-3)
+    everything = [*seen, None, "unheardon", "unhearder", "unheard"]
+    assert sum(chance(w, units["red"], unit("bkon")) for w in everything) == pytest.approx(1, abs=1e-6)
+    # The words' own vectors have learned what their class cannot tell.
+    after_red = [chance(w, units["red"], 0) for w in ("rkon", "bkon")]
+    assert after_red[0] > 3 * after_red[1]
