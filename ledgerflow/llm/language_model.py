@@ -35,7 +35,8 @@ from ledgerflow.llm.common import (
 WORD_UNITS, CLASS_UNITS = 500, 200
 FREQUENT_WORDS = 100_000
 LEARNED_COUNT, GROUP_WORDS = 20, 128  # training tokens a word needs for a vector; words that compete
-BLOCK = 1 << 17
+# Texts and tokens worked on at once: enough for most groups to get more than a few tokens.
+TEXT_BYTES, BLOCK = 4 * PIECE_BYTES, 1 << 19
 DIM, NOISE, BATCH, WORD_BATCH = 16, 32, 4096, 512
 RATE, WORD_RATE = 0.05, 0.2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -227,7 +228,11 @@ def learn_words(
             for at in range(0, len(places), WORD_BATCH):
                 some = places[at : at + WORD_BATCH]
                 before = context[some]
-                error = -1 / (1 + np.exp(-np.clip(before @ table[:, :DIM].T + table[:, -1], -30, 30)))
+                error = before @ -table[:, :DIM].T
+                error -= table[:, -1]
+                np.exp(np.minimum(error, 30, out=error), out=error)
+                error += 1
+                np.divide(-1, error, out=error)
                 own = np.arange(len(some)), targets[some] - group.start
                 error[own] = 1 + 2 * error[own]  # as the true word and once more as noise
                 to_context[some] = error @ table[:, :DIM]
@@ -273,7 +278,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Langua
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen, tokens = deepcopy(start), deepcopy(start_seen), 0
         for batch in batches:
-            for _, part in pieces(batch, batch.column(0), PIECE_BYTES) if batch.num_rows else ():
+            for _, part in pieces(batch, batch.column(0), TEXT_BYTES) if batch.num_rows else ():
                 tokens += study(model, seen, part.to_pylist(), tokens)
         if tokens:
             # A unit has three rows: as target with its bias, and one and two places before it.
@@ -317,7 +322,7 @@ def word_chances(model: LanguageModel, vocabulary: Vocabulary, numbers: np.ndarr
             scores = context[some] @ table[:, :DIM].T + table[:, -1]
             scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(some)), numbers[some] - group.start]
-            found[some] = own - np.log(np.exp(scores).sum(axis=1))
+            found[some] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
     return found
 
 
@@ -365,7 +370,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, counts: DataFrame, mode
 
     added = "n_tokens bigint, n_known bigint, base_score double, score double, __rare array<binary>"
     kept = docs.withColumn("__row", F.monotonically_increasing_id())
-    scored = append_columns(kept, added, lambda: score, text)
+    scored = append_columns(kept, added, lambda: score, text, piece_bytes=TEXT_BYTES)
     scored = stored(without(scored, [text]), "scores")
     words = scored.select("__row", F.explode(F.col("__rare").cast("array<string>")).alias("word")).join(counts, "word", "left")
     rest = words.groupBy("__row").agg(
