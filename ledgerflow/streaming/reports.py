@@ -1,13 +1,12 @@
 """Streaming daily reports over the arriving ledger.
 
-* Daily totals and the active-day bitmaps use Spark's stateful aggregation in update
-  mode: the state holds one row per day (or per account of the period), and each
-  micro-batch upserts the keys it changed into the report table.
+* Daily totals use Spark's stateful aggregation in update mode: the state holds one row
+  per day, and each micro-batch upserts the days it changed into the report table.
 * On-time totals use the same aggregation in complete mode: each micro-batch writes the
   whole day-grained report, with the days whose deadline has passed marked as closed.
-* City totals need exact distinct account counts, which would make aggregation state
-  grow with the ledger; instead each batch appends account-grained partial sums and
-  the report is aggregated when read.
+* Sets of active days and city totals are kept per account, which would make aggregation
+  state grow with the accounts; instead each batch appends its account-grained part and
+  the parts are combined when read.
 
 Every table is written per micro-batch with overwrite (see
 :mod:`ledgerflow.streaming.sinks`), so a stop and restart from the checkpoint at any
@@ -164,29 +163,33 @@ def start_active_days(
 ) -> StreamingQuery:
     """Keep, per account, the set of days of ``start``..``end`` on which it has rows.
 
-    The set is a bitmap for every ``MASK_DAYS`` days of the period, combined with
-    ``bit_or``: a repeated or late row sets a bit that is already set, and the state is one
-    long per account and bitmap.
+    The set is a bitmap for every ``MASK_DAYS`` days of the period.  Each micro-batch appends
+    the bitmaps of its own rows; see :func:`read_day_masks`.
     """
-    typed = ingest(
-        raw_stream.where(
-            (F.col("report_date") >= start.strftime("%Y%m%d"))
-            & (F.col("report_date") <= end.strftime("%Y%m%d"))
-        )
-    ).where(F.col("report_date").between(F.lit(start), F.lit(end)))
     day = f"datediff(report_date, DATE'{start.isoformat()}')"
     part = F.expr(f"CAST({day} DIV {MASK_DAYS} AS INT)").alias("part")
     bit = F.expr(f"shiftleft(1L, {day} % {MASK_DAYS})")
-    masks = typed.groupBy("user_id", part).agg(F.bit_or(bit).alias("day_mask"))
-    writer = masks.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: write_batch(rows, table, batch_id)
-    )
-    return start_query(writer, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        near = F.col("report_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
+        typed = ingest(batch.where(near)).where(F.col("report_date").between(F.lit(start), F.lit(end)))
+        write_batch(typed.groupBy("user_id", part).agg(F.bit_or(bit).alias("day_mask")), table, batch_id)
+
+    return start_query(raw_stream.writeStream.foreachBatch(write), checkpoint, available_now, interval)
+
+
+def read_day_masks(spark: SparkSession, table: str) -> DataFrame:
+    """Per account and part of the calendar, the bitmap of its active days in all batches.
+
+    Bitmaps combine with ``bit_or``, so repeated and late rows set a bit once.
+    """
+    parts = read_batches(spark, table, DAY_MASK_SCHEMA)
+    return parts.groupBy("user_id", "part").agg(F.bit_or("day_mask").alias("day_mask"))
 
 
 def read_active_days(spark: SparkSession, table: str) -> DataFrame:
     """Per account of the period, its number of distinct active days."""
-    masks = read_latest(spark, table, DAY_MASK_SCHEMA, ["user_id", "part"])
+    masks = read_day_masks(spark, table)
     return masks.groupBy("user_id").agg(F.sum(F.bit_count("day_mask")).alias("active_days"))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.sessions import SESSION_GAP, sessions_of_days
 from ledgerflow.sources.ledger import ingest
 from ledgerflow.streaming.ingest import start_query
-from ledgerflow.streaming.reports import DAY_MASK_SCHEMA, MASK_DAYS
-from ledgerflow.streaming.sinks import read_latest, write_batch
+from ledgerflow.streaming.reports import MASK_DAYS, read_day_masks
+from ledgerflow.streaming.sinks import write_batch
 
 
 def start_activity_calendar(
@@ -28,24 +28,22 @@ def start_activity_calendar(
 ) -> StreamingQuery:
     """Keep the set of days on which each account has rows.
 
-    Parts and bits are counted from 1970-01-01, so the period is open at both ends.  The state
-    is one number per account and part, and a micro-batch writes those that it changed.
+    Parts and bits are counted from 1970-01-01, so the period is open at both ends.  Each
+    micro-batch appends the bitmaps of its own rows, so no state grows with the accounts.
     """
-    masks = (
-        ingest(raw_stream)
-        .withColumn("number", F.unix_date("report_date"))
-        .groupBy("user_id", F.expr(f"CAST(floor(number / {MASK_DAYS}) AS INT)").alias("part"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, pmod(number, {MASK_DAYS}))")).alias("day_mask"))
-    )
-    writer = masks.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: write_batch(rows, table, batch_id)
-    )
-    return start_query(writer, checkpoint, available_now, interval)
+    part = F.expr(f"CAST(floor(number / {MASK_DAYS}) AS INT)").alias("part")
+    bit = F.expr(f"shiftleft(1L, pmod(number, {MASK_DAYS}))")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = ingest(batch).select("user_id", F.unix_date("report_date").alias("number"))
+        write_batch(days.groupBy("user_id", part).agg(F.bit_or(bit).alias("day_mask")), table, batch_id)
+
+    return start_query(raw_stream.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
 def read_active_account_days(spark: SparkSession, table: str) -> DataFrame:
     """The (user_id, report_date) pairs whose bits are set."""
-    masks = read_latest(spark, table, DAY_MASK_SCHEMA, ["user_id", "part"])
+    masks = read_day_masks(spark, table)
     bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_DAYS - 1)), lambda bit: F.getbit("day_mask", bit) == 1)
     number = F.col("part") * MASK_DAYS + F.col("bit")
     return masks.withColumn("bit", F.explode(bits)).select("user_id", F.date_from_unix_date(number).alias("report_date"))
