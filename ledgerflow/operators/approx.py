@@ -11,7 +11,9 @@ import datetime as _dt
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,51 +58,49 @@ def approx_city_balance_quantiles(
     )
 
 
-# A null account is a group of its own; it travels as ``no_account`` with id 0, since
-# Arrow would turn a nullable id column into floats in pandas.  Each partition also sends
-# its total weight as one row marked ``is_total``, so the error bound needs no second
-# pass over the ledger.
+# A null account is a group of its own.  Each partition also sends its total weight as one row marked ``is_total``, so the error
+# bound needs no second pass over the ledger.
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("is_total", T.BooleanType()),
-        T.StructField("no_account", T.BooleanType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("weight", T.DoubleType()),
     ]
 )
-SUMMARY_KEY = ["no_account", "user_id"]
+
+# Rows gathered before they are merged into a summary, as a multiple of its counters.
+GATHERED = 8
 
 
 def _misra_gries(capacity: int):
     """Per-partition weighted Misra-Gries summary with at most ``capacity`` counters.
 
-    Each Arrow batch is first reduced exactly (vectorised ``groupby``), merged into the
-    running summary, and the summary is shrunk by subtracting its ``capacity + 1``-th
-    largest counter.  Memory is bounded by ``capacity`` plus one batch.
+    Rows are gathered until there are several times ``capacity`` of them, then added up per
+    account together with the counters so far, and the result is shrunk by subtracting its
+    ``capacity + 1``-th largest counter.  So a summary costs a few operations per row, however
+    many counters it has, and memory is bounded by a few times ``capacity`` plus one batch.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        empty = pd.MultiIndex.from_arrays([[], []], names=SUMMARY_KEY)
-        summary = pd.Series(index=empty, dtype=float)
-        total = 0.0
+    def shrink(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sums = pa.Table.from_batches(held).group_by("user_id", use_threads=False).aggregate([("weight", "sum")])
+        users, weights = sums["user_id"].combine_chunks(), sums["weight_sum"].to_numpy()
+        if len(weights) > capacity:
+            cut = np.partition(weights, -capacity - 1)[-capacity - 1]
+            users, weights = users.filter(pa.array(weights > cut)), weights[weights > cut] - cut
+        return pa.record_batch({"user_id": users, "weight": pa.array(weights, pa.float64())})
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [pa.record_batch({"user_id": pa.array([], pa.int64()), "weight": pa.array([], pa.float64())})], 0.0
         for batch in batches:
-            batch = batch.dropna(subset=["weight"])
-            if batch.empty:
-                continue
-            total += float(batch["weight"].sum())
-            exact = batch.groupby(SUMMARY_KEY)["weight"].sum()
-            summary = summary.add(exact, fill_value=0.0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {
-                "is_total": [False] * len(summary) + [True],
-                "no_account": list(summary.index.get_level_values(0).astype(bool)) + [False],
-                "user_id": list(summary.index.get_level_values(1).astype("int64")) + [0],
-                "weight": list(summary.values) + [total],
-            }
-        )
+            total += pc.sum(batch["weight"]).as_py() or 0.0
+            held.append(pa.record_batch({"user_id": batch["user_id"], "weight": batch["weight"]}))
+            if sum(map(len, held)) > GATHERED * capacity:
+                held = [shrink(held)]
+        summary = shrink(held)
+        users = pa.concat_arrays([summary["user_id"], pa.array([None], pa.int64())])
+        weights = pa.concat_arrays([summary["weight"], pa.array([total])])
+        is_total = pa.array([False] * len(summary) + [True])
+        yield pa.record_batch({"is_total": is_total, "user_id": users, "weight": weights})
 
     return summarise
 
@@ -124,14 +124,10 @@ def approx_top_flow_users(
     the full error added.
     """
     capacity = capacity or max(math.ceil(1 / error), 10 * k)
-    weights = ledger.select(
-        F.col("user_id").isNull().alias("no_account"),
-        F.coalesce("user_id", F.lit(0).cast("long")).alias("user_id"),
-        flow().cast("double").alias("weight"),
-    )
-    partials = weights.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
+    weights = ledger.select("user_id", flow().cast("double").alias("weight")).where(F.col("weight").isNotNull())
+    partials = weights.mapInArrow(_misra_gries(capacity), SUMMARY_SCHEMA)
     checkpoint_root(ledger.sparkSession)
-    summary = partials.groupBy("is_total", *SUMMARY_KEY).agg(F.sum("weight").alias("weight"))
+    summary = partials.groupBy("is_total", "user_id").agg(F.sum("weight").alias("weight"))
     summary = summary.checkpoint()
     merged = summary.where(~F.col("is_total"))
     cut_row = (
@@ -149,7 +145,7 @@ def approx_top_flow_users(
         .scalar()
     )
     kept = merged.select(
-        F.when(~F.col("no_account"), F.col("user_id")).alias("user_id"),
+        "user_id",
         (F.col("weight") - cut).alias("estimated_flow"),
     ).where(F.col("estimated_flow") > 0)
     ranked = kept.orderBy(F.desc("estimated_flow"), "user_id").limit(k + 1)

@@ -150,3 +150,17 @@ def test_accounts_marked_certain_are_among_the_largest(spark):
     certain = {r.user_id for r in got if r.certain}
     assert certain and certain <= top
     assert {u for u in top if flows[u] > flows[11] + got[0].max_error} <= {r.user_id for r in got}
+
+
+def test_small_batches_do_not_add_to_the_error(spark):
+    """One heavy account among many light ones, read a few rows at a time, loses one light flow at most."""
+    rows = [(0, 1000, 0)] + [(u, 1, 0) for u in range(1, 61)]
+    ledger = spark.createDataFrame(rows, "user_id bigint, total_purchase_amt bigint, total_redeem_amt bigint").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "12")
+    try:
+        got = approx.approx_top_flow_users(ledger, k=1, capacity=10).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r.user_id, r.estimated_flow) for r in got] == [(0, 999.0)]
