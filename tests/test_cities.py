@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -102,3 +103,18 @@ def test_top_users_with_a_large_k(spark):
     want = sorted((totals.index(v) + 1, u, v) for u, v, _ in rows if v >= totals[1999])
     got = [(r["rank"], r.user_id, r.total_flow) for r in ranking.top_users_overall(ledger, 2000).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("report", [cities.daily_flow_by_city, cities.monthly_flow_by_city])
+def test_accounts_of_a_city_are_counted_without_being_held(spark, report):
+    """Made-up rows: account 1 has two profile rows in one city and one in another."""
+    ledger = spark.createDataFrame(
+        [(u, DAY, 0, 0, p, 0, 0, r, 0, 0, None) for u, p, r in [(1, 5, None), (1, 2, None), (2, 10, 3), (3, 1, 1), (None, 1, 1)]],
+        TYPED_LEDGER_SCHEMA,
+    )
+    profiles = spark.createDataFrame([(1, 0, 7, ""), (1, 1, 7, ""), (1, 0, None, ""), (2, 0, 7, "")], PROFILE_SCHEMA)
+    totals = report(ledger, profiles)
+    got = {r.city_id: (r.total_purchase_amt, r.total_redeem_amt, r.user_count) for r in totals.collect()}
+    assert got == {7: (24, 3, 2), None: (7, None, 1)}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[\w+#\d+, city_id#\d+, user_id#\d+", plan)
