@@ -1,9 +1,11 @@
 """Streaming daily reports over the arriving ledger.
 
-* Daily totals use Spark's stateful aggregation in update mode: the state holds one row
-  per day, and each micro-batch upserts the days it changed into the report table.
-* On-time totals use the same aggregation in complete mode: each micro-batch writes the
-  whole day-grained report, with the days whose deadline has passed marked as closed.
+* Daily totals have one row per report day, however many ledger rows arrive.  Each
+  micro-batch adds the totals of its own rows to the report that the batch before it left
+  and writes the report whole.  Spark's aggregation state would hold the same few rows, but
+  load and store every shuffle partition of it on every batch.
+* On-time totals are kept in the same way, with the days whose deadline has passed marked
+  as closed.
 * Sets of active days and city totals are kept per account, which would make aggregation
   state grow with the accounts; instead each batch appends its account-grained part and
   the parts are combined when read.
@@ -24,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
 from ledgerflow.operators.joins import broadcast_if_small
-from ledgerflow.sources.ledger import ingest
+from ledgerflow.sources.ledger import aggregate_by_day, ingest
 from ledgerflow.sources.tables import profiles_by_city
 from ledgerflow.streaming.ingest import start_query
-from ledgerflow.streaming.sinks import read_batches, read_latest, read_snapshot, write_batch
+from ledgerflow.streaming.sinks import read_batches, read_previous, read_snapshot, write_batch
 
 DAILY_FLOW_SCHEMA = T.StructType(
     [
@@ -75,26 +77,21 @@ def start_daily_flow(
 ) -> StreamingQuery:
     """Keep the daily purchase and redemption totals current as ledger rows arrive.
 
-    Rows count whenever they arrive, weeks late included, so no watermark limits the
-    state; it holds one running total per report day.
+    Rows count whenever they arrive, weeks late included.
     """
-    totals = (
-        ingest(raw_stream)
-        .groupBy("report_date")
-        .agg(
-            F.sum("total_purchase_amt").alias("total_purchase_amt"),
-            F.sum("total_redeem_amt").alias("total_redeem_amt"),
-        )
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: write_batch(rows, table, batch_id)
-    )
-    return start_query(writer, checkpoint, available_now, interval)
+    totals = [F.sum(name).alias(name) for name in ("total_purchase_amt", "total_redeem_amt")]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = read_previous(batch.sparkSession, table, DAILY_FLOW_SCHEMA, batch_id)
+        days = before.unionByName(aggregate_by_day(batch, totals)).groupBy("report_date").agg(*totals)
+        write_batch(days.coalesce(1), table, batch_id)
+
+    return start_query(raw_stream.writeStream.foreachBatch(publish), checkpoint, available_now, interval)
 
 
 def read_daily_flow(spark: SparkSession, table: str) -> DataFrame:
     """The current daily totals, in date order."""
-    return read_latest(spark, table, DAILY_FLOW_SCHEMA, ["report_date"]).orderBy("report_date")
+    return read_snapshot(spark, table, DAILY_FLOW_SCHEMA).orderBy("report_date")
 
 
 # On-time totals ----------------------------------------------------------------------------

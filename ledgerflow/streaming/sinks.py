@@ -47,6 +47,16 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return log.where(F.col(BATCH) == newest).select(*schema.fieldNames())
 
 
+def read_previous(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """A table that every batch writes whole, as it was before ``batch_id``.
+
+    It opens no other batch's folder, so a batch costs the same however many came before.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{BATCH}={batch_id - 1}")
+
+
 def read_latest(
     spark: SparkSession,
     path: str,
