@@ -41,7 +41,11 @@ DAILY_FLOW_SCHEMA = T.StructType(
 
 ON_TIME_SCHEMA = T.StructType(
     list(DAILY_FLOW_SCHEMA.fields)
-    + [T.StructField("late_rows", T.LongType()), T.StructField("closed", T.BooleanType())]
+    + [
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("newest", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
+    ]
 )
 
 DAY_MASK_SCHEMA = T.StructType(
@@ -108,31 +112,28 @@ def start_on_time_daily_flow(
     """Daily totals of the rows that arrive before 00:00 UTC ``deadline_days`` after the day.
 
     Lateness is decided per row from its arrival time, whatever order rows come in.  Late
-    rows add nothing to the totals and are only counted.  The state is one row per report
-    day, so every batch writes the whole report; a day is marked ``closed``, and so
+    rows add nothing to the totals and are only counted.  A day is marked ``closed``, and so
     published, once a row has arrived after its deadline.  Late rows of a closed day only
     raise its count.
     """
     due = utc_midnight_micros("report_date") + F.lit(deadline_days * MICROS_PER_DAY)
     on_time = F.unix_micros("load_ts") < due
-    days = (
-        ingest(raw_stream)
-        .groupBy("report_date")
-        .agg(
-            F.sum(F.when(on_time, F.col("total_purchase_amt"))).alias("total_purchase_amt"),
-            F.sum(F.when(on_time, F.col("total_redeem_amt"))).alias("total_redeem_amt"),
-            F.count(F.when(~on_time, 1)).alias("late_rows"),
-            F.max(F.unix_micros("load_ts")).alias("newest"),
-        )
-    )
+    arrived = [
+        F.sum(F.when(on_time, F.col("total_purchase_amt"))).alias("total_purchase_amt"),
+        F.sum(F.when(on_time, F.col("total_redeem_amt"))).alias("total_redeem_amt"),
+        F.count(F.when(~on_time, 1)).alias("late_rows"),
+        F.max(F.unix_micros("load_ts")).alias("newest"),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("total_purchase_amt", "total_redeem_amt", "late_rows")]
 
-    def publish(report: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = read_previous(batch.sparkSession, table, ON_TIME_SCHEMA, batch_id).drop("closed")
+        both = before.unionByName(ingest(batch).groupBy("report_date").agg(*arrived))
+        report = both.groupBy("report_date").agg(*sums, F.max("newest").alias("newest"))
         clock = F.max("newest").over(Window.partitionBy())
-        closed = report.withColumn("closed", clock >= due)
-        write_batch(closed.select(*ON_TIME_SCHEMA.fieldNames()), table, batch_id)
+        write_batch(report.withColumn("closed", clock >= due), table, batch_id)
 
-    writer = days.writeStream.outputMode("complete").foreachBatch(publish)
-    return start_query(writer, checkpoint, available_now, interval)
+    return start_query(raw_stream.writeStream.foreachBatch(publish), checkpoint, available_now, interval)
 
 
 def read_on_time_daily_flow(spark: SparkSession, table: str, ended: bool = False) -> DataFrame:
@@ -143,7 +144,7 @@ def read_on_time_daily_flow(spark: SparkSession, table: str, ended: bool = False
     """
     days = read_snapshot(spark, table, ON_TIME_SCHEMA)
     published = days if ended else days.where("closed")
-    return published.drop("closed").orderBy("report_date")
+    return published.drop("newest", "closed").orderBy("report_date")
 
 
 # Active accounts ---------------------------------------------------------------------------
