@@ -35,18 +35,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each micro-batch's valid rows to the typed ledger and bad ones to quarantine.
 
-    The batch is read once and cached for the two writes.  Both tables are written per
-    batch with overwrite (see :mod:`ledgerflow.streaming.sinks`), so a replayed batch
+    Each table is one scan of the batch's files, which costs less than caching every row for
+    the second write.  Both tables are written per batch with overwrite (see :mod:`ledgerflow.streaming.sinks`), so a replayed batch
     replaces its own output and every input row lands exactly once in one of the tables.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(ingest(batch), ledger_path, batch_id)
-            write_batch(quarantine(batch), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(ingest(batch), ledger_path, batch_id)
+        write_batch(quarantine(batch), quarantine_path, batch_id)
 
     writer = raw_stream.writeStream.foreachBatch(write)
     return start_query(writer, checkpoint, available_now, interval)
