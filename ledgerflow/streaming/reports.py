@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.joins import BROADCAST_MAX_ROWS
 from ledgerflow.sources.ledger import aggregate_by_day, ingest
 from ledgerflow.sources.tables import profiles_by_city
 from ledgerflow.streaming.ingest import start_query
@@ -218,10 +218,10 @@ def start_city_daily_flow(
     (report_date, city_id, user_id).  Accounts without a profile drop out; an account with
     k profile rows counts k times.
 
-    A micro-batch's account-days are usually far fewer than the profiles, so the batch's
-    sums are cached and, once their count is checked, broadcast: the profile table is then
-    only scanned, never shuffled, on every batch.  A batch too large to broadcast (a first
-    batch catching up on a backlog) joins by shuffling both sides.
+    A micro-batch's rows are usually far fewer than the profiles, so its sums are broadcast
+    once its rows are counted: the profile table is then only scanned, never shuffled, on
+    every batch.  A batch too large to broadcast (a first batch catching up on a backlog)
+    joins by shuffling both sides.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -229,18 +229,16 @@ def start_city_daily_flow(
             ingest(batch)
             .groupBy("report_date", "user_id")
             .agg(F.sum("total_purchase_amt").alias("p"), F.sum("total_redeem_amt").alias("r"))
-            .persist()
         )
-        try:
-            partials = (
-                profiles_by_city(profiles)
-                .join(broadcast_if_small(per_user), "user_id")
-                .groupBy("report_date", "city_id", "user_id")
-                .agg(F.sum("p").alias("p"), F.sum("r").alias("r"))
-            )
-            write_batch(partials.select(*CITY_PARTIAL_SCHEMA.fieldNames()), table, batch_id)
-        finally:
-            per_user.unpersist()
+        if batch.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+            per_user = F.broadcast(per_user)
+        partials = (
+            profiles_by_city(profiles)
+            .join(per_user, "user_id")
+            .groupBy("report_date", "city_id", "user_id")
+            .agg(F.sum("p").alias("p"), F.sum("r").alias("r"))
+        )
+        write_batch(partials.select(*CITY_PARTIAL_SCHEMA.fieldNames()), table, batch_id)
 
     writer = raw_stream.writeStream.foreachBatch(write)
     return start_query(writer, checkpoint, available_now, interval)
