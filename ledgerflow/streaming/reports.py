@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.dates import MICROS_PER_DAY, utc_midnight_micros
+from ledgerflow.functions.dates import MICROS_PER_DAY, day_text, utc_midnight_micros
 from ledgerflow.operators.joins import BROADCAST_MAX_ROWS
 from ledgerflow.sources.ledger import aggregate_by_day, ingest
 from ledgerflow.sources.tables import profiles_by_city
@@ -162,20 +162,28 @@ def start_active_days(
     """Keep, per account, the set of days of ``start``..``end`` on which it has rows.
 
     The set is a bitmap for every ``MASK_DAYS`` days of the period.  Each micro-batch appends
-    the bitmaps of its own rows; see :func:`read_day_masks`.
+    the bitmaps of its own rows; see :func:`read_day_masks`.  The text of a row's date is
+    looked up among the days of the period, which costs less than parsing it.
     """
-    day = f"datediff(report_date, DATE'{start.isoformat()}')"
-    part = F.expr(f"CAST({day} DIV {MASK_DAYS} AS INT)").alias("part")
-    bit = F.expr(f"shiftleft(1L, {day} % {MASK_DAYS})")
+    near = F.col("report_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        near = F.col("report_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
-        typed = ingest(batch.where(near)).where(F.col("report_date").between(F.lit(start), F.lit(end)))
-        write_batch(typed.groupBy("user_id", part).agg(F.bit_or(bit).alias("day_mask")), table, batch_id)
+        days = F.broadcast(_period_days(batch.sparkSession, start, end))
+        masks = batch.where(near).join(days, "report_date").groupBy("user_id", "part").agg(F.bit_or("bit").alias("day_mask"))
+        write_batch(masks, table, batch_id)
 
     return start_query(raw_stream.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
+def _period_days(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Every day of ``start``..``end`` as the ledger writes it, with its bitmap and its bit there."""
+    return spark.range((end - start).days + 1).select(
+        day_text(F.date_add(F.lit(start), F.col("id").cast("int"))).alias("report_date"),
+        F.expr(f"CAST(id DIV {MASK_DAYS} AS INT)").alias("part"),
+        F.expr(f"shiftleft(1L, CAST(id % {MASK_DAYS} AS INT))").alias("bit"),
+    )
+
+
 def read_day_masks(spark: SparkSession, table: str) -> DataFrame:
     """Per account and part of the calendar, the bitmap of its active days in all batches.
 
